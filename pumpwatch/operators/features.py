@@ -114,7 +114,10 @@ def interaction_exprs() -> list:
     return [(F.col(a) * F.col(b)).alias(name) for name, (a, b) in INTERACTIONS.items()]
 
 
-def engineer(seq: DataFrame, model_labels: list[str] | None = None, channels: list[str] = CHANNELS) -> DataFrame:
+def engineer(
+    seq: DataFrame, model_labels: list[str] | None = None, channels: list[str] = CHANNELS,
+    key: str = "asset_id", ts: str = "reading_ts", tie: str = "reading_id",
+) -> DataFrame:
     """Add all engineered features to a sequenced clean frame.
 
     ``model_labels`` are the fitted machine-model categories (code = index);
@@ -122,7 +125,7 @@ def engineer(seq: DataFrame, model_labels: list[str] | None = None, channels: li
     """
     if model_labels is None:
         model_labels = fitted_labels(seq, "machine_model")
-    feats = window_features(seq, channels, lambda w: window_exprs(channels, w))
+    feats = window_features(seq, channels, lambda w: window_exprs(channels, w), key=key, ts=ts, tie=tie)
     base_cols = [c for c in seq.columns if c not in SEQ_COLUMNS]
     return feats.select(
         *base_cols,

@@ -53,7 +53,9 @@ def _refined_quantiles(vals: DataFrame, group_cols: list[str], probs: list[float
         F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("qi", "q"),
     ).select(
         *group_cols, "n", "qi", "q", "lo", "hi",
-        F.explode(F.array(F.floor(F.col("q") * (F.col("n") - 1)), F.ceil(F.col("q") * (F.col("n") - 1)))).cast("long").alias("rank"),
+        F.explode(F.array(
+            F.floor(F.col("q") * (F.col("n") - 1)).cast("long"), F.ceil(F.col("q") * (F.col("n") - 1)).cast("long")
+        )).alias("rank"),
     ).dropDuplicates([*group_cols, "qi", "rank"])
     # state per (group, rank): interval [lo, hi] and count of values below lo
     ranks = targets.select(*group_cols, "rank", "lo", "hi").distinct()

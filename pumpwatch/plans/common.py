@@ -25,3 +25,19 @@ def clean_readings_base(spark: SparkSession, folder: str) -> DataFrame:
 
 def reference_period(clean: DataFrame, ref_end: str = REF_END) -> DataFrame:
     return clean.where(F.col("reading_ts") < F.lit(ref_end).cast("timestamp"))
+
+
+# Reference SQL (DuckDB dialect) for the clean telemetry base the reports share:
+# rows with pump and time, one per reading_id, NaN read as NULL.
+CLEAN_READINGS_SQL = """
+SELECT DISTINCT ON (reading_id)
+       reading_id, asset_id, reading_ts, machine_model, location,
+       CASE WHEN isnan(vibration_mm_s) THEN NULL ELSE vibration_mm_s END AS vibration_mm_s,
+       CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END AS temperature_c,
+       CASE WHEN isnan(pressure_psi) THEN NULL ELSE pressure_psi END AS pressure_psi,
+       CASE WHEN isnan(flow_rate_m3_h) THEN NULL ELSE flow_rate_m3_h END AS flow_rate_m3_h,
+       CASE WHEN isnan(rul_hours) THEN NULL ELSE rul_hours END AS rul_hours,
+       failure_state, ingested_at
+FROM pump_readings
+WHERE asset_id IS NOT NULL AND reading_ts IS NOT NULL
+"""

@@ -84,3 +84,46 @@ def blank_strings(spark: SparkSession, folder: str) -> DataFrame:
         )).alias("f"),
     )
     return long.where(F.col("f.blank")).select("source", "source_id", F.col("position").cast("int"), F.col("f.field").alias("field"))
+
+
+# Reference SQL (DuckDB) of the checks above.
+DUPLICATE_ROWS_SQL = """
+SELECT count(*)::BIGINT AS n_rows, (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM pump_readings)))::BIGINT AS n_duplicates,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM pump_readings))::BIGINT AS n_after
+FROM pump_readings
+"""
+
+UNKNOWN_STATE_COUNTS_SQL = """
+SELECT failure_state AS state, count(*)::BIGINT AS n_rows FROM pump_readings
+WHERE failure_state IS NULL OR failure_state NOT IN ('Normal','Warning','Critical','Bearing_Failure','Motor_Failure','Seal_Failure')
+GROUP BY failure_state
+"""
+
+MISSING_CELLS_SQL = """
+WITH m AS (
+  SELECT count(*) AS n_rows,
+    count(*) FILTER (WHERE reading_id IS NULL) AS c1, count(*) FILTER (WHERE asset_id IS NULL) AS c2,
+    count(*) FILTER (WHERE reading_ts IS NULL) AS c3, count(*) FILTER (WHERE machine_model IS NULL) AS c4,
+    count(*) FILTER (WHERE location IS NULL) AS c5, count(*) FILTER (WHERE vibration_mm_s IS NULL OR isnan(vibration_mm_s)) AS c6,
+    count(*) FILTER (WHERE temperature_c IS NULL OR isnan(temperature_c)) AS c7, count(*) FILTER (WHERE pressure_psi IS NULL OR isnan(pressure_psi)) AS c8,
+    count(*) FILTER (WHERE flow_rate_m3_h IS NULL OR isnan(flow_rate_m3_h)) AS c9, count(*) FILTER (WHERE rul_hours IS NULL OR isnan(rul_hours)) AS c10,
+    count(*) FILTER (WHERE failure_state IS NULL) AS c11, count(*) FILTER (WHERE ingested_at IS NULL) AS c12
+  FROM pump_readings)
+SELECT column_name, n_missing::BIGINT AS n_missing, n_rows::BIGINT AS n_rows FROM m,
+  (VALUES ('reading_id', 1), ('asset_id', 2), ('reading_ts', 3), ('machine_model', 4), ('location', 5), ('vibration_mm_s', 6),
+          ('temperature_c', 7), ('pressure_psi', 8), ('flow_rate_m3_h', 9), ('rul_hours', 10), ('failure_state', 11), ('ingested_at', 12), ('__total__', 0)) AS t(column_name, i),
+  LATERAL (SELECT CASE i WHEN 1 THEN c1 WHEN 2 THEN c2 WHEN 3 THEN c3 WHEN 4 THEN c4 WHEN 5 THEN c5 WHEN 6 THEN c6 WHEN 7 THEN c7
+                         WHEN 8 THEN c8 WHEN 9 THEN c9 WHEN 10 THEN c10 WHEN 11 THEN c11 WHEN 12 THEN c12
+                         ELSE c1 + c2 + c3 + c4 + c5 + c6 + c7 + c8 + c9 + c10 + c11 + c12 END AS n_missing)
+"""
+
+RANGE_VIOLATIONS_SQL = """
+WITH long AS (
+  SELECT 'vibration_mm_s' AS column_name, 0.0 AS lo, 15.0 AS hi, vibration_mm_s AS v FROM pump_readings UNION ALL
+  SELECT 'temperature_c', 40.0, 130.0, temperature_c FROM pump_readings UNION ALL
+  SELECT 'pressure_psi', 80.0, 160.0, pressure_psi FROM pump_readings UNION ALL
+  SELECT 'flow_rate_m3_h', 140.0, 270.0, flow_rate_m3_h FROM pump_readings)
+SELECT column_name, lo, hi, count(*)::BIGINT AS n_bad, list_sort(list_distinct(list(v))) AS bad_values
+FROM long WHERE v IS NOT NULL AND NOT isnan(v) AND (v < lo OR v > hi)
+GROUP BY column_name, lo, hi
+"""

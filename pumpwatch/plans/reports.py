@@ -60,3 +60,60 @@ def most_urgent(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rules.site_risk_summary(scored(spark, folder))
+
+
+# Reference SQL (DuckDB) of the batch reports.
+FAULT_COUNTS_SQL = """
+SELECT diagnosed_fault, count(*)::BIGINT AS n FROM batch_predictions
+WHERE diagnosed_fault IS NOT NULL AND diagnosed_fault <> '' GROUP BY diagnosed_fault
+"""
+
+HEALTH_CROSSTAB_SQL = """
+SELECT 'machine_model' AS dimension, machine_model AS value, failure_state_predicted AS state, count(*)::BIGINT AS n
+FROM batch_predictions GROUP BY machine_model, failure_state_predicted
+UNION ALL
+SELECT 'location', location, failure_state_predicted, count(*)::BIGINT FROM batch_predictions GROUP BY location, failure_state_predicted
+"""
+
+SEVERITY_COUNTS_SQL = """
+SELECT batch_id,
+       count(*) FILTER (WHERE rul_hours_predicted <= 24)::BIGINT AS n_critical,
+       count(*) FILTER (WHERE rul_hours_predicted > 24 AND rul_hours_predicted <= 360)::BIGINT AS n_warning,
+       count(*) FILTER (WHERE rul_hours_predicted IS NULL)::BIGINT AS n_unknown,
+       count(*)::BIGINT AS n_total
+FROM batch_predictions GROUP BY GROUPING SETS ((batch_id), ())
+"""
+
+CONSISTENT_RUL_SQL = """
+SELECT batch_id, asset_id, reading_ts, rul_hours_predicted,
+  CASE WHEN rul_hours_predicted IS NULL THEN NULL
+       WHEN failure_state_predicted = 'Critical' AND diagnosed_fault IN ('Bearing_Failure', 'Motor_Failure', 'Seal_Failure') THEN 0.0
+       WHEN failure_state_predicted = 'Normal' THEN least(greatest(rul_hours_predicted, 51), 500)
+       WHEN failure_state_predicted = 'Warning' THEN least(greatest(rul_hours_predicted, 11), 50)
+       WHEN failure_state_predicted = 'Critical' THEN least(greatest(rul_hours_predicted, 0), 10)
+       ELSE rul_hours_predicted END AS rul_consistent
+FROM batch_predictions
+"""
+
+DIAGNOSIS_WORDING_SQL = """
+WITH b AS (SELECT *, coalesce(trim(diagnosed_fault), '') AS f FROM batch_predictions)
+SELECT batch_id, asset_id, reading_ts, failure_state_predicted, diagnosed_fault,
+  CASE failure_state_predicted WHEN 'Normal' THEN 'Likely Condition' WHEN 'Warning' THEN 'Likely Developing Issue'
+                               WHEN 'Critical' THEN 'Likely Failure' END AS diagnosis_label,
+  CASE WHEN failure_state_predicted = 'Normal' THEN 'Normal Operation'
+       WHEN failure_state_predicted = 'Warning' THEN CASE f WHEN 'Bearing_Failure' THEN 'Bearing Wear' WHEN 'Seal_Failure' THEN 'Seal Degradation'
+                                                          WHEN 'Motor_Failure' THEN 'Motor Stress' ELSE 'Not clearly determined' END
+       WHEN failure_state_predicted = 'Critical' THEN CASE WHEN f IN ('', 'Unknown_Critical_Fault') THEN 'Unknown Critical Fault'
+                                                           ELSE replace(f, '_', ' ') END END AS diagnosis_name
+FROM b
+"""
+
+SITE_RISK_SQL = """
+SELECT location, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE rul_hours_predicted <= 24)::BIGINT AS n_critical,
+       count(*) FILTER (WHERE rul_hours_predicted > 24 AND rul_hours_predicted <= 360)::BIGINT AS n_warning,
+       min(rul_hours_predicted) AS min_rul,
+       count(DISTINCT asset_id) FILTER (WHERE rul_hours_predicted <= 360)::BIGINT AS n_assets_at_risk,
+       count(*) FILTER (WHERE failure_state_predicted = 'Critical') / count(*) AS share_predicted_critical
+FROM batch_predictions GROUP BY location
+"""

@@ -10,7 +10,7 @@ from pumpwatch.operators import profile
 from pumpwatch.operators.encode import fold_states as fold
 from pumpwatch.operators.readings import nan_as_null
 from pumpwatch.operators.rules import diagnose
-from pumpwatch.plans.common import clean_readings_base, raw_readings, reference_period
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, clean_readings_base, raw_readings, reference_period
 from pumpwatch.schemas import AT_RISK_STATES, CHANNELS, READING_COLUMNS
 from pumpwatch.session import fresh_path
 
@@ -183,7 +183,7 @@ def candidate_features(columns: list[str]) -> list[str]:
     """Engineered feature columns in pruning order: _pct and interactions last, else by name."""
     from pumpwatch.schemas import INTERACTIONS
 
-    aside = set(READING_COLUMNS) | {"rul_hours", "failure_state"}
+    aside = set(READING_COLUMNS) | {"rul_hours", "failure_state", "split", "label"}
     cands = [c for c in columns if c not in aside]
     late = [c for c in cands if c.endswith("_pct") or c in INTERACTIONS]
     early = [c for c in cands if c not in late]
@@ -199,3 +199,91 @@ def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
 
     clean, _quarantine = ingest(spark, table_path(folder, "pump_readings"), shared_path(spark, "ingest", "pump_readings"))
     return clean
+
+
+# Reference SQL (DuckDB) of the reports above, over tables registered as views by name.
+_CLEAN = "WITH clean AS (" + CLEAN_READINGS_SQL + ")\n"
+
+LATEST_READING_PER_PUMP_SQL = _CLEAN + """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY reading_ts DESC, reading_id DESC) AS rk FROM clean)
+WHERE rk = 1
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = _CLEAN + """
+SELECT reading_id, asset_id, reading_ts,
+       CASE WHEN row_number() OVER (PARTITION BY asset_id ORDER BY reading_ts, reading_id)
+                 > count(*) OVER (PARTITION BY asset_id) - greatest(1, floor(0.2 * count(*) OVER (PARTITION BY asset_id)))
+            THEN 'test' ELSE 'train' END AS split
+FROM clean
+"""
+
+FLEET_PROFILE_SQL = _CLEAN + """
+, per AS (SELECT asset_id, count(*) AS n, min(reading_ts) AS t0, max(reading_ts) AS t1 FROM clean GROUP BY asset_id)
+SELECT count(*)::BIGINT AS n_assets, min(t0) AS first_ts, max(t1) AS last_ts, min(n)::BIGINT AS min_readings,
+       max(n)::BIGINT AS max_readings, median(n)::DOUBLE AS median_readings, count(DISTINCT n)::BIGINT AS n_distinct_sizes,
+       sum(n)::BIGINT AS n_rows
+FROM per
+"""
+
+STATE_COUNTS_IN_ORDER_SQL = _CLEAN + """
+, wanted(position, state) AS (VALUES (1, 'Normal'), (2, 'Warning'), (3, 'Critical'), (4, 'Bearing_Failure'), (5, 'Motor_Failure'), (6, 'Seal_Failure'))
+SELECT w.position, w.state, count(c.reading_id)::BIGINT AS n_rows, count(c.reading_id) / (SELECT count(*) FROM clean) AS share
+FROM wanted w LEFT JOIN clean c ON c.failure_state = w.state
+GROUP BY w.position, w.state
+"""
+
+CHANNEL_SUMMARY_SQL = _CLEAN + """
+, long AS (
+  SELECT 'vibration_mm_s' AS column_name, vibration_mm_s AS v FROM clean UNION ALL
+  SELECT 'temperature_c', temperature_c FROM clean UNION ALL
+  SELECT 'pressure_psi', pressure_psi FROM clean UNION ALL
+  SELECT 'flow_rate_m3_h', flow_rate_m3_h FROM clean)
+SELECT column_name, count(v)::BIGINT AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long WHERE v IS NOT NULL GROUP BY column_name
+"""
+
+STATE_CHANNEL_RANGES_SQL = _CLEAN + """
+, long AS (
+  SELECT failure_state, 'vibration_mm_s' AS column_name, vibration_mm_s AS v FROM clean UNION ALL
+  SELECT failure_state, 'temperature_c', temperature_c FROM clean UNION ALL
+  SELECT failure_state, 'pressure_psi', pressure_psi FROM clean UNION ALL
+  SELECT failure_state, 'flow_rate_m3_h', flow_rate_m3_h FROM clean)
+SELECT failure_state, column_name, min(v) AS min, max(v) AS max, count(v)::BIGINT AS n FROM long GROUP BY failure_state, column_name
+"""
+
+IQR_OUTLIER_COUNTS_SQL = _CLEAN + """
+, long AS (
+  SELECT 'vibration_mm_s' AS column_name, vibration_mm_s AS v FROM clean UNION ALL
+  SELECT 'temperature_c', temperature_c FROM clean UNION ALL
+  SELECT 'pressure_psi', pressure_psi FROM clean UNION ALL
+  SELECT 'flow_rate_m3_h', flow_rate_m3_h FROM clean),
+q AS (SELECT column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3, count(v) AS n FROM long WHERE v IS NOT NULL GROUP BY column_name)
+SELECT q.column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS n_outliers, n::BIGINT AS n,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) / n AS share
+FROM q JOIN long l ON l.column_name = q.column_name AND l.v IS NOT NULL
+GROUP BY q.column_name, q1, q3, n
+"""
+
+PUMP_TRAINING_READINESS_SQL = _CLEAN + """
+SELECT asset_id, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE rul_hours IS NOT NULL AND failure_state IN ('Normal','Warning','Critical','Bearing_Failure','Motor_Failure','Seal_Failure'))::BIGINT AS n_labelled,
+       min(reading_ts) AS first_ts, max(reading_ts) AS last_ts,
+       (count(*) FILTER (WHERE vibration_mm_s IS NULL) + count(*) FILTER (WHERE temperature_c IS NULL)
+        + count(*) FILTER (WHERE pressure_psi IS NULL) + count(*) FILTER (WHERE flow_rate_m3_h IS NULL)) / (4.0 * count(*)) AS missing_share,
+       greatest(1, floor(0.2 * count(*)))::BIGINT AS n_test
+FROM clean GROUP BY asset_id
+"""
+
+STATE_FOLDING_SQL = """
+SELECT reading_id, failure_state,
+       CASE WHEN failure_state = 'Normal' THEN 'Normal' WHEN failure_state = 'Warning' THEN 'Warning'
+            WHEN failure_state IN ('Critical','Bearing_Failure','Motor_Failure','Seal_Failure') THEN 'Critical' END AS health_state,
+       CASE WHEN failure_state = 'Normal' THEN 0 WHEN failure_state = 'Warning' THEN 1
+            WHEN failure_state IN ('Critical','Bearing_Failure','Motor_Failure','Seal_Failure') THEN 2 END::INTEGER AS class_id,
+       CASE WHEN failure_state IN ('Bearing_Failure','Motor_Failure','Seal_Failure') THEN true
+            WHEN failure_state IN ('Normal','Warning','Critical') THEN false END AS is_terminal
+FROM pump_readings
+"""
