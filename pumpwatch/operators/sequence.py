@@ -32,15 +32,18 @@ MAX_HOT_PUMPS = 100_000
 LOOKBACK = 23
 
 
-def _chunk_ids(df: DataFrame, key: str, ts: str, chunk_rows: int, max_hot: int) -> tuple[DataFrame, int]:
-    """Attach ``_chunk`` (0 for ordinary pumps, time chunk for hot pumps)."""
+def _chunk_ids(df: DataFrame, key: str, ts: str, chunk_rows: int, max_hot: int) -> tuple[DataFrame, bool]:
+    """Attach ``_chunk`` (0 for ordinary pumps, time chunk for hot pumps); report whether any pump is hot."""
     ts_us = F.unix_micros(F.col(ts))
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(ts_us).alias("_t0"), F.max(ts_us).alias("_t1")
     )
     # total rows decide how large a chunk must be so that few pumps are hot
-    total = stats.agg(F.sum("_cnt")).first()[0] or 0
-    chunk_rows = max(int(chunk_rows), -(-int(total) // max_hot) if total else 1)
+    figures = stats.agg(F.sum("_cnt"), F.max("_cnt")).first()
+    total, largest = int(figures[0] or 0), int(figures[1] or 0)
+    chunk_rows = max(int(chunk_rows), -(-total // max_hot) if total else 1)
+    if largest <= chunk_rows:
+        return df.withColumn("_chunk", F.lit(0).cast("long")), False
     hot = stats.where(F.col("_cnt") > chunk_rows).select(
         key,
         "_t0",
@@ -56,7 +59,7 @@ def _chunk_ids(df: DataFrame, key: str, ts: str, chunk_rows: int, max_hot: int)
             F.floor((ts_us - F.col("_t0")) / F.col("_width")).cast("long")
         ),
     ).drop("_t0", "_width")
-    return tagged, chunk_rows
+    return tagged, True
 
 
 def sequence_rows(
@@ -78,7 +81,7 @@ def sequence_rows(
     at or after the row, across chunk borders. With ``dedup`` rows repeating
     the previous row's ``tie`` are dropped (re-sent copies share time and id).
     """
-    tagged, _ = _chunk_ids(df, key, ts, chunk_rows, max_hot)
+    tagged, any_hot = _chunk_ids(df, key, ts, chunk_rows, max_hot)
     w = Window.partitionBy(key, "_chunk").orderBy(ts, tie)
     if dedup:
         tagged = tagged.withColumn("_prev_tie", F.lag(tie, 1).over(w)).where(
@@ -98,6 +101,17 @@ def sequence_rows(
             f"_ln_{c}", F.last(known, ignorenulls=True).over(after)
         )
 
+    if not any_hot:
+        # every pump is one chunk: positions and sizes come from the same window pass
+        out = local.withColumn("_pos", F.col("_lrank")).withColumn(
+            "_n", F.count(F.lit(1)).over(Window.partitionBy(key, "_chunk")).cast("long")
+        ).withColumn("_first_chunk", F.lit(True)).withColumn(
+            "_halo_targets", F.array().cast("array<bigint>")
+        )
+        for c in carry_cols:
+            out = out.withColumnRenamed(f"_lp_{c}", f"_prev_{c}").withColumnRenamed(f"_ln_{c}", f"_next_{c}")
+        return out
+
     # per-chunk table: row count and first/last known (rank, value) per carry column
     aggs = [F.count(F.lit(1)).alias("_c")]
     for c in carry_cols:
