@@ -34,11 +34,12 @@ def fit_codes(df: DataFrame, column: str) -> DataFrame:
 
 def fitted_labels(df: DataFrame, column: str) -> list[str]:
     """Fitted labels in code order (the category list, like a fitted string indexer)."""
-    codes = fit_codes(df, column)
-    n = codes.count()
-    if n > MAX_LITERAL_LABELS:
-        raise ValueError(f"{column} has {n} distinct values; use encode_by_join for large category sets")
-    return [r["value"] for r in codes.orderBy("code").collect()]
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
+    # one bounded job: at most MAX_LITERAL_LABELS + 1 values ever reach the driver
+    got = values.orderBy("value").limit(MAX_LITERAL_LABELS + 1).collect()
+    if len(got) > MAX_LITERAL_LABELS:
+        raise ValueError(f"{column} has more than {MAX_LITERAL_LABELS} distinct values; use encode_by_join")
+    return [r["value"] for r in got]
 
 
 def code_of(c: Column, labels: list[str], default=None) -> Column:
