@@ -73,32 +73,31 @@ def confusion_matrix(df: DataFrame, truth: str = "truth", pred: str = "pred", la
 def one_vs_rest_auc(df: DataFrame, truth: str, scores: dict[str, str]) -> DataFrame:
     """ROC AUC per class from its score column (ties count one half) and the macro mean.
 
-    Rank-sum form: distinct scores are aggregated with positive/negative counts,
-    and a running count of lower-scored negatives is taken over that (ordered)
-    score table, so no pairs are formed."""
-    parts = []
+    Uses Spark ML's exact binary evaluator (numBins=0): scores are grouped and
+    sorted with a distributed sort, so no task holds all scores."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    spark = df.sparkSession
+    rows = []
     for cls, score_col in scores.items():
-        s = df.select(F.col(score_col).alias("s"), (F.col(truth) == cls).alias("pos"))
-        by_score = s.groupBy("s").agg(count_if(F.col("pos")).alias("np"), count_if(~F.col("pos")).alias("nn"))
-        w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = by_score.withColumn("neg_below", F.coalesce(F.sum("nn").over(w), F.lit(0)))
-        agg = ranked.agg(
-            F.sum(F.col("np") * (F.col("neg_below") + 0.5 * F.col("nn"))).alias("u"),
-            F.sum("np").alias("n_pos"), F.sum("nn").alias("n_neg"),
+        score = F.col(score_col).cast("double")
+        # -0.0 and 0.0 are one score (the evaluator keys doubles by bit pattern)
+        score = F.when(score == 0, F.lit(0.0)).otherwise(score)
+        s = df.select(score.alias("s"), (F.col(truth) == cls).cast("double").alias("y")).where(
+            F.col("s").isNotNull() & F.col("y").isNotNull()
         )
-        parts.append(agg.select(
-            F.lit(cls).alias("class"),
-            F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
-            F.col("n_pos").cast("long"), F.col("n_neg").cast("long"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    macro = out.agg(
-        F.when(F.count("auc") == len(scores), F.avg("auc")).alias("auc"),
-        F.lit(None).cast("long").alias("n_pos"), F.lit(None).cast("long").alias("n_neg"),
-    ).select(F.lit("macro").alias("class"), "auc", "n_pos", "n_neg")
-    return out.unionByName(macro)
+        counts = s.agg(F.sum("y").alias("p"), F.count(F.lit(1)).alias("n")).first()
+        n_pos = int(counts["p"] or 0)
+        n_neg = int(counts["n"] or 0) - n_pos
+        auc = None
+        if n_pos > 0 and n_neg > 0:
+            ev = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", metricName="areaUnderROC", numBins=0)
+            auc = float(ev.evaluate(s))
+        rows.append((cls, auc, n_pos, n_neg))
+    aucs = [r[1] for r in rows]
+    macro = sum(aucs) / len(aucs) if aucs and all(a is not None for a in aucs) else None
+    rows.append(("macro", macro, None, None))
+    return spark.createDataFrame(rows, "class string, auc double, n_pos bigint, n_neg bigint")
 
 
 def regression_metrics(df: DataFrame, truth: str = "truth", pred: str = "pred") -> DataFrame:

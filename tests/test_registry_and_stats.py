@@ -63,3 +63,16 @@ def test_exclusive_percentile_hand_values(spark):
     got = df.select(exclusive_percentile(F.col("xs"), 0.95)).first()[0]
     # statistics.quantiles(range(1, 21), n=20)[18] == 19.95
     assert abs(got - 19.95) < 1e-12
+
+
+def test_auc_equals_pairwise_brute_force(spark):
+    from pumpwatch.operators.metrics import one_vs_rest_auc
+
+    rng = np.random.default_rng(3)
+    truth = rng.choice(["A", "B"], 400)
+    score = np.round(rng.normal(size=400) + (truth == "A"), 1)  # rounding makes ties
+    df = spark.createDataFrame([(str(t), float(s)) for t, s in zip(truth, score)], "t string, s double")
+    got = {r["class"]: r["auc"] for r in one_vs_rest_auc(df, "t", {"A": "s"}).collect()}
+    pos, neg = score[truth == "A"], score[truth != "A"]
+    brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    assert abs(got["A"] - brute) < 1e-12 and abs(got["macro"] - brute) < 1e-12
