@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,16 +82,26 @@ def add_hours(ts: Column, hours: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.round(hours * F.lit(3_600_000_000.0)).cast("long"))
 
 
+def exclusive_positions(n: Column, q: float) -> tuple[Column, Column]:
+    """(j, frac) of the exclusive-method percentile (the 'exclusive' method of Python's
+    statistics.quantiles): m = n + 1, pos = q*m, j = clamp(floor(pos), 1, n-1), frac = pos - j.
+    Positions use exact integer arithmetic on q as a fraction, so no rounding leaks in."""
+    ratio = Fraction(q).limit_denominator(10_000)
+    num = F.lit(ratio.numerator).cast("long") * (n.cast("long") + 1)
+    den = F.lit(ratio.denominator).cast("long")
+    j = F.least(F.greatest(F.floor(num / den).cast("long"), F.lit(1).cast("long")), n.cast("long") - 1)
+    frac = (num - j * den).cast("double") / den.cast("double")
+    return j, frac
+
+
 def exclusive_percentile(sorted_values: Column, q: float) -> Column:
-    """Exclusive-method percentile of an ascending array (the 'exclusive' method of
-    Python's statistics.quantiles): m = n + 1, pos = q*m, j = clamp(floor(pos), 1, n-1),
-    x_j + (x_{j+1} - x_j)(pos - j) with 1-based x. NULL for fewer than two values."""
+    """Exclusive-method percentile of an ascending array, x_j + (x_{j+1} - x_j) * frac
+    with 1-based x. NULL for fewer than two values."""
     n = F.size(sorted_values)
-    pos = F.lit(q) * (n + 1)
-    j = F.least(F.greatest(F.floor(pos).cast("int"), F.lit(1)), n - 1)
-    xj = F.element_at(sorted_values, j)
-    xj1 = F.element_at(sorted_values, j + 1)
-    return F.when(n >= 2, xj + (xj1 - xj) * (pos - j))
+    j, frac = exclusive_positions(n, q)
+    xj = F.element_at(sorted_values, j.cast("int"))
+    xj1 = F.element_at(sorted_values, (j + 1).cast("int"))
+    return F.when(n >= 2, xj + (xj1 - xj) * frac)
 
 
 def psi_band(psi: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpwatch.functions.columns import exclusive_percentile, format_report_time, parse_audit_ts
+from pumpwatch.functions.columns import exclusive_percentile, exclusive_positions, format_report_time, parse_audit_ts
 from pumpwatch.operators.readings import count_if
 from pumpwatch.operators.rules import estimated_replacement
 from pumpwatch.schemas import AUDIT_COLUMNS, AUDIT_INPUT_SCHEMA, CHANNEL_DISPLAY, CHANNELS
@@ -99,9 +99,8 @@ def _exclusive_p95_grouped(df: DataFrame, keys: list[str], col: str) -> DataFram
     counts = df.where(F.col(col).isNotNull()).groupBy(*keys, F.col(col).alias("x")).agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(Window.partitionBy(*keys)))
-    pos = F.lit(0.95) * (F.col("n") + 1)
-    j = F.least(F.greatest(F.floor(pos), F.lit(1)), F.col("n") - 1)
-    cum = cum.withColumn("_j", j).withColumn("_frac", pos - j)
+    j, frac = exclusive_positions(F.col("n"), 0.95)
+    cum = cum.withColumn("_j", j).withColumn("_frac", frac)
     # value at 1-based rank r is the smallest x with cum >= r
     hit_j = (F.col("cum") - F.col("c") < F.col("_j")) & (F.col("cum") >= F.col("_j"))
     hit_j1 = (F.col("cum") - F.col("c") < F.col("_j") + 1) & (F.col("cum") >= F.col("_j") + 1)

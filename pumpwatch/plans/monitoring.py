@@ -144,3 +144,84 @@ def model_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 def promote_gate(spark: SparkSession, folder: str) -> DataFrame:
     return reg.promote_gate(registry_events(spark, folder))
+
+
+# Reference SQL (DuckDB) of the monitoring jobs.
+_LOGGED_TS = ("CASE WHEN regexp_full_match(logged_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?([+]00:00)?') "
+              "THEN coalesce(try_strptime(regexp_replace(replace(logged_at, 'T', ' '), '[+]00:00$', ''), '%Y-%m-%d %H:%M:%S.%f'), "
+              "try_strptime(regexp_replace(replace(logged_at, 'T', ' '), '[+]00:00$', ''), '%Y-%m-%d %H:%M:%S')) END")
+
+
+def _exclusive_p95(values: str) -> str:
+    n = f"len({values})"
+    pos = f"(0.95 * ({n} + 1))"
+    j = f"least(greatest(floor({pos})::BIGINT, 1), {n} - 1)"
+    return f"({values}[{j}] + ({values}[{j} + 1] - {values}[{j}]) * ({pos} - {j}))"
+
+
+VERSION_SCORECARD_SQL = """
+WITH g AS (SELECT model_version, count(*) AS n,
+  count(*) FILTER (WHERE predicted_state = 'Normal') / count(*) AS share_normal,
+  count(*) FILTER (WHERE predicted_state = 'Warning') / count(*) AS share_warning,
+  count(*) FILTER (WHERE predicted_state = 'Critical') / count(*) AS share_critical,
+  avg(confidence) AS mean_confidence, avg(inference_latency_ms) AS mean_latency_ms,
+  list_sort(list(inference_latency_ms)) AS xs FROM prediction_audit GROUP BY model_version)
+SELECT model_version, n::BIGINT AS n, share_normal, share_warning, share_critical, mean_confidence, mean_latency_ms,
+  CASE WHEN n >= 20 THEN """ + _exclusive_p95("xs") + """ END AS p95_latency_ms
+FROM g
+"""
+
+DAILY_LATENCY_P95_SQL = """
+WITH p AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit),
+r AS (SELECT ts::DATE AS day, inference_latency_ms, row_number() OVER (PARTITION BY ts::DATE ORDER BY audit_id DESC) AS rk FROM p WHERE ts IS NOT NULL),
+g AS (SELECT day, count(*) AS n, list_sort(list(inference_latency_ms)) AS xs FROM r WHERE rk <= 500 GROUP BY day)
+SELECT day, n::BIGINT AS n, CASE WHEN n >= 20 THEN round(""" + _exclusive_p95("xs") + """, 2) END AS p95_latency_ms FROM g
+"""
+
+LATENCY_CONFIDENCE_BUCKETS_SQL = """
+WITH lat(i, le, b) AS (VALUES (0, '0.005', 0.005), (1, '0.01', 0.01), (2, '0.025', 0.025), (3, '0.05', 0.05), (4, '0.1', 0.1),
+        (5, '0.25', 0.25), (6, '0.5', 0.5), (7, '1', 1.0), (8, '2.5', 2.5), (9, '5', 5.0), (10, '+Inf', 'inf'::DOUBLE)),
+conf(i, le, b) AS (VALUES (0, '0.5', 0.5), (1, '0.6', 0.6), (2, '0.7', 0.7), (3, '0.8', 0.8), (4, '0.9', 0.9), (5, '0.95', 0.95),
+        (6, '0.99', 0.99), (7, '1.0', 1.0), (8, '+Inf', 'inf'::DOUBLE)),
+lv AS (SELECT inference_latency_ms / 1000.0 AS v FROM prediction_audit WHERE inference_latency_ms IS NOT NULL),
+cv AS (SELECT confidence AS v FROM prediction_audit WHERE confidence IS NOT NULL)
+SELECT 'latency_seconds' AS metric, le, (SELECT count(*) FROM lv WHERE v <= b)::BIGINT AS count_le,
+       (SELECT sum(v) FROM lv) AS total_sum, (SELECT count(*) FROM lv)::BIGINT AS total_count FROM lat
+UNION ALL
+SELECT 'confidence', le, (SELECT count(*) FROM cv WHERE v <= b)::BIGINT, (SELECT sum(v) FROM cv), (SELECT count(*) FROM cv)::BIGINT FROM conf
+"""
+
+RECENT_AUDIT_SQL = """
+SELECT *, (SELECT count(*) FROM prediction_audit)::BIGINT AS total FROM prediction_audit ORDER BY audit_id DESC LIMIT 100
+"""
+
+PREDICTION_MIX_DRIFT_SQL = """
+WITH p AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit),
+r AS (SELECT *, ts >= TIMESTAMP '2026-05-31 00:00:00' AS live FROM p WHERE predicted_class IS NOT NULL AND ts IS NOT NULL),
+per AS (SELECT live, count(*) AS n, avg(confidence) AS conf, avg(rul_hours) AS rul FROM r GROUP BY live),
+mix AS (SELECT predicted_class, count(*) FILTER (WHERE live) AS lc, count(*) FILTER (WHERE NOT live) AS rc FROM r GROUP BY predicted_class),
+ln AS (SELECT * FROM per WHERE live), rn AS (SELECT * FROM per WHERE NOT live),
+psi AS (SELECT sum((greatest(lc / (SELECT n FROM ln), 1e-6) - greatest(coalesce(rc / (SELECT n FROM rn), 0), 1e-6))
+                   * ln(greatest(lc / (SELECT n FROM ln), 1e-6) / greatest(coalesce(rc / (SELECT n FROM rn), 0), 1e-6))) AS psi FROM mix)
+SELECT round(psi, 4) AS psi,
+       CASE WHEN round(psi, 4) >= 0.25 THEN 'significant' WHEN round(psi, 4) >= 0.10 THEN 'moderate' ELSE 'none' END AS drift_status,
+       round((SELECT conf FROM rn), 4) AS reference_mean_confidence, round((SELECT conf FROM ln), 4) AS live_mean_confidence,
+       round((SELECT rul FROM rn), 2) AS reference_mean_rul, round((SELECT rul FROM ln), 2) AS live_mean_rul,
+       (SELECT n FROM ln)::BIGINT AS n_live
+FROM psi WHERE (SELECT n FROM ln) >= 50
+"""
+
+MODEL_RANKING_SQL = """
+WITH r AS (SELECT model_version, event_id,
+    TRY_CAST(json_extract_string(metrics, '$.classifier_test_recall_macro') AS DOUBLE) AS recall,
+    TRY_CAST(json_extract_string(metrics, '$.regressor_test_mae_hours') AS DOUBLE) AS mae
+  FROM registry_events WHERE action = 'register' AND model_version IS NOT NULL)
+SELECT model_version, recall, mae,
+  CASE WHEN recall IS NOT NULL THEN floor(rank() OVER (PARTITION BY recall IS NULL ORDER BY recall DESC)
+       + (count(*) OVER (PARTITION BY recall IS NULL, recall) - 1) / 2.0)::INTEGER END AS recall_rank,
+  CASE WHEN mae IS NOT NULL THEN floor(rank() OVER (PARTITION BY mae IS NULL ORDER BY mae)
+       + (count(*) OVER (PARTITION BY mae IS NULL, mae) - 1) / 2.0)::INTEGER END AS mae_rank,
+  recall IS NOT NULL AND row_number() OVER (ORDER BY recall DESC NULLS LAST, event_id) = 1 AS is_best_classifier,
+  mae IS NOT NULL AND row_number() OVER (ORDER BY mae ASC NULLS LAST, event_id) = 1 AS is_best_regressor
+FROM r
+"""

@@ -127,3 +127,105 @@ SELECT column_name, lo, hi, count(*)::BIGINT AS n_bad, list_sort(list_distinct(l
 FROM long WHERE v IS NOT NULL AND NOT isnan(v) AND (v < lo OR v > hi)
 GROUP BY column_name, lo, hi
 """
+
+SCHEMA_PROFILE_SQL = """
+WITH t AS (SELECT * FROM pump_readings),
+cols(ordinal, column_name, data_type) AS (VALUES
+  (1, 'reading_id', 'bigint'), (2, 'asset_id', 'string'), (3, 'reading_ts', 'timestamp'), (4, 'machine_model', 'string'),
+  (5, 'location', 'string'), (6, 'vibration_mm_s', 'double'), (7, 'temperature_c', 'double'), (8, 'pressure_psi', 'double'),
+  (9, 'flow_rate_m3_h', 'double'), (10, 'rul_hours', 'double'), (11, 'failure_state', 'string'), (12, 'ingested_at', 'timestamp')),
+figs AS (SELECT count(*) AS n,
+  count(reading_id) AS nn1, count(DISTINCT reading_id) AS nd1, count(asset_id) AS nn2, count(DISTINCT asset_id) AS nd2,
+  count(reading_ts) AS nn3, count(DISTINCT reading_ts) AS nd3, count(machine_model) AS nn4, count(DISTINCT machine_model) AS nd4,
+  count(location) AS nn5, count(DISTINCT location) AS nd5, count(vibration_mm_s) AS nn6, count(DISTINCT vibration_mm_s) AS nd6,
+  count(temperature_c) AS nn7, count(DISTINCT temperature_c) AS nd7, count(pressure_psi) AS nn8, count(DISTINCT pressure_psi) AS nd8,
+  count(flow_rate_m3_h) AS nn9, count(DISTINCT flow_rate_m3_h) AS nd9, count(rul_hours) AS nn10, count(DISTINCT rul_hours) AS nd10,
+  count(failure_state) AS nn11, count(DISTINCT failure_state) AS nd11, count(ingested_at) AS nn12, count(DISTINCT ingested_at) AS nd12 FROM t)
+SELECT ordinal::INTEGER AS ordinal, column_name, data_type,
+  (CASE ordinal WHEN 1 THEN nn1 WHEN 2 THEN nn2 WHEN 3 THEN nn3 WHEN 4 THEN nn4 WHEN 5 THEN nn5 WHEN 6 THEN nn6 WHEN 7 THEN nn7
+     WHEN 8 THEN nn8 WHEN 9 THEN nn9 WHEN 10 THEN nn10 WHEN 11 THEN nn11 ELSE nn12 END)::BIGINT AS n_non_null,
+  (CASE ordinal WHEN 1 THEN nd1 WHEN 2 THEN nd2 WHEN 3 THEN nd3 WHEN 4 THEN nd4 WHEN 5 THEN nd5 WHEN 6 THEN nd6 WHEN 7 THEN nd7
+     WHEN 8 THEN nd8 WHEN 9 THEN nd9 WHEN 10 THEN nd10 WHEN 11 THEN nd11 ELSE nd12 END)::BIGINT AS n_distinct,
+  1 - (CASE ordinal WHEN 1 THEN nn1 WHEN 2 THEN nn2 WHEN 3 THEN nn3 WHEN 4 THEN nn4 WHEN 5 THEN nn5 WHEN 6 THEN nn6 WHEN 7 THEN nn7
+     WHEN 8 THEN nn8 WHEN 9 THEN nn9 WHEN 10 THEN nn10 WHEN 11 THEN nn11 ELSE nn12 END) / n AS null_share
+FROM cols, figs
+"""
+
+_NUMERIC_CELL = "regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?')"
+
+NON_NUMERIC_CELLS_SQL = """
+WITH long AS (
+  SELECT upload_id, 'vibration' AS column_name, vibration AS raw_value FROM reading_uploads UNION ALL
+  SELECT upload_id, 'temperature', temperature FROM reading_uploads UNION ALL
+  SELECT upload_id, 'pressure', pressure FROM reading_uploads UNION ALL
+  SELECT upload_id, 'flow_rate', flow_rate FROM reading_uploads)
+SELECT column_name, raw_value, count(*)::BIGINT AS n_cells, count(DISTINCT upload_id)::BIGINT AS n_uploads
+FROM long WHERE raw_value IS NOT NULL AND NOT """ + _NUMERIC_CELL.format(c="raw_value") + """
+GROUP BY column_name, raw_value
+"""
+
+_TS_FORM = "regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?Z?')"
+_TS_NORM = ("CASE WHEN length(regexp_replace(replace(ts_text, 'T', ' '), 'Z$', '')) = 16 "
+            "THEN regexp_replace(replace(ts_text, 'T', ' '), 'Z$', '') || ':00' ELSE regexp_replace(replace(ts_text, 'T', ' '), 'Z$', '') END")
+_TS_PARSED = f"CASE WHEN {_TS_FORM} THEN coalesce(try_strptime({_TS_NORM}, '%Y-%m-%d %H:%M:%S.%f'), try_strptime({_TS_NORM}, '%Y-%m-%d %H:%M:%S')) END"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN {_NUMERIC_CELL.format(c=c)} THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END"
+
+
+_UPLOAD_ROWS = f"""
+typed AS (SELECT *, {_num('vibration')} AS vib, {_num('temperature')} AS tmp, {_num('pressure')} AS prs, {_num('flow_rate')} AS flw,
+                 {_TS_PARSED} AS ts FROM reading_uploads),
+flags AS (SELECT *, (ts_text IS NOT NULL AND ts IS NULL) AS bad_ts,
+   coalesce(vib < 0 OR vib > 15, false) OR coalesce(tmp < 40 OR tmp > 130, false) OR coalesce(prs < 80 OR prs > 160, false)
+     OR coalesce(flw < 140 OR flw > 270, false) AS oor,
+   (vib IS NULL AND tmp IS NULL AND prs IS NULL AND flw IS NULL) AS no_ch,
+   count(*) OVER (PARTITION BY upload_id) AS n_rows,
+   count(*) FILTER (WHERE asset_id IS NULL) OVER (PARTITION BY upload_id) AS n_null_asset,
+   count(*) FILTER (WHERE ts_text IS NULL) OVER (PARTITION BY upload_id) AS n_null_ts
+   FROM typed)"""
+
+QUARANTINED_UPLOAD_ROWS_SQL = "WITH " + _UPLOAD_ROWS + """
+, r AS (SELECT upload_id, row_no, list_sort(list_filter([
+    CASE WHEN asset_id IS NULL AND n_null_asset < n_rows THEN 'missing_asset_id' END,
+    CASE WHEN location IS NULL THEN 'missing_location' END,
+    CASE WHEN bad_ts THEN 'bad_timestamp' END,
+    CASE WHEN oor THEN 'out_of_range' END,
+    CASE WHEN no_ch THEN 'no_channels' END], lambda x: x IS NOT NULL)) AS reasons FROM flags)
+SELECT upload_id, row_no, len(reasons) = 0 AS ok, reasons FROM r
+"""
+
+ACCEPTED_UPLOAD_READINGS_SQL = "WITH " + _UPLOAD_ROWS + """
+, files AS (SELECT upload_id,
+    bool_or(asset_id IS NULL) AND NOT bool_and(asset_id IS NULL) AS bad_asset, bool_or(location IS NULL) AS bad_loc,
+    NOT bool_and(ts_text IS NULL) AND (bool_or(bad_ts) OR bool_or(ts_text IS NULL)) AS bad_time, bool_or(oor) AS bad_range
+  FROM flags GROUP BY upload_id)
+SELECT f.upload_id, f.row_no,
+  CASE WHEN n_null_asset = n_rows THEN 'UNKNOWN_ASSET_' || (f.row_no - 1)::VARCHAR ELSE asset_id END AS asset_id,
+  CASE WHEN n_null_ts = n_rows THEN TIMESTAMP '2026-06-30 00:00:00' - to_hours((n_rows - f.row_no)::BIGINT) ELSE ts END AS reading_ts,
+  machine_model, location, vib AS vibration_mm_s, tmp AS temperature_c, prs AS pressure_psi, flw AS flow_rate_m3_h
+FROM flags f JOIN files USING (upload_id)
+WHERE NOT (bad_asset OR bad_loc OR bad_time OR bad_range)
+"""
+
+TRAINING_READINESS_REPORT_SQL = """
+WITH t AS (SELECT * FROM pump_readings),
+figs AS (SELECT count(*)::BIGINT AS n_rows,
+  (count(*) FILTER (WHERE reading_id IS NULL) + count(*) FILTER (WHERE asset_id IS NULL) + count(*) FILTER (WHERE reading_ts IS NULL)
+   + count(*) FILTER (WHERE machine_model IS NULL) + count(*) FILTER (WHERE location IS NULL)
+   + count(*) FILTER (WHERE vibration_mm_s IS NULL OR isnan(vibration_mm_s)) + count(*) FILTER (WHERE temperature_c IS NULL OR isnan(temperature_c))
+   + count(*) FILTER (WHERE pressure_psi IS NULL OR isnan(pressure_psi)) + count(*) FILTER (WHERE flow_rate_m3_h IS NULL OR isnan(flow_rate_m3_h))
+   + count(*) FILTER (WHERE rul_hours IS NULL OR isnan(rul_hours)) + count(*) FILTER (WHERE failure_state IS NULL)
+   + count(*) FILTER (WHERE ingested_at IS NULL))::BIGINT AS n_missing,
+  coalesce(list_sort(list_distinct(list(CASE WHEN failure_state IS NULL THEN 'nan'
+     WHEN failure_state NOT IN ('Normal','Warning','Critical','Bearing_Failure','Motor_Failure','Seal_Failure') THEN failure_state END))), []) AS unknown_states
+  FROM t),
+d AS (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT * FROM t))
+SELECT len(unknown_states) = 0 AS is_valid, n_rows, 12 AS n_cols, n_missing, (n_rows - n_distinct)::BIGINT AS n_duplicates, unknown_states,
+  CASE WHEN len(unknown_states) > 0 THEN ['Unrecognized Failure_State value(s): ' || array_to_string(unknown_states, ', ')] ELSE [] END AS errors,
+  list_filter([CASE WHEN n_missing > 0 THEN n_missing::VARCHAR || ' missing value(s) found across the dataset (will be imputed).' END,
+               CASE WHEN n_rows - n_distinct > 0 THEN (n_rows - n_distinct)::VARCHAR || ' duplicate row(s) found (will be dropped).' END],
+              lambda x: x IS NOT NULL) AS warnings
+FROM figs, d
+"""

@@ -117,3 +117,35 @@ SELECT location, count(*)::BIGINT AS n,
        count(*) FILTER (WHERE failure_state_predicted = 'Critical') / count(*) AS share_predicted_critical
 FROM batch_predictions GROUP BY location
 """
+
+# Report time is India Standard Time, a fixed UTC+05:30 offset.
+_IST = "strftime({ts} + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S') || ' IST'"
+_DUE = "TIMESTAMP '2026-06-30 00:00:00' + to_microseconds(round(rul_hours_predicted * 3600000000)::BIGINT)"
+
+REPORT_TIME_SQL = "SELECT batch_id, asset_id, reading_ts, " + _IST.format(ts="reading_ts") + " AS reading_ts_ist FROM batch_predictions"
+
+REPLACEMENT_SCHEDULE_SQL = """
+SELECT batch_id, asset_id, machine_model, location, failure_state_predicted, confidence, rul_hours_predicted,
+       """ + _IST.format(ts=_DUE) + """ AS estimated_replacement, diagnosed_fault,
+       CASE WHEN rul_hours_predicted <= 24 THEN 'Immediate Replacement Required' ELSE 'Schedule Replacement Within 15 Days' END AS recommended_action
+FROM batch_predictions WHERE rul_hours_predicted <= 360
+"""
+
+BATCH_EXPORT_SQL = """
+WITH b AS (SELECT *, coalesce(trim(diagnosed_fault), '') AS f,
+  CASE WHEN rul_hours_predicted IS NULL THEN 'unknown' WHEN rul_hours_predicted <= 24 THEN 'critical'
+       WHEN rul_hours_predicted <= 360 THEN 'warning' ELSE 'normal' END AS sev FROM batch_predictions)
+SELECT batch_id, asset_id, reading_ts, failure_state_predicted, confidence, rul_hours_predicted,
+  CASE sev WHEN 'critical' THEN '🔴 Immediate' WHEN 'warning' THEN '🟡 15-day' WHEN 'normal' THEN '🟢 OK' ELSE '' END AS priority,
+  CASE sev WHEN 'critical' THEN 'Immediate Replacement Required' WHEN 'warning' THEN 'Schedule Replacement Within 15 Days' ELSE '' END AS recommended_action,
+  CASE WHEN rul_hours_predicted IS NULL THEN '' ELSE """ + _IST.format(ts=_DUE) + """ END AS estimated_replacement,
+  CASE failure_state_predicted WHEN 'Normal' THEN 'Likely Condition' WHEN 'Warning' THEN 'Likely Developing Issue'
+                               WHEN 'Critical' THEN 'Likely Failure' END AS diagnosis_label,
+  CASE WHEN failure_state_predicted = 'Normal' THEN 'Normal Operation'
+       WHEN failure_state_predicted = 'Warning' THEN CASE f WHEN 'Bearing_Failure' THEN 'Bearing Wear' WHEN 'Seal_Failure' THEN 'Seal Degradation'
+                                                          WHEN 'Motor_Failure' THEN 'Motor Stress' ELSE 'Not clearly determined' END
+       WHEN failure_state_predicted = 'Critical' THEN CASE WHEN f IN ('', 'Unknown_Critical_Fault') THEN 'Unknown Critical Fault'
+                                                           ELSE replace(f, '_', ' ') END END AS diagnosis_name,
+  model_version
+FROM b
+"""

@@ -287,3 +287,88 @@ SELECT reading_id, failure_state,
             WHEN failure_state IN ('Normal','Warning','Critical') THEN false END AS is_terminal
 FROM pump_readings
 """
+
+
+def _gap_filled_sql() -> str:
+    """Reference SQL for clean_readings: interpolation by position, then the fleet median."""
+    chans = ["vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h"]
+    w_before = "(PARTITION BY asset_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    w_after = "(PARTITION BY asset_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    known = ",\n  ".join(
+        f"last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER {w_before} AS {c}_pp, "
+        f"last_value({c} IGNORE NULLS) OVER {w_before} AS {c}_pv, "
+        f"first_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER {w_after} AS {c}_np, "
+        f"first_value({c} IGNORE NULLS) OVER {w_after} AS {c}_nv"
+        for c in chans
+    )
+    interp = ",\n  ".join(
+        f"coalesce({c}, CASE WHEN {c}_pv IS NULL THEN {c}_nv WHEN {c}_nv IS NULL THEN {c}_pv "
+        f"ELSE {c}_pv + ({c}_nv - {c}_pv) * (pos - {c}_pp) / ({c}_np - {c}_pp) END) AS {c}"
+        for c in chans
+    )
+    filled = ",\n  ".join(f"coalesce({c}, (SELECT median({c}) FROM interp)) AS {c}" for c in chans)
+    return _CLEAN + f""", seq AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY reading_ts, reading_id) AS pos,
+         count(*) OVER (PARTITION BY asset_id) AS n FROM clean),
+known AS (SELECT *,
+  {known}
+  FROM seq),
+interp AS (SELECT reading_id, asset_id, reading_ts, machine_model, location, rul_hours, failure_state, ingested_at, pos, n,
+  {interp}
+  FROM known),
+filled AS (SELECT reading_id, asset_id, reading_ts, machine_model, location,
+  {filled},
+  rul_hours, failure_state, ingested_at, pos, n FROM interp)
+"""
+
+
+GAP_FILLED_READINGS_SQL = _gap_filled_sql() + """
+SELECT reading_id, asset_id, reading_ts, machine_model, location, vibration_mm_s, temperature_c, pressure_psi,
+       flow_rate_m3_h, rul_hours, failure_state, ingested_at FROM filled
+"""
+
+
+def _feature_sql() -> str:
+    """Reference SQL for engineer_features over the gap-filled readings."""
+    chans = ["vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h"]
+    w = "(PARTITION BY asset_id ORDER BY pos)"
+    cols = []
+    for c in chans:
+        for n in (4, 12, 24):
+            frame = f"(PARTITION BY asset_id ORDER BY pos ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+            cols.append(f"avg({c}) OVER {frame} AS {c}_mean_{n}")
+            cols.append(f"CASE WHEN count({c}) OVER {frame} = 1 THEN 0.0 ELSE stddev_samp({c}) OVER {frame} END AS {c}_std_{n}")
+        for k in (1, 2, 3):
+            cols.append(f"CASE WHEN pos > {k} THEN lag({c}, {k}) OVER {w} WHEN n > {k} THEN first_value({c}) OVER {w} END AS {c}_lag_{k}")
+        cols.append(f"CASE WHEN pos = 1 THEN 0.0 ELSE coalesce({c} - lag({c}) OVER {w}, 0.0) END AS {c}_rate")
+        cols.append(
+            f"CASE WHEN pos = 1 THEN 0.0 ELSE coalesce(CASE WHEN lag({c}) OVER {w} <> 0 THEN {c} / lag({c}) OVER {w} - 1 END, 0.0) END AS {c}_pct"
+        )
+    cols += [
+        "temperature_c * pressure_psi AS temp_x_pressure", "vibration_mm_s * temperature_c AS vibration_x_temp",
+        "vibration_mm_s * pressure_psi AS vibration_x_pressure", "flow_rate_m3_h * pressure_psi AS flow_x_pressure",
+        "CASE WHEN machine_model IS NOT NULL THEN (dense_rank() OVER (PARTITION BY machine_model IS NULL ORDER BY machine_model) - 1)::INTEGER END AS machine_model_code",
+    ]
+    body = ",\n  ".join(cols)
+    return _gap_filled_sql() + f"""
+SELECT reading_id, asset_id, reading_ts, machine_model, location, vibration_mm_s, temperature_c, pressure_psi, flow_rate_m3_h,
+  rul_hours, failure_state,
+  {body}
+FROM filled
+"""
+
+
+ENGINEERED_FEATURES_SQL = _feature_sql()
+
+NORMAL_BASELINE_SQL = _gap_filled_sql() + """
+, long AS (
+  SELECT 'vibration_mm_s' AS column_name, vibration_mm_s AS v FROM filled WHERE failure_state = 'Normal' UNION ALL
+  SELECT 'temperature_c', temperature_c FROM filled WHERE failure_state = 'Normal' UNION ALL
+  SELECT 'pressure_psi', pressure_psi FROM filled WHERE failure_state = 'Normal' UNION ALL
+  SELECT 'flow_rate_m3_h', flow_rate_m3_h FROM filled WHERE failure_state = 'Normal')
+SELECT column_name, avg(v) AS mean, stddev_samp(v) AS std, count(v)::BIGINT AS n FROM long WHERE v IS NOT NULL GROUP BY column_name
+"""
+
+CLEAN_READINGS_TABLE_SQL = CLEAN_READINGS_SQL
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM pump_readings"

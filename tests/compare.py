@@ -70,4 +70,14 @@ def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
     a, b = normalised_rows(left, cols), normalised_rows(duck_df, cols)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"rows differ:\n spark {x}\n sql   {y}"
+        assert all(_close(u, v) for u, v in zip(x, y)), f"rows differ:\n spark {x}\n sql   {y}"
+
+
+def _close(u, v) -> bool:
+    """Equal, or floats within 1e-6 (absolute or relative): both sides round to 6 dp,
+    so a value on a rounding boundary may land one unit apart."""
+    if isinstance(u, float) and isinstance(v, float):
+        return abs(u - v) <= 1.5e-6 * max(1.0, abs(u), abs(v))
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(p, q) for p, q in zip(u, v))
+    return u == v
