@@ -180,12 +180,26 @@ def time_split_column(seq: DataFrame) -> DataFrame:
 
 
 def hash_folds(df: DataFrame, k: int, key: str, label: str | None = None, seed: int = SEED) -> DataFrame:
-    """Add ``fold`` in 0..k-1. With ``label``: stratified (rank within class by seeded hash, mod k)."""
-    h = F.xxhash64(F.col(key), F.lit(seed))
+    """Add ``fold`` in 0..k-1 by a seeded hash of ``key``. With ``label`` the folds are
+    stratified: each class is cut at its k-quantiles of the hash (exact distributed order
+    statistics), so every fold holds an equal share of every class."""
+    from pumpwatch.operators.quantiles import order_statistics
+    from pumpwatch.plans.survey import seeded_hash
+
+    h = seeded_hash(F.col(key), seed)
     if label is None:
-        return df.withColumn("fold", F.pmod(h, F.lit(k)).cast("int"))
-    w = Window.partitionBy(label).orderBy(h, F.col(key))
-    return df.withColumn("fold", F.pmod(F.row_number().over(w) - 1, F.lit(k)).cast("int"))
+        return df.withColumn("fold", F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(k)).cast("int"))
+    data = df.withColumn("_h", h)
+    sizes = data.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = sizes.select(label, F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("_j"), "_n").select(
+        label, F.floor(F.col("_j") * F.col("_n") / k).cast("long").alias("rank")
+    ).where(F.col("rank") > 0).distinct()
+    cuts = order_statistics(data.select(label, F.col("_h").alias("_v")), [label], ranks).groupBy(label).agg(
+        F.array_sort(F.collect_list("x")).alias("_cuts")
+    )
+    out = data.join(F.broadcast(cuts), label, "left")
+    fold = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda t: t <= F.col("_h")))
+    return out.withColumn("fold", fold.cast("int")).drop("_h", "_cuts")
 
 
 def spark_of(df: DataFrame) -> SparkSession:

@@ -46,20 +46,40 @@ def grouped_quantiles(
 
 
 def _refined_quantiles(vals: DataFrame, group_cols: list[str], probs: list[float], out_col: str) -> DataFrame:
-    stats = vals.groupBy(*group_cols).agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    stats = vals.groupBy(*group_cols).agg(F.count("_v").alias("n"))
     # wanted 0-based ranks: floor(q(n-1)) and the next one, for each q
     targets = stats.select(
-        *group_cols, "n", "lo", "hi",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("qi", "q"),
+        *group_cols, "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("qi", "q"),
     ).select(
-        *group_cols, "n", "qi", "q", "lo", "hi",
+        *group_cols, "n", "qi", "q",
         F.explode(F.array(
             F.floor(F.col("q") * (F.col("n") - 1)).cast("long"), F.ceil(F.col("q") * (F.col("n") - 1)).cast("long")
         )).alias("rank"),
     ).dropDuplicates([*group_cols, "qi", "rank"])
-    # state per (group, rank): interval [lo, hi] and count of values below lo
-    ranks = targets.select(*group_cols, "rank", "lo", "hi").distinct()
-    state = ranks.withColumn("below", F.lit(0).cast("long")).withColumn("done", F.col("lo") == F.col("hi")).cache()
+    picked = order_statistics(vals, group_cols, targets.select(*group_cols, "rank").distinct())
+    per_q = targets.join(picked, [*group_cols, "rank"]).groupBy(*group_cols, "n", "qi", "q").agg(
+        F.min_by("x", "rank").alias("x_lo"), F.max_by("x", "rank").alias("x_hi"),
+    ).select(
+        *group_cols, "n", "qi",
+        (F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * (F.col("q") * (F.col("n") - 1) - F.floor(F.col("q") * (F.col("n") - 1)))).alias("x"),
+    )
+    out = per_q.groupBy(*group_cols, "n").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("qi", "x"))), lambda s: s["x"]).alias(out_col)
+    )
+    return out.select(*group_cols, out_col, "n")
+
+
+def order_statistics(vals: DataFrame, group_cols: list[str], ranks: DataFrame) -> DataFrame:
+    """Exact k-th smallest ``_v`` (0-based ``rank``) per group, for every (group, rank) in ``ranks``.
+
+    Each pass counts the values of the current interval in BUCKETS equal-width
+    buckets (partial aggregation; only the small interval table is broadcast),
+    keeps the bucket holding the rank, and stops once an interval is a single
+    value or small enough to collect. Returns (group..., rank, x)."""
+    bounds = vals.groupBy(*group_cols).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    state = ranks.join(bounds, group_cols).select(
+        *group_cols, "rank", "lo", "hi", F.lit(0).cast("long").alias("below"), (F.col("lo") == F.col("hi")).alias("done")
+    ).cache()
     for _ in range(MAX_PASSES):
         open_ = state.where(~F.col("done"))
         if open_.isEmpty():
@@ -85,23 +105,13 @@ def _refined_quantiles(vals: DataFrame, group_cols: list[str], probs: list[float
         new_state.count()
         state.unpersist()
         state = new_state
-    # read off the exact order statistic within each final interval
     final = state.select(*group_cols, "rank", "lo", "hi", "below")
     cand = vals.join(F.broadcast(final), group_cols).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     picked = cand.groupBy(*group_cols, "rank", "lo", "hi", "below").agg(F.sort_array(F.collect_list("_v")).alias("xs")).select(
         *group_cols, "rank",
         F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.element_at("xs", (F.col("rank") - F.col("below") + 1).cast("int"))).alias("x"),
     )
-    per_q = targets.join(picked, [*group_cols, "rank"]).groupBy(*group_cols, "n", "qi", "q").agg(
-        F.min_by("x", "rank").alias("x_lo"), F.max_by("x", "rank").alias("x_hi"),
-    ).select(
-        *group_cols, "n", "qi",
-        (F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * (F.col("q") * (F.col("n") - 1) - F.floor(F.col("q") * (F.col("n") - 1)))).alias("x"),
-    )
-    out = per_q.groupBy(*group_cols, "n").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("qi", "x"))), lambda s: s["x"]).alias(out_col)
-    )
-    return out.select(*group_cols, out_col, "n")
+    return picked
 
 
 def quantiles_of(df: DataFrame, value_col: str, probs: list[float]) -> list[float] | None:

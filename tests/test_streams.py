@@ -42,3 +42,35 @@ def test_stream_features_equal_batch_with_late_rows(spark, small_dir):
         assert (np.isnan(x) == np.isnan(y)).all(), c
         assert np.nanmax(np.abs(x - y), initial=0.0) < 1e-9, c
     assert isinstance(got, pd.DataFrame)
+
+
+def test_stream_score_exactly_once_after_replay(spark, small_dir):
+    from pumpwatch.ml.training import scoring_model
+    from pumpwatch.sources.requests import ingest_requests
+
+    art = scoring_model(spark, small_dir, read_table(spark, small_dir, "pump_readings"))
+    out = tempfile.mkdtemp(prefix="stream-score-")
+    ck = os.path.join(out, "_ck")
+    jobs.run_stream_score(spark, small_dir, art, out, ck)
+    # a stop after the sink wrote but before the batch was committed: drop the commit marker
+    commits = sorted(int(f) for f in os.listdir(os.path.join(ck, "commits")) if f.isdigit())
+    os.remove(os.path.join(ck, "commits", str(commits[-1])))
+    crc = os.path.join(ck, "commits", f".{commits[-1]}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    jobs.run_stream_score(spark, small_dir, art, out, ck)
+    got = jobs.stream_score_result(spark, out)
+    accepted, _ = ingest_requests(read_table(spark, small_dir, "reading_requests"))
+    keys = accepted.select("request_id", "reading_no")
+    assert got.count() == keys.count()
+    assert got.select("request_id", "reading_no").distinct().count() == keys.count()
+    raw_preds = spark.read.parquet(os.path.join(out, "predictions"))
+    assert raw_preds.count() == keys.count()
+    audit = spark.read.parquet(os.path.join(out, "audit"))
+    assert audit.count() == keys.count()
+    rules_hold = got.where(
+        ((F.col("failure_state_predicted") == "Normal") & ~F.col("rul_hours_predicted").between(51, 500))
+        | ((F.col("failure_state_predicted") == "Warning") & ~F.col("rul_hours_predicted").between(11, 50))
+        | ((F.col("failure_state_predicted") == "Critical") & ~F.col("rul_hours_predicted").between(0, 10))
+    ).count()
+    assert rules_hold == 0
