@@ -9,6 +9,7 @@ from pumpwatch.operators import audit as aud
 from pumpwatch.operators import drift
 from pumpwatch.operators import registry as reg
 from pumpwatch.operators.encode import code_of, fitted_labels
+from pumpwatch.operators.features import materialize
 from pumpwatch.plans.common import AS_OF, REF_END, clean_readings_base, reference_period
 from pumpwatch.schemas import CHANNELS
 from pumpwatch.sources import requests as req
@@ -108,17 +109,20 @@ def drift_report(spark: SparkSession, folder: str, ref_end: str = REF_END) -> Da
     from pumpwatch.operators.profile import long_channels
 
     ref = _reference(spark, folder, ref_end)
-    reference = drift.drift_reference(ref)
+    ref_long = long_channels(ref).withColumnRenamed("column_name", "feature")
+    # the compact (feature, value, count) table feeds quantiles, shares, moments and KS: write it once
+    ref_counts = materialize(drift.value_counts_long(ref_long))
+    reference = drift.numeric_reference_from_counts(ref_counts, ref_long).unionByName(drift.categorical_reference(ref))
     live = _live(spark, folder, ref_end)
+    live = materialize(live.select("inp"))
     live_long = live.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), aud.audit_channel(c).alias("value")) for c in CHANNELS])).alias("kv")
     ).select("kv.*").where(F.col("value").isNotNull())
-    ref_long = long_channels(ref).withColumnRenamed("column_name", "feature")
     live_cat = live.select(F.explode(F.array(
         F.struct(F.lit("machine_model").alias("feature"), F.col("inp.Machine_Model").alias("v")),
         F.struct(F.lit("location").alias("feature"), F.col("inp.Location").alias("v")),
     )).alias("kv")).select("kv.*").where(F.col("v").isNotNull())
-    rows = drift.numeric_drift(reference, live_long, ref_long).unionByName(drift.categorical_drift(reference, live_cat))
+    rows = drift.numeric_drift(reference, live_long, ref_counts).unionByName(drift.categorical_drift(reference, live_cat))
     out = drift.with_status(rows)
     return out.select(
         "feature", "kind", "psi", "drift_status", "ks_statistic", "reference_mean", "live_mean", "n_live_samples",
