@@ -229,3 +229,108 @@ SELECT model_version, recall, mae,
   mae IS NOT NULL AND row_number() OVER (ORDER BY mae ASC NULLS LAST, event_id) = 1 AS is_best_regressor
 FROM r
 """
+
+# Registry state as a recursive fold over the events in order.
+_REGISTRY_FOLD = """
+WITH RECURSIVE ev AS (SELECT row_number() OVER (ORDER BY event_id) AS i, * FROM registry_events),
+fold(i, event_id, stable_before, reg, hist, promos) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, []::VARCHAR[], []::VARCHAR[], []::VARCHAR[]
+  UNION ALL
+  SELECT e.i, e.event_id, f.hist[len(f.hist)],
+    CASE WHEN e.action = 'register' AND e.model_version IS NOT NULL THEN list_append(f.reg, e.model_version) ELSE f.reg END,
+    CASE WHEN e.action = 'register' AND e.model_version IS NOT NULL AND len(f.reg) = 0 THEN [e.model_version]
+         WHEN e.action = 'promote' AND e.model_version IS NOT NULL AND list_contains(f.reg, e.model_version) THEN list_append(f.hist, e.model_version)
+         WHEN e.action = 'rollback' AND len(f.hist) >= 2 THEN f.hist[1:len(f.hist) - 1]
+         ELSE f.hist END,
+    CASE WHEN (e.action = 'register' AND e.model_version IS NOT NULL AND len(f.reg) = 0)
+           OR (e.action = 'promote' AND e.model_version IS NOT NULL AND list_contains(f.reg, e.model_version))
+         THEN list_append(f.promos, e.model_version) ELSE f.promos END
+  FROM fold f JOIN ev e ON e.i = f.i + 1),
+final AS (SELECT reg, hist, promos, hist[len(hist)] AS stable, reg[len(reg)] AS latest FROM fold ORDER BY i DESC LIMIT 1),
+regs AS (SELECT * FROM registry_events WHERE action = 'register' AND model_version IS NOT NULL)
+"""
+
+REGISTRY_STATE_SQL = _REGISTRY_FOLD + """
+SELECT model_version, event_time AS registered_at, model_version = latest AS is_latest, coalesce(model_version = stable, false) AS is_stable,
+       len(list_filter(promos, lambda p: p = model_version))::INTEGER AS times_promoted, metrics
+FROM regs, final
+"""
+
+TRAINING_HISTORY_SQL = _REGISTRY_FOLD + """
+SELECT model_version, event_time AS registered_at,
+  TRY_CAST(json_extract_string(metrics, '$.n_training_rows') AS BIGINT) AS dataset_size,
+  coalesce(TRY_CAST(json_extract_string(metrics, '$.classifier_test_accuracy') AS DOUBLE),
+           TRY_CAST(json_extract_string(metrics, '$.classifier_test_recall_macro') AS DOUBLE)) AS accuracy,
+  TRY_CAST(json_extract_string(metrics, '$.regressor_test_rmse_hours') AS DOUBLE) AS rmse,
+  CASE WHEN model_version = stable THEN 'Current' ELSE 'Previous' END AS status,
+  row_number() OVER (ORDER BY TRY_CAST(nullif(regexp_extract(model_version, '([0-9]+)', 1), '') AS DECIMAL(38, 0)) DESC NULLS LAST, event_id)::INTEGER AS position
+FROM regs, final
+"""
+
+PROMOTION_GATE_SQL = _REGISTRY_FOLD + """
+, m AS (SELECT model_version AS v, TRY_CAST(json_extract_string(metrics, '$.classifier_test_f1_macro') AS DOUBLE) AS f1,
+               TRY_CAST(json_extract_string(metrics, '$.regressor_test_rmse_hours') AS DOUBLE) AS rmse FROM regs)
+SELECT r.model_version, f.stable_before AS current_version, n.f1 AS new_f1, c.f1 AS current_f1, n.rmse AS new_rmse, c.rmse AS current_rmse,
+  CASE WHEN n.f1 IS NOT NULL AND c.f1 IS NOT NULL AND n.rmse IS NOT NULL AND c.rmse IS NOT NULL
+       THEN n.f1 >= c.f1 AND n.rmse <= c.rmse AND (n.f1 > c.f1 OR n.rmse < c.rmse) END AS recommend
+FROM regs r JOIN fold f ON f.event_id = r.event_id JOIN m n ON n.v = r.model_version LEFT JOIN m c ON c.v = f.stable_before
+WHERE r.event_id > (SELECT min(event_id) FROM regs)
+"""
+
+
+def _logged_channel(key: str) -> str:
+    """A logged channel value from the input_features text (NaN and null read as NULL)."""
+    raw = f"TRY_CAST(regexp_extract(input_features, '\"{key}\": *([^,}} ]+)', 1) AS DOUBLE)"
+    return f"CASE WHEN isnan({raw}) THEN NULL ELSE {raw} END"
+
+
+def _logged_text(key: str) -> str:
+    return (f"CASE WHEN regexp_matches(input_features, '\"{key}\": *\"') "
+            f"THEN regexp_extract(input_features, '\"{key}\": *\"([^\"]*)\"', 1) END")
+
+
+LIVE_BUFFER_SQL = """
+WITH long AS (
+  SELECT 'vibration_mm_s' AS feature, audit_id, """ + _logged_channel("Vibration_mm_s") + """ AS value FROM prediction_audit UNION ALL
+  SELECT 'temperature_c', audit_id, """ + _logged_channel("Temperature_C") + """ FROM prediction_audit UNION ALL
+  SELECT 'pressure_psi', audit_id, """ + _logged_channel("Pressure_psi") + """ FROM prediction_audit UNION ALL
+  SELECT 'flow_rate_m3_h', audit_id, """ + _logged_channel("Flow_Rate_m3_h") + """ FROM prediction_audit),
+r AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY audit_id DESC) AS recency FROM long WHERE value IS NOT NULL)
+SELECT feature, audit_id, value, recency::INTEGER AS recency FROM r WHERE recency <= 500
+"""
+
+_REFERENCE_VALUES = """
+ref AS (SELECT DISTINCT 'machine_model' AS column_name, machine_model AS value FROM pump_readings
+        WHERE asset_id IS NOT NULL AND reading_ts IS NOT NULL AND reading_ts < TIMESTAMP '2026-05-31 00:00:00' AND machine_model IS NOT NULL
+        UNION SELECT DISTINCT 'location', location FROM pump_readings
+        WHERE asset_id IS NOT NULL AND reading_ts IS NOT NULL AND reading_ts < TIMESTAMP '2026-05-31 00:00:00' AND location IS NOT NULL)
+"""
+
+NEW_CATEGORIES_SQL = "WITH " + _REFERENCE_VALUES + """
+, live AS (SELECT """ + _LOGGED_TS + """ AS ts, """ + _logged_text("Machine_Model") + """ AS mm, """ + _logged_text("Location") + """ AS loc FROM prediction_audit),
+l AS (SELECT 'machine_model' AS column_name, mm AS value, ts FROM live WHERE ts >= TIMESTAMP '2026-05-31 00:00:00' AND mm IS NOT NULL
+      UNION ALL SELECT 'location', loc, ts FROM live WHERE ts >= TIMESTAMP '2026-05-31 00:00:00' AND loc IS NOT NULL)
+SELECT column_name, value, count(*)::BIGINT AS n_live, min(ts) AS first_seen FROM l
+WHERE (column_name, value) NOT IN (SELECT (column_name, value) FROM ref)
+GROUP BY column_name, value
+"""
+
+REFERENCE_CODES_SQL = "WITH " + _REFERENCE_VALUES + """
+, codes AS (SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INTEGER AS code FROM ref),
+a AS (SELECT audit_id, """ + _logged_text("Machine_Model") + """ AS mm, """ + _logged_text("Location") + """ AS loc FROM prediction_audit)
+SELECT a.audit_id, coalesce(m.code, 0) AS machine_model_code, coalesce(l.code, 0) AS location_code,
+  list_sort(list_filter([CASE WHEN a.mm IS NOT NULL AND m.code IS NULL THEN 'machine_model=' || a.mm END,
+                         CASE WHEN a.loc IS NOT NULL AND l.code IS NULL THEN 'location=' || a.loc END], lambda x: x IS NOT NULL)) AS unknown_values
+FROM a LEFT JOIN codes m ON m.column_name = 'machine_model' AND m.value = a.mm
+       LEFT JOIN codes l ON l.column_name = 'location' AND l.value = a.loc
+"""
+
+AUDIT_EXPLORER_SQL = """
+WITH p AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit)
+SELECT audit_id, logged_at, asset_id, input_features, predicted_class, predicted_state, confidence, rul_hours, model_version, inference_latency_ms,
+  coalesce(""" + _logged_text("Machine_Model") + """, '') AS machine_model, coalesce(""" + _logged_text("Location") + """, '') AS location,
+  CASE WHEN ts IS NULL THEN logged_at ELSE strftime(ts + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S') || ' IST' END AS logged_at_ist,
+  CASE WHEN rul_hours IS NULL THEN '' ELSE strftime(TIMESTAMP '2026-06-30 00:00:00' + to_microseconds(round(rul_hours * 3600000000)::BIGINT)
+       + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S') || ' IST' END AS estimated_replacement
+FROM p
+"""

@@ -372,3 +372,124 @@ SELECT column_name, avg(v) AS mean, stddev_samp(v) AS std, count(v)::BIGINT AS n
 CLEAN_READINGS_TABLE_SQL = CLEAN_READINGS_SQL
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM pump_readings"
+
+_LONG_FROM_CLEAN = """
+, long AS (
+  SELECT 'vibration_mm_s' AS column_name, vibration_mm_s AS v FROM clean UNION ALL
+  SELECT 'temperature_c', temperature_c FROM clean UNION ALL
+  SELECT 'pressure_psi', pressure_psi FROM clean UNION ALL
+  SELECT 'flow_rate_m3_h', flow_rate_m3_h FROM clean UNION ALL
+  SELECT 'rul_hours', rul_hours FROM clean)
+"""
+
+EQUAL_WIDTH_HISTOGRAM_SQL = _CLEAN + _LONG_FROM_CLEAN + """
+, spec AS (SELECT column_name, CASE WHEN column_name = 'rul_hours' THEN 50 ELSE 40 END AS k, min(v) AS lo0, max(v) AS hi0
+           FROM long WHERE v IS NOT NULL GROUP BY column_name),
+binned AS (SELECT l.column_name, CASE WHEN hi0 = lo0 THEN 1 ELSE least(floor((v - lo0) / ((hi0 - lo0) / k))::BIGINT + 1, k) END AS bin
+           FROM long l JOIN spec s USING (column_name) WHERE v IS NOT NULL),
+grid AS (SELECT column_name, k, lo0, hi0, unnest(range(1, k + 1)) AS bin FROM spec)
+SELECT g.column_name, g.bin::INTEGER AS bin, lo0 + (g.bin - 1) * ((hi0 - lo0) / k) AS lo,
+       CASE WHEN g.bin = k THEN hi0 ELSE lo0 + g.bin * ((hi0 - lo0) / k) END AS hi, count(b.bin)::BIGINT AS n
+FROM grid g LEFT JOIN binned b ON b.column_name = g.column_name AND b.bin = g.bin
+GROUP BY g.column_name, g.bin, k, lo0, hi0
+"""
+
+BOX_STATISTICS_SQL = _CLEAN + _LONG_FROM_CLEAN + """
+, q AS (SELECT column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+        FROM long WHERE v IS NOT NULL AND column_name <> 'rul_hours' GROUP BY column_name)
+SELECT q.column_name, q1, median, q3,
+  min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low, max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS n_outliers
+FROM q JOIN long l ON l.column_name = q.column_name AND l.v IS NOT NULL
+GROUP BY q.column_name, q1, median, q3
+"""
+
+
+def _corr_sql() -> str:
+    cols = ["vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h", "rul_hours"]
+    parts = []
+    for a in cols:
+        for b in cols:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+                f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND stddev_samp({a}) FILTER (WHERE {both}) > 0 "
+                f"AND stddev_samp({b}) FILTER (WHERE {both}) > 0 THEN corr({a}, {b}) FILTER (WHERE {both}) END AS r, "
+                f"count(*) FILTER (WHERE {both})::BIGINT AS n_pairs FROM clean"
+            )
+    return _CLEAN + "\n" + "\nUNION ALL\n".join(parts)
+
+
+CHANNEL_CORRELATIONS_SQL = _corr_sql()
+
+TRAIN_FITTED_ZSCORES_SQL = _gap_filled_sql() + """
+, s AS (SELECT *, CASE WHEN pos > n - greatest(1, floor(0.2 * n)) THEN 'test' ELSE 'train' END AS split FROM filled),
+fit AS (SELECT avg(vibration_mm_s) AS m1, stddev_pop(vibration_mm_s) AS s1, avg(temperature_c) AS m2, stddev_pop(temperature_c) AS s2,
+               avg(pressure_psi) AS m3, stddev_pop(pressure_psi) AS s3, avg(flow_rate_m3_h) AS m4, stddev_pop(flow_rate_m3_h) AS s4
+        FROM s WHERE split = 'train')
+SELECT reading_id, split,
+  (vibration_mm_s - m1) / CASE WHEN s1 = 0 THEN 1 ELSE s1 END AS z_vibration_mm_s,
+  (temperature_c - m2) / CASE WHEN s2 = 0 THEN 1 ELSE s2 END AS z_temperature_c,
+  (pressure_psi - m3) / CASE WHEN s3 = 0 THEN 1 ELSE s3 END AS z_pressure_psi,
+  (flow_rate_m3_h - m4) / CASE WHEN s4 = 0 THEN 1 ELSE s4 END AS z_flow_rate_m3_h
+FROM s, fit
+"""
+
+DECILE_INFORMATION_SQL = _CLEAN + """
+, c AS (SELECT *, CASE WHEN failure_state = 'Normal' THEN 'Normal' WHEN failure_state = 'Warning' THEN 'Warning'
+                       WHEN failure_state IN ('Critical','Bearing_Failure','Motor_Failure','Seal_Failure') THEN 'Critical' END AS cls FROM clean),
+long AS (
+  SELECT 'vibration_mm_s' AS column_name, vibration_mm_s AS v, cls FROM c UNION ALL
+  SELECT 'temperature_c', temperature_c, cls FROM c UNION ALL
+  SELECT 'pressure_psi', pressure_psi, cls FROM c UNION ALL
+  SELECT 'flow_rate_m3_h', flow_rate_m3_h, cls FROM c),
+l AS (SELECT * FROM long WHERE cls IS NOT NULL AND v IS NOT NULL),
+e AS (SELECT column_name, quantile_cont(v, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges FROM l GROUP BY column_name),
+b AS (SELECT l.column_name, len(list_filter(edges, lambda x: x < v)) AS bin, cls FROM l JOIN e USING (column_name)),
+j AS (SELECT column_name, bin, cls, count(*) AS nbc FROM b GROUP BY ALL),
+jj AS (SELECT *, sum(nbc) OVER (PARTITION BY column_name, bin) AS nb, sum(nbc) OVER (PARTITION BY column_name, cls) AS nc,
+              sum(nbc) OVER (PARTITION BY column_name) AS n FROM j),
+mi AS (SELECT column_name, sum(nbc / n * ln(nbc * n / (nb * nc))) AS mi, max(n) AS n FROM jj GROUP BY column_name)
+SELECT column_name, mi, rank() OVER (ORDER BY mi DESC)::INTEGER AS rank, n::BIGINT AS n FROM mi
+"""
+
+RUL_DENSITY_SQL = _CLEAN + """
+, r AS (SELECT failure_state AS state, rul_hours AS xi FROM clean
+        WHERE rul_hours IS NOT NULL AND failure_state IN ('Normal','Warning','Critical','Bearing_Failure','Motor_Failure','Seal_Failure')),
+rng AS (SELECT min(xi) AS lo, max(xi) AS hi FROM r),
+st AS (SELECT state, count(*) AS n, stddev_samp(xi) AS s FROM r GROUP BY state HAVING count(*) >= 2 AND stddev_samp(xi) > 0),
+h AS (SELECT state, n, s * pow(n, -0.2) AS h FROM st),
+grid AS (SELECT g + 1 AS grid_index, lo + (hi - lo) * g / 199.0 AS x FROM rng, range(0, 200) t(g))
+SELECT h.state, grid.grid_index::INTEGER AS grid_index, grid.x,
+       sum(exp(-0.5 * ((grid.x - r.xi) / h.h) * ((grid.x - r.xi) / h.h))) / (h.n * h.h * sqrt(2 * pi())) AS density
+FROM h JOIN r USING (state) CROSS JOIN grid
+GROUP BY h.state, grid.grid_index, grid.x, h.n, h.h
+"""
+
+FAULT_DIAGNOSIS_SQL = _gap_filled_sql() + """
+, base AS (SELECT avg(vibration_mm_s) FILTER (WHERE failure_state = 'Normal') AS m1, stddev_samp(vibration_mm_s) FILTER (WHERE failure_state = 'Normal') AS s1,
+                  avg(temperature_c) FILTER (WHERE failure_state = 'Normal') AS m2, stddev_samp(temperature_c) FILTER (WHERE failure_state = 'Normal') AS s2,
+                  avg(pressure_psi) FILTER (WHERE failure_state = 'Normal') AS m3, stddev_samp(pressure_psi) FILTER (WHERE failure_state = 'Normal') AS s3,
+                  avg(flow_rate_m3_h) FILTER (WHERE failure_state = 'Normal') AS m4, stddev_samp(flow_rate_m3_h) FILTER (WHERE failure_state = 'Normal') AS s4
+           FROM filled),
+z AS (SELECT reading_id,
+        abs((vibration_mm_s - m1) / CASE WHEN coalesce(s1, 0) = 0 THEN 1e-9 ELSE s1 END) AS zv,
+        abs((temperature_c - m2) / CASE WHEN coalesce(s2, 0) = 0 THEN 1e-9 ELSE s2 END) AS zt,
+        abs((pressure_psi - m3) / CASE WHEN coalesce(s3, 0) = 0 THEN 1e-9 ELSE s3 END) AS zp,
+        abs((flow_rate_m3_h - m4) / CASE WHEN coalesce(s4, 0) = 0 THEN 1e-9 ELSE s4 END) AS zf
+      FROM filled, base WHERE failure_state IN ('Warning','Critical','Bearing_Failure','Motor_Failure','Seal_Failure')),
+sc AS (SELECT *, zv AS sb, zt AS sm, (zp + zf) / 2 AS ss FROM z),
+rk AS (SELECT *,
+  CASE WHEN sb >= sm AND sb >= ss THEN 'Bearing_Failure' WHEN sm >= ss THEN 'Motor_Failure' ELSE 'Seal_Failure' END AS top_f,
+  greatest(sb, sm, ss) AS top,
+  CASE WHEN sb >= sm AND sb >= ss THEN greatest(sm, ss) WHEN sm >= ss THEN greatest(sb, ss) ELSE greatest(sb, sm) END AS runner
+  FROM sc)
+SELECT reading_id,
+  CASE WHEN top <= 0 OR top < 1.15 * runner THEN 'Unknown_Critical_Fault' ELSE top_f END AS predicted_fault,
+  CASE WHEN top <= 0 THEN 0.0 ELSE round(1 - runner / top, 4) END AS confidence,
+  CASE WHEN top <= 0 OR top < 1.15 * runner THEN 'none (ambiguous)'
+       WHEN top_f = 'Bearing_Failure' THEN 'Vibration_mm_s' WHEN top_f = 'Motor_Failure' THEN 'Temperature_C'
+       ELSE 'Pressure_psi & Flow_Rate_m3_h' END AS dominant_channel,
+  round(zv, 4) AS z_vibration_mm_s, round(zt, 4) AS z_temperature_c, round(zp, 4) AS z_pressure_psi, round(zf, 4) AS z_flow_rate_m3_h
+FROM rk
+"""
