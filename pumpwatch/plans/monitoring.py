@@ -11,6 +11,7 @@ from pumpwatch.operators import registry as reg
 from pumpwatch.operators.encode import code_of, fitted_labels
 from pumpwatch.operators.features import materialize
 from pumpwatch.plans.common import AS_OF, REF_END, clean_readings_base, reference_period
+from pumpwatch.plans.quality import ACCEPTED_REQUEST_READINGS_SQL
 from pumpwatch.schemas import CHANNELS
 from pumpwatch.sources import requests as req
 from pumpwatch.sources.tables import read_table
@@ -334,3 +335,17 @@ SELECT audit_id, logged_at, asset_id, input_features, predicted_class, predicted
        + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S') || ' IST' END AS estimated_replacement
 FROM p
 """
+
+SERVICE_SNAPSHOT_SQL = """
+WITH acc AS (""" + ACCEPTED_REQUEST_READINGS_SQL + """),
+req AS (SELECT count(*) AS total, count(*) FILTER (WHERE request_id NOT IN (SELECT request_id FROM acc)) AS failed FROM reading_requests),
+lat AS (SELECT avg(inference_latency_ms) AS avg_lat, list_sort(list(inference_latency_ms)) AS xs
+        FROM (SELECT inference_latency_ms FROM prediction_audit ORDER BY audit_id DESC LIMIT 500)),
+conf AS (SELECT avg(confidence) AS avg_conf FROM (SELECT confidence FROM prediction_audit WHERE confidence IS NOT NULL ORDER BY audit_id DESC LIMIT 500))
+SELECT total::BIGINT AS total_requests, failed::BIGINT AS failed_requests,
+  CASE WHEN total > 0 THEN round(failed / total, 4) ELSE 0.0 END AS failure_rate,
+  (SELECT count(*) FROM prediction_audit)::BIGINT AS prediction_count, round(avg_lat, 2) AS avg_latency_ms,
+  CASE WHEN len(xs) >= 20 THEN round(""" + _exclusive_p95("xs") + """, 2) END AS p95_latency_ms,
+  round(avg_conf, 4) AS avg_confidence
+FROM req, lat, conf
+"""

@@ -229,3 +229,51 @@ SELECT len(unknown_states) = 0 AS is_valid, n_rows, 12 AS n_cols, n_missing, (n_
               lambda x: x IS NOT NULL) AS warnings
 FROM figs, d
 """
+
+_READING_JSON = ('[{"timestamp":"VARCHAR","asset_id":"VARCHAR","machine_model":"VARCHAR","location":"VARCHAR",'
+                 '"vibration_mm_s":"DOUBLE","temperature_c":"DOUBLE","pressure_psi":"DOUBLE","flow_rate_m3_h":"DOUBLE"}]')
+
+_REQUEST_READINGS = f"""
+p AS (SELECT request_id, received_at,
+        CASE WHEN json_valid(payload) THEN
+          CASE WHEN json_type(CASE WHEN json_valid(payload) THEN payload END, '$.readings') = 'ARRAY'
+               THEN from_json(json_extract(CASE WHEN json_valid(payload) THEN payload END, '$.readings'), '{_READING_JSON}') END
+        END AS readings
+      FROM reading_requests),
+x AS (SELECT request_id, received_at, len(readings) AS n, i::INTEGER AS reading_no, readings[i] AS r
+      FROM p, LATERAL range(1, len(readings) + 1) t(i) WHERE readings IS NOT NULL)"""
+
+_REQ_TS = ("CASE WHEN regexp_full_match(r.timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') "
+           "THEN TRY_CAST(r.timestamp AS TIMESTAMPTZ) END")
+
+_BLANK = "({v} IS NULL OR trim({v}, ' ' || chr(9)) = '')"
+
+ACCEPTED_REQUEST_READINGS_SQL = "WITH " + _REQUEST_READINGS + f"""
+, flags AS (SELECT *,
+    {_BLANK.format(v='r.machine_model')} AS blank_mm, {_BLANK.format(v='r.location')} AS blank_loc,
+    (r.vibration_mm_s IS NULL AND r.temperature_c IS NULL AND r.pressure_psi IS NULL AND r.flow_rate_m3_h IS NULL) AS no_ch,
+    (coalesce(r.vibration_mm_s < 0 OR r.vibration_mm_s > 15, false) OR coalesce(r.temperature_c < 40 OR r.temperature_c > 130, false)
+     OR coalesce(r.pressure_psi < 80 OR r.pressure_psi > 160, false) OR coalesce(r.flow_rate_m3_h < 140 OR r.flow_rate_m3_h > 270, false)) AS oor,
+    (r.timestamp IS NOT NULL AND {_REQ_TS} IS NULL) AS bad_ts
+  FROM x),
+ok AS (SELECT request_id FROM p WHERE readings IS NOT NULL AND len(readings) BETWEEN 1 AND 1000
+       EXCEPT SELECT request_id FROM flags WHERE blank_mm OR blank_loc OR no_ch OR oor OR bad_ts)
+SELECT request_id, reading_no, coalesce(r.asset_id, 'UNKNOWN_ASSET') AS asset_id,
+  coalesce({_REQ_TS}, received_at - to_hours((n - reading_no)::BIGINT)) AS reading_ts,
+  trim(r.machine_model) AS machine_model, trim(r.location) AS location,
+  r.vibration_mm_s AS vibration_mm_s, r.temperature_c AS temperature_c, r.pressure_psi AS pressure_psi, r.flow_rate_m3_h AS flow_rate_m3_h
+FROM flags WHERE request_id IN (SELECT request_id FROM ok)
+"""
+
+EMPTY_REQUEST_READINGS_SQL = "WITH " + _REQUEST_READINGS + """
+SELECT request_id, reading_no, r.asset_id AS asset_id FROM x
+WHERE r.vibration_mm_s IS NULL AND r.temperature_c IS NULL AND r.pressure_psi IS NULL AND r.flow_rate_m3_h IS NULL
+"""
+
+BLANK_TEXT_FIELDS_SQL = "WITH " + _REQUEST_READINGS + f"""
+, u AS (SELECT 'upload' AS source, upload_id AS source_id, row_no AS position, machine_model AS mm, location AS loc FROM reading_uploads
+        UNION ALL SELECT 'request', request_id, reading_no, r.machine_model, r.location FROM x)
+SELECT source, source_id, position::INTEGER AS position, 'machine_model' AS field FROM u WHERE {_BLANK.format(v='mm')}
+UNION ALL
+SELECT source, source_id, position::INTEGER, 'location' FROM u WHERE {_BLANK.format(v='loc')}
+"""
