@@ -30,10 +30,6 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def trim_spaces(c: Column) -> Column:
-    return F.trim(c)
-
-
 def is_blank(c: Column) -> Column:
     """Null, or only spaces/tabs."""
     return c.isNull() | (F.length(F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")) == 0)

@@ -35,9 +35,12 @@ def grouped_quantiles(
     """One row per group with ``out_col`` = array of the exact quantiles at ``probs``
     (NULLs ignored; position 1 + q(n-1), linear interpolation), plus ``n``."""
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    probe = vals.groupBy(*group_cols).agg(F.approx_count_distinct("_v").alias("_d"))
-    max_distinct = probe.agg(F.max("_d")).first()[0] or 0
-    if max_distinct <= distinct_limit:
+    # rows bound the distinct values; only large inputs need the distinct-count probe
+    small = vals.limit(distinct_limit + 1).count() <= distinct_limit
+    if not small:
+        probe = vals.groupBy(*group_cols).agg(F.approx_count_distinct("_v").alias("_d"))
+        small = (probe.agg(F.max("_d")).first()[0] or 0) <= distinct_limit
+    if small:
         return vals.groupBy(*group_cols).agg(
             F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias(out_col),
             F.count("_v").alias("n"),
