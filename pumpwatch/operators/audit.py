@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.columns import exclusive_percentile, exclusive_positions, format_report_time, parse_audit_ts
+from pumpwatch.operators.prefix import grouped_running_sum
 from pumpwatch.operators.readings import count_if
 from pumpwatch.operators.rules import estimated_replacement
 from pumpwatch.schemas import AUDIT_COLUMNS, AUDIT_INPUT_SCHEMA, CHANNEL_DISPLAY, CHANNELS
@@ -95,10 +96,10 @@ def version_scorecard(audit: DataFrame) -> DataFrame:
 
 def _exclusive_p95_grouped(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     """Exclusive-method p95 per group without collecting a group: the two order
-    statistics needed are located by rank over the (value, count) table."""
+    statistics needed are located by rank over the (value, count) table, whose
+    running counts are computed bucket-wise (see pumpwatch.operators.prefix)."""
     counts = df.where(F.col(col).isNotNull()).groupBy(*keys, F.col(col).alias("x")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(Window.partitionBy(*keys)))
+    cum = grouped_running_sum(counts, keys, "x", ["c"]).withColumnRenamed("cum_c", "cum").withColumnRenamed("tot_c", "n")
     j, frac = exclusive_positions(F.col("n"), 0.95)
     cum = cum.withColumn("_j", j).withColumn("_frac", frac)
     # value at 1-based rank r is the smallest x with cum >= r
