@@ -31,7 +31,11 @@ def _model(spark: SparkSession, folder: str) -> mm.Artifacts:
 
 
 def _features(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    return tr.prepared(raw_readings(spark, folder))
+    return tr.prepared_for(spark, _readings_file(folder), raw_readings(spark, folder))
+
+
+def _readings_file(folder: str) -> str:
+    return f"{folder.rstrip('/')}/pump_readings.parquet"
 
 
 def train_health_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +49,7 @@ def train_health_models(spark: SparkSession, folder: str) -> DataFrame:
     best_c, best_r = tr.pick_best(comparison)
     events = tr.registry_table(spark, folder)
     version = tr.next_version(events)
-    art, _ = tr.train_version(spark, raw_readings(spark, folder), version, best_c, best_r, features)
+    art, _ = tr.train_version(spark, raw_readings(spark, folder), version, best_c, best_r, features, source_file=_readings_file(folder))
     tr.register(spark, art, events, dataset_version=folder.rstrip("/").rsplit("/", 1)[-1])
     ref = drift_reference(reference_period(seq, REF_END))
     ref.write.mode("overwrite").parquet(shared_path(spark, "models", version, "drift_reference"))
@@ -61,7 +65,7 @@ def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     report = profile.validation_report(raw)[0].first()
     events = tr.registry_table(spark, folder)
     version = tr.next_version(events)
-    new, scored_new = tr.train_version(spark, raw, version)
+    new, scored_new = tr.train_version(spark, raw, version, source_file=_readings_file(folder))
     current = _model(spark, folder)
     test = scored_new.select("reading_id").distinct()
     seq, feats, _ = _features(spark, folder)
@@ -286,7 +290,7 @@ def score_latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save a version, reload it, and compare predictions on the test rows."""
     raw = raw_readings(spark, folder)
-    art, scored = tr.train_version(spark, raw, version="roundtrip")
+    art, scored = tr.train_version(spark, raw, version="roundtrip", source_file=_readings_file(folder))
     path = fresh_path(spark, "models", "roundtrip")
     art.save(path)
     back = mm.Artifacts.load(path)
