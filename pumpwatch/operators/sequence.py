@@ -96,10 +96,20 @@ def sequence_rows(
     ranked = tagged.withColumn("_lrank", F.row_number().over(w))
     local = ranked
     for c in carry_cols:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col("_lrank").alias("p"), F.col(c).alias("v")))
-        local = local.withColumn(f"_lp_{c}", F.last(known, ignorenulls=True).over(before)).withColumn(
-            f"_ln_{c}", F.last(known, ignorenulls=True).over(after)
+        # nearest known (rank, value) before and after, as scalar pairs (cheaper than struct aggregates)
+        known_rank = F.when(F.col(c).isNotNull(), F.col("_lrank"))
+        local = (
+            local.withColumn(f"_lpp_{c}", F.last(known_rank, ignorenulls=True).over(before))
+            .withColumn(f"_lpv_{c}", F.last(F.col(c), ignorenulls=True).over(before))
+            .withColumn(f"_lnp_{c}", F.last(known_rank, ignorenulls=True).over(after))
+            .withColumn(f"_lnv_{c}", F.last(F.col(c), ignorenulls=True).over(after))
         )
+    for c in carry_cols:
+        local = local.withColumn(
+            f"_lp_{c}", F.when(F.col(f"_lpp_{c}").isNotNull(), F.struct(F.col(f"_lpp_{c}").alias("p"), F.col(f"_lpv_{c}").alias("v")))
+        ).withColumn(
+            f"_ln_{c}", F.when(F.col(f"_lnp_{c}").isNotNull(), F.struct(F.col(f"_lnp_{c}").alias("p"), F.col(f"_lnv_{c}").alias("v")))
+        ).drop(f"_lpp_{c}", f"_lpv_{c}", f"_lnp_{c}", f"_lnv_{c}")
 
     if not any_hot:
         # every pump is one chunk: positions and sizes come from the same window pass
