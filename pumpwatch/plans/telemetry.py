@@ -493,3 +493,19 @@ SELECT reading_id,
   round(zv, 4) AS z_vibration_mm_s, round(zt, 4) AS z_temperature_c, round(zp, 4) AS z_pressure_psi, round(zf, 4) AS z_flow_rate_m3_h
 FROM rk
 """
+
+# Chi-square independence of location and health class; the tail probability uses the
+# closed form for even degrees of freedom, exp(-x/2) * sum_{i<k/2} (x/2)^i / i!.
+LOCATION_CLASS_CHI_SQUARE_SQL = _CLEAN + """
+, r AS (SELECT location AS loc, CASE WHEN failure_state = 'Normal' THEN 'Normal' WHEN failure_state = 'Warning' THEN 'Warning'
+               WHEN failure_state IN ('Critical','Bearing_Failure','Motor_Failure','Seal_Failure') THEN 'Critical' END AS cls FROM clean),
+o AS (SELECT loc, cls, count(*) AS o FROM r WHERE loc IS NOT NULL AND cls IS NOT NULL GROUP BY ALL),
+rt AS (SELECT loc, sum(o) AS rt FROM o GROUP BY loc), ct AS (SELECT cls, sum(o) AS ct FROM o GROUP BY cls),
+tot AS (SELECT sum(o) AS n, count(DISTINCT loc) AS nr, count(DISTINCT cls) AS nc FROM o),
+stat AS (SELECT sum(pow(coalesce(o.o, 0) - rt * ct / n, 2) / (rt * ct / n)) AS x, (nr - 1) * (nc - 1) AS k, n
+         FROM rt CROSS JOIN ct CROSS JOIN tot LEFT JOIN o ON o.loc = rt.loc AND o.cls = ct.cls GROUP BY nr, nc, n)
+SELECT x AS statistic, k::INTEGER AS dof,
+  CASE WHEN k % 2 = 0 AND k > 0 THEN exp(-x / 2) * (SELECT sum(exp(i * ln(x / 2) - lgamma(i + 1))) FROM range(0, (k / 2)::BIGINT) t(i)) END AS p_value,
+  n::BIGINT AS n
+FROM stat
+"""

@@ -76,3 +76,16 @@ def test_auc_equals_pairwise_brute_force(spark):
     pos, neg = score[truth == "A"], score[truth != "A"]
     brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
     assert abs(got["A"] - brute) < 1e-12 and abs(got["macro"] - brute) < 1e-12
+
+
+def test_chi_square_tail_matches_closed_forms():
+    import math
+
+    from pumpwatch.operators.profile import chi2_sf
+
+    for x in [0.01, 0.5, 1.0, 3.7, 10.0, 25.0, 80.0]:
+        assert abs(chi2_sf(x, 1) - math.erfc(math.sqrt(x / 2))) < 1e-12
+        assert abs(chi2_sf(x, 2) - math.exp(-x / 2)) < 1e-12
+        assert abs(chi2_sf(x, 4) - math.exp(-x / 2) * (1 + x / 2)) < 1e-12
+        assert abs(chi2_sf(x, 6) - math.exp(-x / 2) * (1 + x / 2 + x * x / 8)) < 1e-12
+    assert chi2_sf(0.0, 3) == 1.0
