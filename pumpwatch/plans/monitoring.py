@@ -10,7 +10,7 @@ from pumpwatch.operators import drift
 from pumpwatch.operators import registry as reg
 from pumpwatch.operators.encode import code_of, fitted_labels
 from pumpwatch.operators.features import materialize
-from pumpwatch.plans.common import AS_OF, REF_END, clean_readings_base, reference_period
+from pumpwatch.plans.common import AS_OF, CLEAN_READINGS_SQL, REF_END, clean_readings_base, reference_period
 from pumpwatch.plans.quality import ACCEPTED_REQUEST_READINGS_SQL
 from pumpwatch.schemas import CHANNELS
 from pumpwatch.sources import requests as req
@@ -349,3 +349,68 @@ SELECT total::BIGINT AS total_requests, failed::BIGINT AS failed_requests,
   round(avg_conf, 4) AS avg_confidence
 FROM req, lat, conf
 """
+
+_REF_CLEAN = ("WITH clean AS (" + CLEAN_READINGS_SQL + "),\n"
+              "ref AS (SELECT * FROM clean WHERE reading_ts < TIMESTAMP '2026-05-31 00:00:00'),\n"
+              "rl AS (SELECT * FROM (" + " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS v FROM ref" for c in CHANNELS) + ") WHERE v IS NOT NULL),\n"
+              "q AS (SELECT feature, list_sort(list_distinct(quantile_cont(v, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS d, min(v) AS lo, max(v) AS hi,\n"
+              "             count(*) AS n, avg(v) AS mean, stddev_pop(v) AS std FROM rl GROUP BY feature),\n"
+              "e AS (SELECT *, CASE WHEN len(d) >= 2 THEN d ELSE [lo, hi + 1e-9] END AS edges FROM q),\n"
+              "rb AS (SELECT rl.feature, least(len(list_filter(edges, lambda x: x <= v)) - 1, len(edges) - 2) AS b FROM rl JOIN e USING (feature)),\n"
+              "rs AS (SELECT e.feature, g.b, (SELECT count(*) FROM rb WHERE rb.feature = e.feature AND rb.b = g.b) / e.n AS r\n"
+              "       FROM e, LATERAL range(0, len(e.edges) - 1) g(b)),\n"
+              "cats AS (SELECT 'machine_model' AS feature, machine_model AS v FROM ref WHERE machine_model IS NOT NULL\n"
+              "         UNION ALL SELECT 'location', location FROM ref WHERE location IS NOT NULL),\n"
+              "cs AS (SELECT feature, v, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS f, sum(count(*)) OVER (PARTITION BY feature) AS n\n"
+              "       FROM cats GROUP BY feature, v)\n")
+
+DRIFT_REFERENCE_SQL = _REF_CLEAN + """
+SELECT e.feature, 'numeric' AS kind, edges AS bin_edges, (SELECT list(r ORDER BY b) FROM rs WHERE rs.feature = e.feature) AS bin_freq,
+       mean, std, n::BIGINT AS n, NULL::VARCHAR[] AS categories, NULL::DOUBLE[] AS frequencies
+FROM e
+UNION ALL
+SELECT feature, 'categorical', NULL::DOUBLE[], NULL::DOUBLE[], NULL::DOUBLE, NULL::DOUBLE, max(n)::BIGINT,
+       list(v ORDER BY v), list(f ORDER BY v)
+FROM cs GROUP BY feature
+"""
+
+DRIFT_REPORT_SQL = _REF_CLEAN + """
+, live AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit),
+lv AS (SELECT * FROM live WHERE ts >= TIMESTAMP '2026-05-31 00:00:00'),
+ll AS (SELECT * FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, " + _logged_channel(k) + " AS v FROM lv"
+    for c, k in [("vibration_mm_s", "Vibration_mm_s"), ("temperature_c", "Temperature_C"), ("pressure_psi", "Pressure_psi"), ("flow_rate_m3_h", "Flow_Rate_m3_h")]
+) + """) WHERE v IS NOT NULL),
+ln_ AS (SELECT feature, count(*) AS n, avg(v) AS mean FROM ll GROUP BY feature HAVING count(*) >= 50),
+lb AS (SELECT ll.feature, least(len(list_filter(edges, lambda x: x <= least(greatest(v, edges[1]), edges[len(edges)]))) - 1, len(edges) - 2) AS b
+       FROM ll JOIN e USING (feature)),
+lc AS (SELECT feature, b, count(*) AS c FROM lb GROUP BY ALL),
+npsi AS (SELECT ln_.feature, sum((greatest(coalesce(lc.c, 0) / ln_.n, 1e-6) - greatest(rs.r, 1e-6))
+                                 * ln(greatest(coalesce(lc.c, 0) / ln_.n, 1e-6) / greatest(rs.r, 1e-6))) AS psi
+         FROM ln_ JOIN rs ON rs.feature = ln_.feature LEFT JOIN lc ON lc.feature = rs.feature AND lc.b = rs.b GROUP BY ln_.feature),
+vals AS (SELECT feature, v, 1 AS a, 0 AS l FROM rl UNION ALL SELECT feature, v, 0, 1 FROM ll),
+vc AS (SELECT feature, v, sum(a) AS ca, sum(l) AS cl FROM vals GROUP BY feature, v),
+cdf AS (SELECT feature, sum(ca) OVER w / sum(ca) OVER (PARTITION BY feature) AS fa, sum(cl) OVER w / sum(cl) OVER (PARTITION BY feature) AS fl
+        FROM vc WINDOW w AS (PARTITION BY feature ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+ks AS (SELECT feature, max(abs(fa - fl)) AS ks FROM cdf GROUP BY feature),
+num AS (SELECT ln_.feature, 'numeric' AS kind, round(npsi.psi, 4) AS psi, ks.ks AS ks_statistic, round(e.mean, 3) AS reference_mean,
+               round(ln_.mean, 3) AS live_mean, ln_.n::BIGINT AS n_live_samples, NULL::VARCHAR[] AS new_categories
+        FROM ln_ JOIN npsi USING (feature) JOIN ks USING (feature) JOIN e USING (feature)),
+lcat AS (SELECT 'machine_model' AS feature, """ + _logged_text("Machine_Model") + """ AS v FROM lv
+         UNION ALL SELECT 'location', """ + _logged_text("Location") + """ FROM lv),
+lcc AS (SELECT feature, v, count(*) AS c FROM lcat WHERE v IS NOT NULL GROUP BY ALL),
+lct AS (SELECT feature, sum(c) AS n FROM lcc GROUP BY feature HAVING sum(c) >= 50),
+u AS (SELECT coalesce(a.feature, b.feature) AS feature, coalesce(a.v, b.v) AS v, a.f AS r, b.c AS c
+      FROM cs a FULL JOIN lcc b ON a.feature = b.feature AND a.v = b.v),
+cat AS (SELECT u.feature, 'categorical' AS kind,
+          round(sum((greatest(coalesce(c, 0) / lct.n, 1e-6) - greatest(coalesce(r, 0), 1e-6)) * ln(greatest(coalesce(c, 0) / lct.n, 1e-6) / greatest(coalesce(r, 0), 1e-6))), 4) AS psi,
+          NULL::DOUBLE AS ks_statistic, NULL::DOUBLE AS reference_mean, NULL::DOUBLE AS live_mean, lct.n::BIGINT AS n_live_samples,
+          coalesce(list_sort(list(v) FILTER (WHERE r IS NULL)), []) AS new_categories
+        FROM u JOIN lct USING (feature) GROUP BY u.feature, lct.n),
+allrows AS (SELECT * FROM num UNION ALL SELECT * FROM cat),
+st AS (SELECT *, CASE WHEN psi >= 0.25 THEN 'significant' WHEN psi >= 0.10 THEN 'moderate' ELSE 'none' END AS drift_status FROM allrows)
+SELECT feature, kind, psi, drift_status, ks_statistic, reference_mean, live_mean, n_live_samples, new_categories,
+  CASE max(CASE drift_status WHEN 'significant' THEN 2 WHEN 'moderate' THEN 1 ELSE 0 END) OVER ()
+       WHEN 2 THEN 'significant' WHEN 1 THEN 'moderate' ELSE 'none' END AS overall_status
+FROM st
+"""
