@@ -130,6 +130,14 @@ def psi_term(live_share: Column, ref_share: Column, floor: float = 1e-6) -> Colu
     return (lv - rv) * F.ln(lv / rv)
 
 
+def logged_inputs_json(struct_col: Column, numeric_keys: list[str]) -> Column:
+    """JSON object text of the model inputs with nulls kept; NaN in a numeric field is
+    written as a bare NaN (to_json would quote it)."""
+    text = F.to_json(struct_col, {"ignoreNullFields": "false"})
+    keys = "|".join(numeric_keys)
+    return F.regexp_replace(text, f'"({keys})":"(NaN|Infinity|-Infinity)"', "\"$1\":$2")
+
+
 def thousands(n: Column) -> Column:
     """Integer with thousands commas."""
     return F.format_number(n.cast("long"), 0)

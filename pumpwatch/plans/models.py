@@ -264,11 +264,13 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_audit(spark: SparkSession, scored: DataFrame, run_id: str) -> None:
     """One audit row per scored row, written as this run's partition (rerun-safe overwrite)."""
-    inputs = F.to_json(F.struct(
+    from pumpwatch.functions.columns import logged_inputs_json
+
+    inputs = logged_inputs_json(F.struct(
         F.col("vibration_mm_s").alias("Vibration_mm_s"), F.col("temperature_c").alias("Temperature_C"),
         F.col("pressure_psi").alias("Pressure_psi"), F.col("flow_rate_m3_h").alias("Flow_Rate_m3_h"),
         F.col("machine_model").alias("Machine_Model"), F.col("location").alias("Location"),
-    ), {"ignoreNullFields": "false"})
+    ), ["Vibration_mm_s", "Temperature_C", "Pressure_psi", "Flow_Rate_m3_h"])
     names = F.array(*[F.lit(n) for n in HEALTH_CLASSES])
     rows = scored.select(
         F.lit(run_id).alias("run_id"),

@@ -149,3 +149,12 @@ SELECT batch_id, asset_id, reading_ts, failure_state_predicted, confidence, rul_
   model_version
 FROM b
 """
+
+MOST_URGENT_ROWS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY rul_hours_predicted ASC NULLS LAST, asset_id, reading_ts) AS rk,
+                  count(*) OVER (PARTITION BY batch_id) AS n FROM batch_predictions)
+SELECT batch_id, asset_id, reading_ts, rul_hours_predicted,
+  CASE WHEN n > 500 THEN 'Showing the 500 most urgent of ' || format('{:,}', n) ||
+       ' rows (lowest RUL first) so the table stays responsive -- every row is still included in the downloads below.' ELSE '' END AS notice
+FROM r WHERE rk <= 500
+"""

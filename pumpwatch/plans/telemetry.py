@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pumpwatch.functions.columns import logged_inputs_json
 from pumpwatch.operators import features as feat
 from pumpwatch.operators import profile
 from pumpwatch.operators.encode import fold_states as fold
@@ -142,7 +143,8 @@ def audit_json(spark: SparkSession, folder: str) -> DataFrame:
         F.col("pressure_psi").alias("Pressure_psi"), F.col("flow_rate_m3_h").alias("Flow_Rate_m3_h"),
         F.col("machine_model").alias("Machine_Model"), F.col("location").alias("Location"),
     )
-    return raw.select("reading_id", F.to_json(inputs, {"ignoreNullFields": "false"}).alias("input_features"))
+    keys = ["Vibration_mm_s", "Temperature_C", "Pressure_psi", "Flow_Rate_m3_h"]
+    return raw.select("reading_id", logged_inputs_json(inputs, keys).alias("input_features"))
 
 
 def seeded_sample(spark: SparkSession, folder: str, n: int = 2000, seed: int = 42) -> DataFrame:
