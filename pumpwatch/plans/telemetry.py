@@ -511,3 +511,28 @@ SELECT x AS statistic, k::INTEGER AS dof,
   n::BIGINT AS n
 FROM stat
 """
+
+
+def _prune_sql() -> str:
+    """Reference SQL for corr_prune over the engineered features (candidate order, pairwise r, keeper)."""
+    from pumpwatch.operators.features import feature_columns
+
+    everything = feature_columns() + ["machine_model_code"]
+    late = [c for c in everything if c.endswith("_pct") or c.startswith(("temp_x", "vibration_x", "flow_x"))]
+    cands = sorted(c for c in everything if c not in late) + sorted(late)
+    values = ", ".join(f"({i}, {c}::DOUBLE)" for i, c in enumerate(cands))
+    names = ", ".join(f"({i + 1}, '{c}')" for i, c in enumerate(cands))
+    return ENGINEERED_FEATURES_SQL.replace("\nSELECT reading_id, asset_id", "\n, feats AS (SELECT reading_id, asset_id", 1) + f"""
+  ), long AS (SELECT reading_id, t.i, t.x FROM feats, LATERAL (VALUES {values}) t(i, x) WHERE t.x IS NOT NULL),
+pr AS (SELECT a.i, b.i AS j,
+         CASE WHEN count(*) >= 2 AND var_samp(a.x) > 0 AND var_samp(b.x) > 0 THEN corr(a.x, b.x) END AS r
+       FROM long a JOIN long b ON a.reading_id = b.reading_id AND a.i < b.i GROUP BY a.i, b.i),
+hit AS (SELECT i, min(j) AS j FROM pr WHERE abs(r) > 0.9 GROUP BY i),
+names(position, feature) AS (VALUES {names})
+SELECT n.position::INTEGER AS position, n.feature, hit.j IS NULL AS kept, k.feature AS keeper, pr.r AS r
+FROM names n LEFT JOIN hit ON hit.i = n.position - 1 LEFT JOIN names k ON k.position = hit.j + 1
+LEFT JOIN pr ON pr.i = hit.i AND pr.j = hit.j
+"""
+
+
+CORRELATION_PRUNING_SQL = _prune_sql()
