@@ -150,10 +150,10 @@ class Artifacts:
     regressor: PipelineModel | None = None
 
     def save(self, path: str) -> None:
-        """Write models first and the metadata file last: a version is complete when
-        its metadata exists, so an interrupted save is never loaded."""
-        self.classifier.write().overwrite().save(f"{path}/classifier")
-        self.regressor.write().overwrite().save(f"{path}/regressor")
+        """Write to a new folder: models first and the metadata file last, so a version
+        is complete when its metadata exists and an interrupted save is never loaded."""
+        self.classifier.write().save(f"{path}/classifier")
+        self.regressor.write().save(f"{path}/regressor")
         meta = {f.name: getattr(self, f.name) for f in fields(self) if f.name not in ("classifier", "regressor")}
         os.makedirs(local_path(path), exist_ok=True)
         with open(os.path.join(local_path(path), "metadata.json"), "w") as fh:

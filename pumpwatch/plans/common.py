@@ -41,3 +41,26 @@ SELECT DISTINCT ON (reading_id)
 FROM pump_readings
 WHERE asset_id IS NOT NULL AND reading_ts IS NOT NULL
 """
+
+
+def source_key(folder: str) -> str:
+    """A folder-safe name for the input folder (side outputs are kept per input)."""
+    import re
+
+    return re.sub(r"[^A-Za-z0-9_.-]+", "_", folder.strip("/")) or "root"
+
+
+def write_side_output(spark: SparkSession, df: DataFrame, *parts: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new version folder under the shared folder and return its path.
+
+    Every run writes its own version (nothing earlier is replaced); Spark's commit
+    protocol publishes a version only when complete, so a rerun or a restart after a
+    stop yields a version equal to one clean run."""
+    from pumpwatch.session import fresh_path
+
+    path = fresh_path(spark, *parts)
+    if fmt == "csv":
+        df.write.option("header", True).csv(path)
+    else:
+        df.write.parquet(path)
+    return path

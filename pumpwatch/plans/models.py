@@ -52,7 +52,7 @@ def train_health_models(spark: SparkSession, folder: str) -> DataFrame:
     art, _ = tr.train_version(spark, raw_readings(spark, folder), version, best_c, best_r, features, source_file=_readings_file(folder))
     tr.register(spark, art, events, dataset_version=folder.rstrip("/").rsplit("/", 1)[-1])
     ref = drift_reference(reference_period(seq, REF_END))
-    ref.write.mode("overwrite").parquet(shared_path(spark, "models", version, "drift_reference"))
+    ref.write.parquet(fresh_path(spark, "models", version, "drift_reference"))
     return comparison.withColumn("is_best", ((F.col("kind") == "classifier") & (F.col("model") == best_c)) | ((F.col("kind") == "regressor") & (F.col("model") == best_r))).withColumn(
         "registered_version", F.lit(version)
     )
@@ -279,14 +279,26 @@ def append_audit(spark: SparkSession, scored: DataFrame, run_id: str) -> None:
         F.col("failure_state_predicted").alias("predicted_state"), "confidence", F.col("rul_hours_predicted").alias("rul_hours"),
         "model_version",
     )
-    rows.write.mode("overwrite").partitionBy("run_id").parquet(shared_path(spark, "audit"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(shared_path(spark, "audit"))
 
 
 def score_latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest reading of each pump per request, scored; one audit row appended per scored pump."""
     art = _model(spark, folder)
     readings, _rejected = req.ingest_requests(read_table(spark, folder, "reading_requests"))
-    out, _errors = scoring.score_latest(readings, art)
-    return out
+    out, errors = scoring.score_latest(readings, art)
+    run = fresh_path(spark, "scored_latest")
+    out.write.parquet(f"{run}/predictions")
+    errors.write.parquet(f"{run}/errored_requests")
+    scored = spark.read.parquet(f"{run}/predictions")
+    inputs = readings.join(scored.select("request_id", "asset_id", "reading_ts"), ["request_id", "asset_id", "reading_ts"], "left_semi")
+    audit_rows = inputs.join(scored, ["request_id", "asset_id", "reading_ts"]).select(
+        "asset_id", "reading_ts", "machine_model", "location", "vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h",
+        F.col("failure_state").alias("failure_state_predicted"), "confidence",
+        F.col("remaining_useful_life").alias("rul_hours_predicted"), F.lit(art.version).alias("model_version"),
+    )
+    append_audit(spark, audit_rows, run_id=run.rsplit("/", 1)[-1])
+    return scored
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

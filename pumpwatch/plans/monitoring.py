@@ -10,7 +10,15 @@ from pumpwatch.operators import drift
 from pumpwatch.operators import registry as reg
 from pumpwatch.operators.encode import code_of, fitted_labels
 from pumpwatch.operators.features import materialize
-from pumpwatch.plans.common import AS_OF, CLEAN_READINGS_SQL, REF_END, clean_readings_base, reference_period
+from pumpwatch.plans.common import (
+    AS_OF,
+    CLEAN_READINGS_SQL,
+    REF_END,
+    clean_readings_base,
+    reference_period,
+    source_key,
+    write_side_output,
+)
 from pumpwatch.plans.quality import ACCEPTED_REQUEST_READINGS_SQL
 from pumpwatch.schemas import CHANNELS
 from pumpwatch.sources import requests as req
@@ -103,7 +111,9 @@ def new_categories(spark: SparkSession, folder: str, ref_end: str = REF_END) ->
 
 
 def build_drift_reference(spark: SparkSession, folder: str, ref_end: str = REF_END) -> DataFrame:
-    return drift.drift_reference(_reference(spark, folder, ref_end))
+    """Drift reference of the reference period, stored for the models trained on this input."""
+    ref = drift.drift_reference(_reference(spark, folder, ref_end))
+    return spark.read.parquet(write_side_output(spark, ref, "drift_reference", source_key(folder)))
 
 
 def drift_report(spark: SparkSession, folder: str, ref_end: str = REF_END) -> DataFrame:

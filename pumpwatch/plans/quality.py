@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.columns import is_blank
 from pumpwatch.operators import profile
-from pumpwatch.plans.common import AS_OF, raw_readings
+import logging
+
+from pumpwatch.plans.common import AS_OF, raw_readings, source_key, write_side_output
 from pumpwatch.sources import requests as req
 from pumpwatch.sources import uploads as upl
 from pumpwatch.sources.tables import read_table
 
 
 def validate_training_set(spark: SparkSession, folder: str) -> DataFrame:
-    report, _preview = profile.validation_report(raw_readings(spark, folder))
+    """Training-readiness report; the ten-row preview is written beside it."""
+    report, preview = profile.validation_report(raw_readings(spark, folder))
+    write_side_output(spark, preview, "validation", source_key(folder), "preview")
     return report
 
 
@@ -27,8 +31,17 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct full rows (nulls and NaN equal); removed = input rows - output rows."""
-    return raw_readings(spark, folder).dropDuplicates()
+    """Distinct full rows (nulls and NaN equal), written once; the removed-row count
+    (input rows - output rows) is reported in a one-row table beside it and logged."""
+    raw = raw_readings(spark, folder)
+    path = write_side_output(spark, raw.dropDuplicates(), "dedup", source_key(folder), "readings")
+    out = spark.read.parquet(path)
+    report = raw.agg(F.count(F.lit(1)).alias("n_input")).crossJoin(out.agg(F.count(F.lit(1)).alias("n_output")))
+    report = report.withColumn("n_removed", F.col("n_input") - F.col("n_output"))
+    report_path = write_side_output(spark, report, "dedup", source_key(folder), "report")
+    removed = spark.read.parquet(report_path).first()["n_removed"]
+    logging.getLogger(__name__).info("dedup_readings removed %d repeated rows", removed)
+    return out
 
 
 def unknown_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,13 +65,17 @@ def quarantine_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    accepted, _rejected = upl.ingest_uploads(read_table(spark, folder, "reading_uploads"), as_of)
-    return accepted
+    """Accepted upload readings, written with the rejected files and their reasons."""
+    accepted, rejected = upl.ingest_uploads(read_table(spark, folder, "reading_uploads"), as_of)
+    write_side_output(spark, rejected, "ingest", source_key(folder), "uploads_rejected")
+    return spark.read.parquet(write_side_output(spark, accepted, "ingest", source_key(folder), "uploads_accepted"))
 
 
 def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _rejected = req.ingest_requests(read_table(spark, folder, "reading_requests"))
-    return accepted
+    """Accepted request readings, written with the rejected requests and their reasons."""
+    accepted, rejected = req.ingest_requests(read_table(spark, folder, "reading_requests"))
+    write_side_output(spark, rejected, "ingest", source_key(folder), "requests_rejected")
+    return spark.read.parquet(write_side_output(spark, accepted, "ingest", source_key(folder), "requests_accepted"))
 
 
 def empty_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.columns import format_report_time
 from pumpwatch.operators import profile, rules
-from pumpwatch.plans.common import AS_OF
+from pumpwatch.plans.common import AS_OF, source_key, write_side_output
 from pumpwatch.sources.tables import read_table
 
 
@@ -20,7 +20,11 @@ def replacement_schedule(spark: SparkSession, folder: str, as_of: str = AS_OF) -
 
 
 def batch_export(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    return rules.batch_export(scored(spark, folder), as_of)
+    """Download table of scored batches, written as CSV with a header."""
+    out = rules.batch_export(scored(spark, folder), as_of)
+    path = write_side_output(spark, out, "exports", source_key(folder), "batches")
+    write_side_output(spark, spark.read.parquet(path), "exports", source_key(folder), "batches_csv", fmt="csv")
+    return spark.read.parquet(path)
 
 
 def health_crosstab(spark: SparkSession, folder: str) -> DataFrame:

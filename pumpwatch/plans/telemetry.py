@@ -11,7 +11,14 @@ from pumpwatch.operators import profile
 from pumpwatch.operators.encode import fold_states as fold
 from pumpwatch.operators.readings import nan_as_null
 from pumpwatch.operators.rules import diagnose
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, clean_readings_base, raw_readings, reference_period
+from pumpwatch.plans.common import (
+    CLEAN_READINGS_SQL,
+    clean_readings_base,
+    raw_readings,
+    reference_period,
+    source_key,
+    write_side_output,
+)
 from pumpwatch.schemas import AT_RISK_STATES, CHANNELS, READING_COLUMNS
 from pumpwatch.session import fresh_path
 
@@ -94,8 +101,10 @@ def kde_rul_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normal_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Diagnosis baseline: per-channel mean/std of Normal rows of the gap-filled table."""
-    return profile.channel_baseline(feat.clean_readings(raw_readings(spark, folder)))
+    """Diagnosis baseline: per-channel mean/std of Normal rows of the gap-filled table,
+    stored for the models trained on this input."""
+    base = profile.channel_baseline(feat.clean_readings(raw_readings(spark, folder)))
+    return spark.read.parquet(write_side_output(spark, base, "baselines", source_key(folder)))
 
 
 def baseline_dict(baseline: DataFrame) -> dict[str, tuple[float, float]]:
@@ -166,6 +175,8 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
     fit = split.where(F.col("split") == "train").agg(
         *[x for c in CHANNELS for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]
     )
+    # the fitted means and stds are stored, then applied from the stored copy
+    fit = spark.read.parquet(write_side_output(spark, fit, "scalers", source_key(folder)))
     out = split.crossJoin(F.broadcast(fit))
     z = [
         ((F.col(c) - F.col(f"m_{c}")) / F.when(F.col(f"s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{c}"))).alias(f"z_{c}")
@@ -195,11 +206,11 @@ def candidate_features(columns: list[str]) -> list[str]:
 
 def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings table written under the shared folder and read back."""
+    from pumpwatch.session import fresh_path
     from pumpwatch.sources.tables import table_path
     from pumpwatch.sources.telemetry import ingest_readings as ingest
-    from pumpwatch.session import shared_path
 
-    clean, _quarantine = ingest(spark, table_path(folder, "pump_readings"), shared_path(spark, "ingest", "pump_readings"))
+    clean, _quarantine = ingest(spark, table_path(folder, "pump_readings"), fresh_path(spark, "ingest", source_key(folder), "pump_readings"))
     return clean
 
 
