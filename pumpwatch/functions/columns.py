@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -52,25 +53,49 @@ def _normalise_ts_text(t: Column) -> Column:
     return F.when(F.length(t) == 16, F.concat(t, F.lit(":00"))).otherwise(t)
 
 
+# All parsing and rendering below is independent of the session time zone: text is read
+# with an explicit UTC offset, and rendering corrects for the session zone.
+_UTC_TS_FORMAT = _FULL_TS_FORMAT + "XXX"
+
+
 def parse_upload_ts(c: Column) -> Column:
     """Upload timestamp text as a UTC instant, NULL when not in an accepted form or not a real time."""
-    return F.when(c.rlike(UPLOAD_TS_TEXT), F.try_to_timestamp(_normalise_ts_text(c), F.lit(_FULL_TS_FORMAT)))
+    return F.when(c.rlike(UPLOAD_TS_TEXT), F.try_to_timestamp(F.concat(_normalise_ts_text(c), F.lit("+00:00")), F.lit(_UTC_TS_FORMAT)))
 
 
 def parse_audit_ts(c: Column) -> Column:
     """Audit ``logged_at`` text as a UTC instant; NULL for other text such as 'NaT'."""
-    return F.when(c.rlike(AUDIT_TS_TEXT), F.try_to_timestamp(_normalise_ts_text(c), F.lit(_FULL_TS_FORMAT)))
+    return F.when(c.rlike(AUDIT_TS_TEXT), F.try_to_timestamp(F.concat(_normalise_ts_text(c), F.lit("+00:00")), F.lit(_UTC_TS_FORMAT)))
 
 
 def parse_request_ts(c: Column) -> Column:
     """Request reading timestamp; text without a zone is UTC."""
-    return F.when(c.rlike(REQUEST_TS_TEXT), c.try_cast("timestamp"))
+    zoned = F.when(c.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(REQUEST_TS_TEXT), zoned.try_cast("timestamp"))
+
+
+def utc_literal(text: str) -> Column:
+    """A timestamp literal given as text; text without a zone is UTC."""
+    text = str(text)
+    if not re.search(r"(Z|[+-][0-9]{2}:?[0-9]{2})$", text):
+        text = text + "Z"
+    return F.lit(text).cast("timestamp")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def render_in_zone(ts: Column, zone: str, pattern: str) -> Column:
+    """Wall-clock text of an instant in ``zone`` (date_format renders in the session zone,
+    so the instant is first moved by the difference of the two zones)."""
+    return F.date_format(F.from_utc_timestamp(F.to_utc_timestamp(ts, F.current_timezone()), zone), pattern)
 
 
 def format_report_time(ts: Column) -> Column:
     """Instant as 'yyyy-MM-dd HH:mm:ss IST' in the report time zone (seconds truncated)."""
-    local = F.from_utc_timestamp(ts, REPORT_TIME_ZONE)
-    return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit(REPORT_TIME_SUFFIX))
+    return F.concat(render_in_zone(ts, REPORT_TIME_ZONE, "yyyy-MM-dd HH:mm:ss"), F.lit(REPORT_TIME_SUFFIX))
 
 
 def add_hours(ts: Column, hours: Column) -> Column:

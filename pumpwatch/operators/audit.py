@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpwatch.functions.columns import exclusive_percentile, exclusive_positions, format_report_time, parse_audit_ts
+from pumpwatch.functions.columns import (
+    exclusive_percentile,
+    exclusive_positions,
+    format_report_time,
+    parse_audit_ts,
+    utc_date,
+)
 from pumpwatch.operators.prefix import grouped_running_sum
 from pumpwatch.operators.readings import count_if
 from pumpwatch.operators.rules import estimated_replacement
@@ -64,7 +70,7 @@ def explore(audit: DataFrame, as_of, machine_model=None, location=None, state=No
         parsed = parsed.where(F.col("location") == location)
     if state is not None:
         parsed = parsed.where(F.col("predicted_state") == state)
-    day = F.to_date(F.col("logged_ts"))
+    day = utc_date(F.col("logged_ts"))
     if start_date is not None:
         parsed = parsed.where(F.col("logged_ts").isNull() | (day >= F.lit(start_date).cast("date")))
     if end_date is not None:
@@ -137,7 +143,7 @@ def metrics_snapshot(audit: DataFrame, n_requests: DataFrame, size: int = RECENT
 def daily_latency_p95(audit: DataFrame, size: int = RECENT) -> DataFrame:
     """Per UTC day, exclusive p95 over the latest ``size`` latencies of that day (bounded per-day top-k)."""
     parsed = audit.withColumn("logged_ts", parse_audit_ts(F.col("logged_at"))).where(F.col("logged_ts").isNotNull())
-    parsed = parsed.withColumn("day", F.to_date("logged_ts"))
+    parsed = parsed.withColumn("day", utc_date(F.col("logged_ts")))
     w = Window.partitionBy("day").orderBy(F.desc("audit_id"))
     top = parsed.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= size)
     agg = top.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("inference_latency_ms")).alias("_lat"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpwatch.functions.columns import utc_literal
 from pumpwatch.operators.readings import clean_base
 from pumpwatch.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def clean_readings_base(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_period(clean: DataFrame, ref_end: str = REF_END) -> DataFrame:
-    return clean.where(F.col("reading_ts") < F.lit(ref_end).cast("timestamp"))
+    return clean.where(F.col("reading_ts") < utc_literal(ref_end))
 
 
 # Reference SQL (DuckDB dialect) for the clean telemetry base the reports share:

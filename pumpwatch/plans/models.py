@@ -8,6 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pumpwatch.functions.columns import render_in_zone, utc_literal
 from pumpwatch.ml import models as mm
 from pumpwatch.ml import scoring
 from pumpwatch.ml import training as tr
@@ -274,7 +275,7 @@ def append_audit(spark: SparkSession, scored: DataFrame, run_id: str) -> None:
     names = F.array(*[F.lit(n) for n in HEALTH_CLASSES])
     rows = scored.select(
         F.lit(run_id).alias("run_id"),
-        F.date_format("reading_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("logged_at"), "asset_id", inputs.alias("input_features"),
+        render_in_zone(F.col("reading_ts"), "UTC", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("logged_at"), "asset_id", inputs.alias("input_features"),
         (F.array_position(names, F.col("failure_state_predicted")) - 1).cast("int").alias("predicted_class"),
         F.col("failure_state_predicted").alias("predicted_state"), "confidence", F.col("rul_hours_predicted").alias("rul_hours"),
         "model_version",
@@ -337,7 +338,7 @@ def occlusion_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _background_means(spark: SparkSession, folder: str, data: DataFrame, features: list[str]) -> dict[str, float]:
-    pop = data.where(F.col("reading_ts") < F.lit(REF_END).cast("timestamp"))
+    pop = data.where(F.col("reading_ts") < utc_literal(REF_END))
     bg = pop.withColumn("_h", F.xxhash64("reading_id", F.lit(42))).orderBy("_h", "reading_id").limit(500)
     row = bg.agg(*[F.avg(f).alias(f) for f in features]).first()
     return {f: float(row[f]) if row[f] is not None else 0.0 for f in features}
@@ -386,7 +387,7 @@ def global_impact(spark: SparkSession, folder: str) -> DataFrame:
     _, feats, _ = _features(spark, folder)
     data = mm.filled_inputs(feats, art.features)
     means = _background_means(spark, folder, data, art.features)
-    bg = data.where(F.col("reading_ts") < F.lit(REF_END).cast("timestamp")).withColumn("_h", F.xxhash64("reading_id", F.lit(42))).orderBy("_h", "reading_id").limit(500).drop("_h")
+    bg = data.where(F.col("reading_ts") < utc_literal(REF_END)).withColumn("_h", F.xxhash64("reading_id", F.lit(42))).orderBy("_h", "reading_id").limit(500).drop("_h")
     att = occlusion(bg, art, means)
     return att.groupBy("feature").agg(
         F.avg(F.abs("class_attribution")).alias("mean_abs_class_attribution"), F.avg(F.abs("rul_attribution")).alias("mean_abs_rul_attribution"),

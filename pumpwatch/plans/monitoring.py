@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpwatch.functions.columns import utc_literal
 from pumpwatch.operators import audit as aud
 from pumpwatch.operators import drift
 from pumpwatch.operators import registry as reg
@@ -74,7 +75,7 @@ def _reference(spark: SparkSession, folder: str, ref_end: str) -> DataFrame:
 
 def _live(spark: SparkSession, folder: str, ref_end: str) -> DataFrame:
     parsed = aud.with_inputs(audit_log(spark, folder))
-    return parsed.where(F.col("logged_ts") >= F.lit(ref_end).cast("timestamp"))
+    return parsed.where(F.col("logged_ts") >= utc_literal(ref_end))
 
 
 def safe_encode(spark: SparkSession, folder: str, ref_end: str = REF_END) -> DataFrame:

@@ -63,8 +63,10 @@ def normalised_rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
-    cols = list(spark_df.columns)
-    left = spark_df.toPandas()
+    assert_same_frames(list(spark_df.columns), spark_df.toPandas(), duck_df)
+
+
+def assert_same_frames(cols: list[str], left: pd.DataFrame, duck_df: pd.DataFrame) -> None:
     missing = [c for c in cols if c not in duck_df.columns]
     assert not missing, f"reference SQL lacks columns {missing}"
     a, b = normalised_rows(left, cols), normalised_rows(duck_df, cols)
