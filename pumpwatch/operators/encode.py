@@ -51,6 +51,15 @@ def code_of(c: Column, labels: list[str], default=None) -> Column:
     return F.coalesce(code, F.lit(default)).cast("int") if default is not None else code.cast("int")
 
 
+def encode_strict(df: DataFrame, column: str, labels: list[str], out_col: str) -> DataFrame:
+    """Apply fitted codes; any value outside the fitted labels is an error (NULL stays NULL)."""
+    coded = df.withColumn(out_col, code_of(F.col(column), labels))
+    unknown = coded.where(F.col(column).isNotNull() & F.col(out_col).isNull()).select(column).distinct().limit(20).collect()
+    if unknown:
+        raise ValueError(f"Unknown {column} value(s): {sorted(r[0] for r in unknown)}")
+    return coded
+
+
 def encode_by_join(df: DataFrame, column: str, codes: DataFrame, out_col: str, default=None) -> DataFrame:
     """Encode with a fitted code table of any size (size-checked join)."""
     joined = lookup_join(df, codes.withColumnRenamed("value", "_v").withColumnRenamed("code", out_col), df[column] == F.col("_v"))

@@ -22,7 +22,8 @@ from pumpwatch.schemas import HEALTH_CLASSES
 from pumpwatch.session import fresh_path, shared_path
 from pumpwatch.sources import requests as req
 from pumpwatch.sources import uploads as upl
-from pumpwatch.sources.tables import read_table
+from pumpwatch.schemas import READING_COLUMNS
+from pumpwatch.sources.tables import read_table, require_columns, require_rows
 
 TOP_K = 15
 
@@ -63,6 +64,8 @@ def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, clean, engineer, time split, fit, evaluate new and current on the same
     test rows, register the new version without promotion. One row per (model, metric)."""
     raw = raw_readings(spark, folder)
+    require_columns(raw, READING_COLUMNS)
+    require_rows(raw, "labelled telemetry")
     report = profile.validation_report(raw)[0].first()
     events = tr.registry_table(spark, folder)
     version = tr.next_version(events)

@@ -46,3 +46,34 @@ def require_columns(df: DataFrame, required: list[str]) -> None:
     missing = sorted(set(required) - set(df.columns))
     if missing:
         raise ValueError(f"Missing required column(s): {', '.join(missing)}")
+
+
+# Wire (request/upload) field names -> telemetry column names.
+WIRE_FIELDS = {
+    "timestamp": "reading_ts",
+    "Timestamp": "reading_ts",
+    "Asset_ID": "asset_id",
+    "Machine_Model": "machine_model",
+    "Location": "location",
+    "Vibration_mm_s": "vibration_mm_s",
+    "Temperature_C": "temperature_c",
+    "Pressure_psi": "pressure_psi",
+    "Flow_Rate_m3_h": "flow_rate_m3_h",
+    "RUL_Hours": "rul_hours",
+    "Failure_State": "failure_state",
+}
+
+
+def rename_wire_fields(df: DataFrame) -> DataFrame:
+    """Rename whichever wire field names are present to the telemetry column names."""
+    present: dict[str, str] = {}
+    for wire, column in WIRE_FIELDS.items():
+        if wire in df.columns and column not in df.columns and column not in present.values():
+            present[wire] = column
+    return df.withColumnsRenamed(present) if present else df
+
+
+def require_rows(df: DataFrame, what: str = "input") -> None:
+    """Fail on empty input (one short job that stops at the first row)."""
+    if df.isEmpty():
+        raise ValueError(f"The {what} has no rows.")

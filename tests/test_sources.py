@@ -51,3 +51,19 @@ def test_uploads_whole_file_rules(spark):
     assert rej == {2: ["missing_asset_id"], 3: ["bad_timestamp", "out_of_range"]}
     q = {(r["upload_id"], r["row_no"]): r["reasons"] for r in quarantine_rows(df).collect()}
     assert q[(2, 2)] == ["missing_asset_id"] and q[(1, 1)] == [] and q[(3, 1)] == ["bad_timestamp", "out_of_range"]
+
+
+def test_wire_names_empty_input_and_strict_codes(spark):
+    import pytest
+
+    from pumpwatch.operators.encode import encode_strict
+    from pumpwatch.sources.tables import rename_wire_fields, require_rows
+
+    df = spark.createDataFrame([("P1", "M1", 2.0)], "Asset_ID string, Machine_Model string, Vibration_mm_s double")
+    assert rename_wire_fields(df).columns == ["asset_id", "machine_model", "vibration_mm_s"]
+    with pytest.raises(ValueError):
+        require_rows(df.limit(0))
+    coded = encode_strict(rename_wire_fields(df), "machine_model", ["M0", "M1"], "code")
+    assert coded.first()["code"] == 1
+    with pytest.raises(ValueError):
+        encode_strict(rename_wire_fields(df), "machine_model", ["M0"], "code")
