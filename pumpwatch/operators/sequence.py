@@ -30,6 +30,8 @@ CHUNK_ROWS = 2_000_000
 MAX_HOT_PUMPS = 100_000
 # Rows before the current one a feature may look at (24-row window minus one).
 LOOKBACK = 23
+# Column-metadata flag on ``_chunk``: every pump is a single chunk.
+SINGLE_CHUNK = "single_chunk"
 
 
 def _chunk_ids(df: DataFrame, key: str, ts: str, chunk_rows: int, max_hot: int) -> tuple[DataFrame, bool]:
@@ -43,7 +45,8 @@ def _chunk_ids(df: DataFrame, key: str, ts: str, chunk_rows: int, max_hot: int)
     total, largest = int(figures[0] or 0), int(figures[1] or 0)
     chunk_rows = max(int(chunk_rows), -(-total // max_hot) if total else 1)
     if largest <= chunk_rows:
-        return df.withColumn("_chunk", F.lit(0).cast("long")), False
+        # no pump is split: recorded on the column so window passes can skip the halo branch
+        return df.withColumn("_chunk", F.lit(0).cast("long").alias("_chunk", metadata={SINGLE_CHUNK: True})), False
     hot = stats.where(F.col("_cnt") > chunk_rows).select(
         key,
         "_t0",
@@ -211,6 +214,8 @@ def window_features(
     """
     w_main = Window.partitionBy(key, "_chunk").orderBy(ts, tie)
     main = seq.select("*", *feature_exprs(w_main))
+    if seq.schema["_chunk"].metadata.get(SINGLE_CHUNK):
+        return main
     boundary = (~F.col("_first_chunk")) & (F.col("_lrank") <= LOOKBACK)
     main = main.where(~boundary)
 
