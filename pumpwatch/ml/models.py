@@ -200,7 +200,3 @@ def hash_folds(df: DataFrame, k: int, key: str, label: str | None = None, seed:
     out = data.join(F.broadcast(cuts), label, "left")
     fold = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda t: t <= F.col("_h")))
     return out.withColumn("fold", fold.cast("int")).drop("_h", "_cuts")
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
