@@ -27,13 +27,6 @@ def _missing(df: DataFrame, c: str):
     return col.isNull() | F.isnan(col) if _is_double(df, c) else col.isNull()
 
 
-def _unpivot(row_df: DataFrame, pairs: list[tuple[str, str]], key: str, value: str) -> DataFrame:
-    """Turn a one-row frame of per-column figures into (key, value) rows."""
-    return row_df.select(
-        F.explode(F.array(*[F.struct(F.lit(k).alias(key), F.col(v).alias(value)) for k, v in pairs])).alias("kv")
-    ).select(f"kv.{key}", f"kv.{value}")
-
-
 def long_channels(df: DataFrame, channels: list[str] = CHANNELS, keep: list[str] | None = None) -> DataFrame:
     """(``keep``..., column_name, value) rows for each channel, NULL values dropped."""
     keep = keep or []
@@ -144,16 +137,21 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def asset_profile(clean: DataFrame) -> DataFrame:
     """Fleet size, time span and spread of readings per pump (one row)."""
     per_pump = clean.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n"), F.min("reading_ts").alias("t0"), F.max("reading_ts").alias("t1"))
-    return per_pump.agg(
+    figures = per_pump.agg(
         F.count(F.lit(1)).alias("n_assets"),
         F.min("t0").alias("first_ts"),
         F.max("t1").alias("last_ts"),
         F.min("n").alias("min_readings"),
         F.max("n").alias("max_readings"),
-        F.percentile(F.col("n").cast("double"), 0.5).alias("median_readings"),
         F.count_distinct("n").alias("n_distinct_sizes"),
         F.sum("n").alias("n_rows"),
     )
+    median = grouped_quantiles(per_pump.withColumn("_g", F.lit(0)), ["_g"], "n", [0.5]).select(
+        F.col("quantiles")[0].alias("median_readings")
+    )
+    return figures.crossJoin(median).select(
+        "n_assets", "first_ts", "last_ts", "min_readings", "max_readings", "median_readings", "n_distinct_sizes", "n_rows"
+    )
 
 
 def value_counts(clean: DataFrame, order: list[str] = KNOWN_STATES, col: str = "failure_state") -> DataFrame:
@@ -283,12 +281,14 @@ def box_stats(clean: DataFrame, channels: list[str] = CHANNELS) -> DataFrame:
 def kde_by_state(clean: DataFrame, grid_points: int = 200) -> DataFrame:
     """Gaussian KDE of rul_hours per raw state on a shared grid (Scott bandwidth).
 
-    The grid (200 points) is broadcast against the rows and densities are summed
-    per (state, grid point) with map-side partial sums."""
+    Readings are first collapsed to (state, value, count), so the broadcast grid
+    (200 points) meets distinct values rather than rows; densities are weighted
+    sums with map-side partial aggregation."""
     rows = clean.where(F.col("rul_hours").isNotNull() & F.col("failure_state").isin(*KNOWN_STATES)).select(
         F.col("failure_state").alias("state"), F.col("rul_hours").alias("x_i")
     )
-    rng = rows.agg(F.min("x_i").alias("lo"), F.max("x_i").alias("hi"))
+    values = rows.groupBy("state", "x_i").agg(F.count(F.lit(1)).alias("c"))
+    rng = values.agg(F.min("x_i").alias("lo"), F.max("x_i").alias("hi"))
     stats = rows.groupBy("state").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x_i").alias("s")).where(
         (F.col("n") >= 2) & (F.col("s") > 0)
     ).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
@@ -296,9 +296,9 @@ def kde_by_state(clean: DataFrame, grid_points: int = 200) -> DataFrame:
         (F.col("g") + 1).alias("grid_index"),
         (F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("g") / F.lit(grid_points - 1)).alias("x"),
     )
-    joined = rows.join(F.broadcast(stats), "state").crossJoin(F.broadcast(grid))
+    joined = values.join(F.broadcast(stats), "state").crossJoin(F.broadcast(grid))
     z = (F.col("x") - F.col("x_i")) / F.col("h")
-    dens = joined.groupBy("state", "grid_index", "x", "n", "h").agg(F.sum(F.exp(-0.5 * z * z)).alias("_s"))
+    dens = joined.groupBy("state", "grid_index", "x", "n", "h").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("_s"))
     return dens.select(
         "state", F.col("grid_index").cast("int"), "x",
         (F.col("_s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
