@@ -121,9 +121,10 @@ def error_by_bucket(df: DataFrame, bucket: str, truth: str, pred: str, order: li
     spark = df.sparkSession
     wanted = spark.createDataFrame([(i + 1, b) for i, b in enumerate(order)], "position int, bucket string")
     e = df.where(F.col(bucket).isin(*order)).select(F.col(bucket).alias("bucket"), F.abs(F.col(pred) - F.col(truth)).alias("ae"))
-    agg = e.groupBy("bucket").agg(
-        F.avg("ae").alias("mean_abs_error"), F.percentile("ae", 0.5).alias("median_abs_error"), F.count(F.lit(1)).alias("n")
-    )
+    from pumpwatch.operators.quantiles import grouped_quantiles
+
+    med = grouped_quantiles(e, ["bucket"], "ae", [0.5]).select("bucket", F.col("quantiles")[0].alias("median_abs_error"))
+    agg = e.groupBy("bucket").agg(F.avg("ae").alias("mean_abs_error"), F.count(F.lit(1)).alias("n")).join(med, "bucket", "left")
     return wanted.join(agg, "bucket", "left").select(
         "position", "bucket", "mean_abs_error", "median_abs_error", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
