@@ -97,16 +97,26 @@ def sequence_rows(
         Window.unboundedPreceding, 0
     )
     ranked = tagged.withColumn("_lrank", F.row_number().over(w))
-    local = ranked
-    for c in carry_cols:
-        # nearest known (rank, value) before and after, as scalar pairs (cheaper than struct aggregates)
-        known_rank = F.when(F.col(c).isNotNull(), F.col("_lrank"))
-        local = (
-            local.withColumn(f"_lpp_{c}", F.last(known_rank, ignorenulls=True).over(before))
-            .withColumn(f"_lpv_{c}", F.last(F.col(c), ignorenulls=True).over(before))
-            .withColumn(f"_lnp_{c}", F.last(known_rank, ignorenulls=True).over(after))
-            .withColumn(f"_lnv_{c}", F.last(F.col(c), ignorenulls=True).over(after))
-        )
+    # nearest known (rank, value) before and after each row, as scalar pairs (cheaper than
+    # struct aggregates); all "before" columns share one ordered pass, all "after" columns
+    # one pass over the reversed order, so the chunk is re-sorted only once
+    def known_rank(c):
+        return F.when(F.col(c).isNotNull(), F.col("_lrank"))
+
+    local = ranked.select(
+        "*",
+        *[x for c in carry_cols for x in (
+            F.last(known_rank(c), ignorenulls=True).over(before).alias(f"_lpp_{c}"),
+            F.last(F.col(c), ignorenulls=True).over(before).alias(f"_lpv_{c}"),
+        )],
+    )
+    local = local.select(
+        "*",
+        *[x for c in carry_cols for x in (
+            F.last(known_rank(c), ignorenulls=True).over(after).alias(f"_lnp_{c}"),
+            F.last(F.col(c), ignorenulls=True).over(after).alias(f"_lnv_{c}"),
+        )],
+    )
     for c in carry_cols:
         local = local.withColumn(
             f"_lp_{c}", F.when(F.col(f"_lpp_{c}").isNotNull(), F.struct(F.col(f"_lpp_{c}").alias("p"), F.col(f"_lpv_{c}").alias("v")))
