@@ -25,9 +25,19 @@ SEQ_COLUMNS = ["_chunk", "_lrank", "_pos", "_n", "_first_chunk", "_halo_targets"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The checkpoint job is planned without adaptive execution so the written frame
+    keeps its hash partitioning (an adaptive plan reports unknown partitioning);
+    later window passes on the same keys then need no second shuffle."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def channel_medians(df: DataFrame, channels: list[str]) -> dict[str, float | None]:

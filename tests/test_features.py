@@ -62,11 +62,12 @@ def test_features_match_brute_force(spark, request, which, chunk_rows):
     compare(got, brute_force(raw))
 
 
-def test_one_shuffle_for_all_window_features(spark, small_dir):
+def test_feature_pass_reuses_the_clean_partitioning(spark, small_dir):
     from pumpwatch.operators.features import clean_sequenced, engineer
 
     seq = clean_sequenced(read_table(spark, small_dir, "pump_readings"))
     plan = engineer(seq, ["x"])._jdf.queryExecution().executedPlan().toString()
-    # features run on the materialised clean table: the large side is not shuffled again
-    main_branch = plan.split("Union")[0]
-    assert main_branch.count("Exchange hashpartitioning") <= 1
+    # all window features run in one Window operator on the materialised clean table,
+    # which keeps the (pump, chunk) partitioning: no second shuffle of the readings
+    assert plan.count("Window [") == 1
+    assert "Exchange" not in plan
