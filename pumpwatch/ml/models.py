@@ -10,7 +10,6 @@ vectors are assembled a NULL lag takes the row's current channel value.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field, fields
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,7 +34,14 @@ from pyspark.sql import functions as F
 from pumpwatch.operators.encode import fold_state
 from pumpwatch.operators.features import feature_columns
 from pumpwatch.schemas import CHANNELS, HEALTH_CLASSES, LAG_ROWS
-from pumpwatch.session import local_path
+from pumpwatch.session import path_exists, read_text_file, write_text_file
+
+
+def _active() -> SparkSession:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        raise RuntimeError("model artifacts need an active Spark session")
+    return spark
 
 SEED = 42
 
@@ -155,18 +161,15 @@ class Artifacts:
         self.classifier.write().save(f"{path}/classifier")
         self.regressor.write().save(f"{path}/regressor")
         meta = {f.name: getattr(self, f.name) for f in fields(self) if f.name not in ("classifier", "regressor")}
-        os.makedirs(local_path(path), exist_ok=True)
-        with open(os.path.join(local_path(path), "metadata.json"), "w") as fh:
-            json.dump(meta, fh, indent=1, sort_keys=True)
+        write_text_file(_active(), f"{path}/metadata.json", json.dumps(meta, indent=1, sort_keys=True))
 
     @staticmethod
     def exists(path: str) -> bool:
-        return os.path.exists(os.path.join(local_path(path), "metadata.json"))
+        return path_exists(_active(), f"{path}/metadata.json")
 
     @staticmethod
     def load(path: str) -> Artifacts:
-        with open(os.path.join(local_path(path), "metadata.json")) as fh:
-            meta = json.load(fh)
+        meta = json.loads(read_text_file(_active(), f"{path}/metadata.json"))
         art = Artifacts(**meta)
         art.classifier = PipelineModel.load(f"{path}/classifier")
         art.regressor = PipelineModel.load(f"{path}/regressor")
