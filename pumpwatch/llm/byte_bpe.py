@@ -32,7 +32,7 @@ FIRST_CHAR = 0x100
 BYTE_CHARS = {b: FIRST_CHAR + b for b in range(256)}
 
 # A worker forgets the cuts it remembers once there are more than this.
-MAX_CACHED = 300_000
+MAX_CACHED = 200_000
 
 ASTRAL = re.compile("[\U00010000-\U0010ffff]").search
 
@@ -103,7 +103,6 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pieces = sorted(ranks, key=ranks.__getitem__)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(ranks))
         self.cuts_any = regex.compile(SPLIT).findall
         self.cuts_bmp = re.compile(_bmp_split()).findall
@@ -126,9 +125,6 @@ class Codec:
             self.known.clear()
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _codec(rank_lines: tuple[bytes, ...]) -> Codec:
@@ -167,16 +163,16 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", de
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(sorted(ranks, key=ranks.__getitem__)))
 
     def run(batches):
-        codec = _codec(vocabulary.value)
+        pieces = vocabulary.value
         for batch in batches:
             for rows in _slices(batch):
-                texts = [codec.decode(i or ()) for i in rows.column(ids).to_pylist()]
+                texts = [b"".join(map(pieces.__getitem__, own or ())) for own in rows.column(ids).to_pylist()]
                 yield _with_column(rows, decoded, pa.array(texts, pa.binary()))
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(decoded, T.BinaryType())]))
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 500):
+def _slices(batch: pa.RecordBatch, rows: int = 250):
     """A batch in short runs of rows, so that few texts are Python lists at a time."""
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 

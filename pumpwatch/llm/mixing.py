@@ -9,12 +9,14 @@ documents yields one number per domain; only these go to the driver.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pumpwatch.llm.storage import content_key, pinned
 
@@ -66,28 +68,57 @@ def posteriors(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list[st
     return pinned(found.groupBy("doc").agg(F.max("n_words").alias("n_words"), F.first("posterior").alias("posterior"), F.count("*").alias("rows"))), list(index.labels)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _rates(posterior: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
+    """Copies per document after the given steps, from one each; never below zero."""
+    rate = np.ones(len(posterior))
+    for move in moves:
+        rate = np.maximum(0.0, rate - posterior @ move)
+    return rate
+
+
+def _totals(soft: DataFrame, moves: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens per domain after ``moves``, and the tokens each two domains share."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                posterior, tokens = _matrix(batch.column("posterior")), batch.column("tokens").to_numpy()
+                now = posterior.T @ (tokens * _rates(posterior, moves))
+                both = posterior.T @ (posterior * tokens[:, None])
+                values = np.concatenate([now, both.ravel()])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
+
+    sums = soft.select("posterior", (F.col("n_words") * F.col("rows")).alias("tokens")).mapInArrow(run, "at long, value double")
+    values = np.array([row.value for row in sums.groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").collect()])
+    domains = int((np.sqrt(1 + 4 * len(values)) - 1) / 2)
+    return values[:domains], values[domains:].reshape(domains, domains)
+
+
 def fit_rates(soft: DataFrame, targets: np.ndarray) -> DataFrame:
     """``soft`` with ``rate``: nonnegative copies per document whose expected tokens meet ``targets`` (tokens per domain).
 
     Starts from one copy each. Every step moves the rates along the gradient of the
-    squared gaps, scaled by the domains' overlap, and cuts them off at zero.
+    squared gaps, scaled by the domains' overlap, and cuts them off at zero. The steps are
+    a few numbers, from which each task works out its documents' rates anew.
     """
-    domains = range(len(targets))
-    tokens = F.col("n_words") * F.col("rows")
-    share = [F.col("posterior")[k] for k in domains]
-    overlap = soft.agg(*(F.sum(tokens * share[i] * share[j]) for i in domains for j in domains)).first()
-    step = np.linalg.pinv(np.array([x or 0.0 for x in overlap]).reshape(len(targets), -1))
-    state = soft.withColumn("rate", F.lit(1.0))
-    for number in range(1, MAX_PASSES + 1):
-        now = np.array([x or 0.0 for x in state.agg(*(F.sum(tokens * F.col("rate") * s) for s in share)).first()])
+    moves: list[np.ndarray] = []
+    for _ in range(MAX_PASSES):
+        now, overlap = _totals(soft, moves)
         gap = now - targets
         if np.abs(gap).max() <= CLOSE * max(targets.sum(), 1.0):
             break
-        move = sum((s * float(m) for s, m in zip(share, step @ gap)), F.lit(0.0))
-        state = state.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - move))
-        if number % 5 == 0:
-            state = pinned(state)
-    return state
+        moves.append(np.linalg.pinv(overlap) @ gap)
+
+    def run(batches):
+        for batch in batches:
+            rate = _rates(_matrix(batch.column("posterior")), moves) if batch.num_rows else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
+
+    return soft.mapInArrow(run, T.StructType([*soft.schema, T.StructField("rate", T.DoubleType())]))
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, shares: dict[str, float] | None = None) -> DataFrame:
