@@ -206,5 +206,5 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, unchanged."""
-    rejected = judged(docs, trusted).filter(~F.col("kept")).select(F.col("doc").alias("rejected"))
-    return docs.join(rejected, content_key().eqNullSafe(F.col("rejected")), "left_anti")
+    rejected = judged(docs, trusted).filter(~F.col("kept")).select(F.col("doc").alias("_doc"))
+    return docs.join(rejected, content_key().eqNullSafe(F.col("_doc")), "left_anti")

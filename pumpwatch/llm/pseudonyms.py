@@ -9,6 +9,8 @@ Everything is built from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ FIRST_DAY = "1900-01-01"
 DAYS = (270, 270)  # dates are permuted within 72,900 days from FIRST_DAY, about 200 years
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _keyed(key: str, *parts: Column | str) -> Column:
     """60 pseudo-random bits that depend on the key and all parts."""
     digest = F.sha2(F.concat_ws(":", F.lit(key), *(F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts)), 256)
@@ -53,8 +60,8 @@ def _shifted(text: Column, *tweak: Column | str, key: str) -> Column:
     """``text`` with every letter and digit moved within its own kind by a keyed amount."""
 
     def move(at: Column) -> Column:
-        char, by = F.substr(text, at, F.lit(1)), _keyed(key, at, *tweak)
-        code = F.ascii(char)
+        char = F.substr(text, at, F.lit(1))
+        code, by = F.ascii(char), _keyed(key, at, *tweak)
         return (
             F.when(char.rlike("[0-9]"), F.chr(48 + F.pmod(code - 48 + by, F.lit(10))))
             .when(char.rlike("[a-z]"), F.chr(97 + F.pmod(code - 97 + by, F.lit(26))))
@@ -82,11 +89,14 @@ def _digits(value: Column) -> Column:
 
 def _refilled(layout: Column, digits: Column) -> Column:
     """``layout`` with its digits replaced, in order, by ``digits``."""
-    def place(at: Column) -> Column:
-        char = F.substr(layout, at, F.lit(1))
-        return F.when(char.rlike("[0-9]"), F.substr(digits, F.length(_digits(F.substr(layout, F.lit(1), at))), F.lit(1))).otherwise(char)
+    def fill(new: Column) -> Column:
+        def place(at: Column) -> Column:
+            char = F.substr(layout, at, F.lit(1))
+            return F.when(char.rlike("[0-9]"), F.substr(new, F.length(_digits(F.substr(layout, F.lit(1), at))), F.lit(1))).otherwise(char)
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(layout)), place), "")
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.length(layout)), place), "")
+
+    return _once(digits, fill)
 
 
 def _luhn_sum(digits: Column, doubled: int) -> Column:
@@ -101,10 +111,12 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """Another valid card number with the same first digit; not a card if its check digit is wrong."""
-    digits = _digits(value)
-    inner = F.concat(F.substr(digits, F.lit(1), F.lit(1)), _permuted_text(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card"))
-    check = F.pmod(-_luhn_sum(inner, 0), F.lit(10)).cast("string")
-    return F.when(_luhn_sum(digits, 1) % 10 == 0, _refilled(value, F.concat(inner, check))).otherwise(value)
+    def renumbered(digits: Column) -> Column:
+        inner = F.concat(F.substr(digits, F.lit(1), F.lit(1)), _permuted_text(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card"))
+        full = _once(inner, lambda new: F.concat(new, F.pmod(-_luhn_sum(new, 0), F.lit(10)).cast("string")))
+        return F.when(_luhn_sum(digits, 1) % 10 == 0, _refilled(value, full)).otherwise(value)
+
+    return _once(_digits(value), renumbered)
 
 
 def _date(value: Column, key: str) -> Column:
@@ -120,9 +132,8 @@ def _date(value: Column, key: str) -> Column:
 def _ipv4(value: Column, key: str) -> Column:
     octets = F.split(value, r"\.")
     number = sum(octets[i].cast("long") * 256 ** (3 - i) for i in range(4))
-    moved = F.transform(F.array(_permuted(number, 65536, 65536, key, "ipv4")), lambda n: F.concat_ws(
+    return _once(_permuted(number, 65536, 65536, key, "ipv4"), lambda n: F.concat_ws(
         ".", *(F.shiftright(n, 8 * i).bitwiseAND(255).cast("string") for i in (3, 2, 1, 0))))
-    return moved[0]
 
 
 def _phone(value: Column, key: str) -> Column:
