@@ -9,13 +9,15 @@ from pumpwatch.functions.columns import (
     exclusive_percentile,
     exclusive_positions,
     format_report_time,
+    logged_inputs_json,
     parse_audit_ts,
+    render_in_zone,
     utc_date,
 )
 from pumpwatch.operators.prefix import grouped_running_sum
 from pumpwatch.operators.readings import count_if
 from pumpwatch.operators.rules import estimated_replacement
-from pumpwatch.schemas import AUDIT_COLUMNS, AUDIT_INPUT_SCHEMA, CHANNEL_DISPLAY, CHANNELS
+from pumpwatch.schemas import AUDIT_COLUMNS, AUDIT_INPUT_SCHEMA, CHANNEL_DISPLAY, CHANNELS, HEALTH_CLASSES
 
 # Recent-window size of the service's live statistics.
 RECENT = 500
@@ -28,6 +30,22 @@ def with_inputs(audit: DataFrame) -> DataFrame:
     return audit.withColumn("inp", inp).withColumn("logged_ts", parse_audit_ts(F.col("logged_at")))
 
 
+def audit_rows(scored: DataFrame, *keep: str) -> DataFrame:
+    """Log rows of scored readings, as the audit reports read them, after the columns ``keep``."""
+    names = [CHANNEL_DISPLAY[c] for c in CHANNELS]
+    inputs = F.struct(
+        *[F.col(c).alias(n) for c, n in zip(CHANNELS, names)], F.col("machine_model").alias("Machine_Model"), F.col("location").alias("Location")
+    )
+    classes = F.array(*[F.lit(n) for n in HEALTH_CLASSES])
+    return scored.select(
+        *keep, render_in_zone(F.col("reading_ts"), "UTC", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("logged_at"), "asset_id",
+        logged_inputs_json(inputs, names).alias("input_features"),
+        (F.array_position(classes, F.col("failure_state_predicted")) - 1).cast("int").alias("predicted_class"),
+        F.col("failure_state_predicted").alias("predicted_state"), "confidence", F.col("rul_hours_predicted").alias("rul_hours"),
+        "model_version",
+    )
+
+
 def audit_channel(c: str):
     v = F.col("inp")[CHANNEL_DISPLAY[c]]
     return F.nanvl(v, F.lit(None).cast("double"))

@@ -25,7 +25,7 @@ def grouped_running_sum(df: DataFrame, group_cols: list[str], order_col: str, su
     cuts = df.groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx(key, F.array(*[F.lit(p) for p in probs]), 1000)).alias("_cuts")
     )
-    tagged = df.join(F.broadcast(cuts), group_cols, "left").withColumn(
+    tagged = df.join(cuts, group_cols, "left").withColumn(
         "_bucket", F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda c: c < key))
     ).drop("_cuts")
     totals = tagged.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])

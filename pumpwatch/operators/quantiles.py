@@ -1,120 +1,58 @@
 """Exact quantiles (linear interpolation between order statistics) per group.
 
-Spark's exact ``percentile`` aggregate combines value->count maps map-side and
-merges a group's map in one task, so its memory is bounded by the number of
-*distinct* values in the group. Sensor channels recorded at fixed precision
-have few distinct values and take that path. For high-cardinality columns the
-order statistics are found by histogram refinement instead: each pass is one
-aggregation (partial counts per bucket, no data shuffle) that narrows the
-interval holding the wanted rank; once an interval holds few values they are
-collected and the exact order statistic is read off. No pass ever places a
-whole group in one task.
+Values are counted first, so repeated values travel once per task. Running sums of the
+counts, split over many tasks whatever the size of a group, tell which ranks each value
+holds, and the few values that hold a wanted rank are picked out. No group is ever in
+one task, and no step depends on how large the data is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups with at most this many distinct values use Spark's exact percentile aggregate.
-DISTINCT_LIMIT = 2_000_000
-# Refinement stops once the interval around a wanted rank holds at most this many values.
-COLLECT_LIMIT = 50_000
-BUCKETS = 4096
-MAX_PASSES = 12
+from pumpwatch.operators.prefix import grouped_running_sum
 
 
-def grouped_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    out_col: str = "quantiles",
-    distinct_limit: int = DISTINCT_LIMIT,
+def quantiles_from_counts(
+    counts: DataFrame, group_cols: list[str], value_col: str, count_col: str, probs: list[float], out_col: str = "quantiles"
 ) -> DataFrame:
+    """One row per group of ``counts`` (group, value, count): ``out_col`` with the exact quantiles at ``probs``, and ``n``."""
+    rows = counts.select(*group_cols, F.col(value_col).cast("double").alias("_v"), F.col(count_col).alias("_c"))
+    ranked = grouped_running_sum(rows, group_cols, "_v", ["_c"])
+    place = [F.lit(float(q)) * (F.col("tot__c") - 1) for q in probs]
+    wanted = F.array(*[
+        F.struct(F.lit(2 * i + upper).alias("i"), (F.ceil(p) if upper else F.floor(p)).cast("long").alias("rank"))
+        for i, p in enumerate(place) for upper in (0, 1)
+    ])
+    held = F.filter(wanted, lambda w: (w["rank"] >= F.col("cum__c") - F.col("_c")) & (w["rank"] < F.col("cum__c")))
+    picked = ranked.select(*group_cols, F.col("tot__c").alias("n"), "_v", F.explode(held).alias("_w"))
+    ends = picked.groupBy(*group_cols, "n").agg(F.sort_array(F.collect_list(F.struct("_w.i", "_v"))).alias("_x"))
+    out = []
+    for i, q in enumerate(probs):
+        low, high = F.col("_x")[2 * i]["_v"], F.col("_x")[2 * i + 1]["_v"]
+        at = F.lit(float(q)) * (F.col("n") - 1)
+        out.append(F.when(low == high, low).otherwise(low + (high - low) * (at - F.floor(at))))
+    return ends.select(*group_cols, F.array(*out).alias(out_col), "n")
+
+
+def grouped_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], out_col: str = "quantiles") -> DataFrame:
     """One row per group with ``out_col`` = array of the exact quantiles at ``probs``
     (NULLs ignored; position 1 + q(n-1), linear interpolation), plus ``n``."""
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # rows bound the distinct values; only large inputs need the distinct-count probe
-    small = vals.limit(distinct_limit + 1).count() <= distinct_limit
-    if not small:
-        probe = vals.groupBy(*group_cols).agg(F.approx_count_distinct("_v").alias("_d"))
-        small = (probe.agg(F.max("_d")).first()[0] or 0) <= distinct_limit
-    if small:
-        return vals.groupBy(*group_cols).agg(
-            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias(out_col),
-            F.count("_v").alias("n"),
-        )
-    return _refined_quantiles(vals, group_cols, probs, out_col)
+    return quantiles_from_counts(_value_counts(df.withColumn("_v", F.col(value_col).cast("double")), group_cols), group_cols, "_v", "_c", probs, out_col)
 
 
-def _refined_quantiles(vals: DataFrame, group_cols: list[str], probs: list[float], out_col: str) -> DataFrame:
-    stats = vals.groupBy(*group_cols).agg(F.count("_v").alias("n"))
-    # wanted 0-based ranks: floor(q(n-1)) and the next one, for each q
-    targets = stats.select(
-        *group_cols, "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("qi", "q"),
-    ).select(
-        *group_cols, "n", "qi", "q",
-        F.explode(F.array(
-            F.floor(F.col("q") * (F.col("n") - 1)).cast("long"), F.ceil(F.col("q") * (F.col("n") - 1)).cast("long")
-        )).alias("rank"),
-    ).dropDuplicates([*group_cols, "qi", "rank"])
-    picked = order_statistics(vals, group_cols, targets.select(*group_cols, "rank").distinct())
-    per_q = targets.join(picked, [*group_cols, "rank"]).groupBy(*group_cols, "n", "qi", "q").agg(
-        F.min_by("x", "rank").alias("x_lo"), F.max_by("x", "rank").alias("x_hi"),
-    ).select(
-        *group_cols, "n", "qi",
-        (F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * (F.col("q") * (F.col("n") - 1) - F.floor(F.col("q") * (F.col("n") - 1)))).alias("x"),
-    )
-    out = per_q.groupBy(*group_cols, "n").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("qi", "x"))), lambda s: s["x"]).alias(out_col)
-    )
-    return out.select(*group_cols, out_col, "n")
+def _value_counts(vals: DataFrame, group_cols: list[str]) -> DataFrame:
+    return vals.where(F.col("_v").isNotNull()).groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
 
 def order_statistics(vals: DataFrame, group_cols: list[str], ranks: DataFrame) -> DataFrame:
-    """Exact k-th smallest ``_v`` (0-based ``rank``) per group, for every (group, rank) in ``ranks``.
-
-    Each pass counts the values of the current interval in BUCKETS equal-width
-    buckets (partial aggregation; only the small interval table is broadcast),
-    keeps the bucket holding the rank, and stops once an interval is a single
-    value or small enough to collect. Returns (group..., rank, x)."""
-    bounds = vals.groupBy(*group_cols).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    state = ranks.join(bounds, group_cols).select(
-        *group_cols, "rank", "lo", "hi", F.lit(0).cast("long").alias("below"), (F.col("lo") == F.col("hi")).alias("done")
-    ).cache()
-    for _ in range(MAX_PASSES):
-        open_ = state.where(~F.col("done"))
-        if open_.isEmpty():
-            break
-        width = (F.col("hi") - F.col("lo")) / BUCKETS
-        joined = vals.join(F.broadcast(open_.select(*group_cols, "rank", "lo", "hi", "below")), group_cols)
-        inside = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        b = F.least(F.floor((F.col("_v") - F.col("lo")) / width), F.lit(BUCKETS - 1)).cast("int")
-        hist = inside.groupBy(*group_cols, "rank", "lo", "hi", "below", b.alias("b")).agg(
-            F.count("*").alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
-        )
-        w = Window.partitionBy(*group_cols, "rank").orderBy("b")
-        cum = hist.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        hit = cum.where((F.col("below") + F.col("cum") - F.col("c") <= F.col("rank")) & (F.col("rank") < F.col("below") + F.col("cum")))
-        nxt = hit.select(
-            *group_cols, "rank",
-            F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-            (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-            ((F.col("bmin") == F.col("bmax")) | (F.col("c") <= COLLECT_LIMIT)).alias("done"),
-        )
-        closed = state.where(F.col("done")).select(*group_cols, "rank", "lo", "hi", "below", "done")
-        new_state = closed.unionByName(nxt).cache()
-        new_state.count()
-        state.unpersist()
-        state = new_state
-    final = state.select(*group_cols, "rank", "lo", "hi", "below")
-    cand = vals.join(F.broadcast(final), group_cols).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    picked = cand.groupBy(*group_cols, "rank", "lo", "hi", "below").agg(F.sort_array(F.collect_list("_v")).alias("xs")).select(
-        *group_cols, "rank",
-        F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.element_at("xs", (F.col("rank") - F.col("below") + 1).cast("int"))).alias("x"),
-    )
-    return picked
+    """Exact k-th smallest ``_v`` (0-based ``rank``) per group, as (group..., rank, x), for every
+    (group, rank) in ``ranks`` that the group has."""
+    ranked = grouped_running_sum(_value_counts(vals, group_cols), group_cols, "_v", ["_c"])
+    wanted = ranks.groupBy(*group_cols).agg(F.collect_set("rank").alias("_ranks"))
+    held = F.filter("_ranks", lambda r: (r >= F.col("cum__c") - F.col("_c")) & (r < F.col("cum__c")))
+    return ranked.join(wanted, group_cols).select(*group_cols, F.explode(held).alias("rank"), F.col("_v").alias("x"))
 
 
 def quantiles_of(df: DataFrame, value_col: str, probs: list[float]) -> list[float] | None:

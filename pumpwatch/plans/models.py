@@ -8,12 +8,13 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pumpwatch.functions.columns import render_in_zone, utc_literal
+from pumpwatch.functions.columns import utc_literal
 from pumpwatch.ml import models as mm
 from pumpwatch.ml import scoring
 from pumpwatch.ml import training as tr
 from pumpwatch.operators import metrics as mx
 from pumpwatch.operators import profile
+from pumpwatch.operators.audit import audit_rows
 from pumpwatch.operators.drift import drift_reference
 from pumpwatch.operators.selection import correlation_prune
 from pumpwatch.plans.common import REF_END, raw_readings, reference_period
@@ -64,13 +65,14 @@ def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, clean, engineer, time split, fit, evaluate new and current on the same
     test rows, register the new version without promotion. One row per (model, metric)."""
     raw = raw_readings(spark, folder)
-    require_columns(raw, READING_COLUMNS)
+    # the file's own columns: the declared schema would supply a missing one as NULL
+    require_columns(spark.read.parquet(_readings_file(folder)), READING_COLUMNS)
     require_rows(raw, "labelled telemetry")
     report = profile.validation_report(raw)[0].first()
+    current = _model(spark, folder)
     events = tr.registry_table(spark, folder)
     version = tr.next_version(events)
     new, scored_new = tr.train_version(spark, raw, version, source_file=_readings_file(folder))
-    current = _model(spark, folder)
     test = scored_new.select("reading_id").distinct()
     seq, feats, _ = _features(spark, folder)
     rows = mm.filled_inputs(mm.labelled(feats), current.features).join(test, "reading_id", "left_semi")
@@ -268,21 +270,7 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_audit(spark: SparkSession, scored: DataFrame, run_id: str) -> None:
     """One audit row per scored row, written as this run's partition (rerun-safe overwrite)."""
-    from pumpwatch.functions.columns import logged_inputs_json
-
-    inputs = logged_inputs_json(F.struct(
-        F.col("vibration_mm_s").alias("Vibration_mm_s"), F.col("temperature_c").alias("Temperature_C"),
-        F.col("pressure_psi").alias("Pressure_psi"), F.col("flow_rate_m3_h").alias("Flow_Rate_m3_h"),
-        F.col("machine_model").alias("Machine_Model"), F.col("location").alias("Location"),
-    ), ["Vibration_mm_s", "Temperature_C", "Pressure_psi", "Flow_Rate_m3_h"])
-    names = F.array(*[F.lit(n) for n in HEALTH_CLASSES])
-    rows = scored.select(
-        F.lit(run_id).alias("run_id"),
-        render_in_zone(F.col("reading_ts"), "UTC", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("logged_at"), "asset_id", inputs.alias("input_features"),
-        (F.array_position(names, F.col("failure_state_predicted")) - 1).cast("int").alias("predicted_class"),
-        F.col("failure_state_predicted").alias("predicted_state"), "confidence", F.col("rul_hours_predicted").alias("rul_hours"),
-        "model_version",
-    )
+    rows = audit_rows(scored.withColumn("run_id", F.lit(run_id)), "run_id")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(shared_path(spark, "audit"))
 
 

@@ -31,17 +31,23 @@ def test_promote_rollback_and_invalid_promotion(spark):
     assert got == {"v1": True, "v2": False}
 
 
-def test_refined_quantiles_equal_exact(spark):
+def test_quantiles_equal_numpy(spark):
     rng = np.random.default_rng(7)
-    vals = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 5000), rng.normal(size=5000))]
+    # ties, a skewed group and a group of one
+    vals = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 5000) // 2, rng.normal(size=5000).round(2))] + [(9, 4.5), (9, None)]
     df = spark.createDataFrame(vals, "g int, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    exact = {r["g"]: r["quantiles"] for r in grouped_quantiles(df, ["g"], "v", probs).collect()}
-    refined = {r["g"]: r["quantiles"] for r in grouped_quantiles(df, ["g"], "v", probs, distinct_limit=0).collect()}
-    for g in exact:
-        assert np.allclose(exact[g], refined[g], rtol=0, atol=1e-12)
-        arr = np.array([v for gg, v in vals if gg == g])
-        assert np.allclose(exact[g], np.quantile(arr, probs), atol=1e-12)
+    got = {r["g"]: r for r in grouped_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == {0, 1, 9}
+    for g, row in got.items():
+        arr = np.array([v for gg, v in vals if gg == g and v is not None])
+        assert row["n"] == len(arr) and np.allclose(row["quantiles"], np.quantile(arr, probs), atol=1e-12)
+
+
+def test_quantile_plan_never_gathers_all_rows_in_one_task(spark):
+    df = spark.range(1000).selectExpr("id % 3 AS g", "CAST(id AS double) AS v")
+    plan = grouped_quantiles(df, ["g"], "v", [0.5])._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
 
 
 def test_stratified_split_laws(spark, small_dir):

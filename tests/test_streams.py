@@ -27,7 +27,7 @@ def test_stream_features_equal_batch_with_late_rows(spark, small_dir):
         part.to_parquet(os.path.join(src, f"pump_readings_{i}.parquet"), index=False, coerce_timestamps="us")
         os.utime(os.path.join(src, f"pump_readings_{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
     out = tempfile.mkdtemp(prefix="stream-out-")
-    jobs.run_stream_features(spark, src, out, os.path.join(out, "_ck"))
+    jobs.run_stream_features(spark, src, out, os.path.join(out, "_ck"), files_per_batch=1)
     got = jobs.stream_features_result(spark, out).toPandas().sort_values("reading_id").reset_index(drop=True)
 
     clean = nan_as_null(raw.where(F.col("asset_id").isNotNull() & F.col("reading_ts").isNotNull())).dropDuplicates(["reading_id"])
@@ -74,3 +74,24 @@ def test_stream_score_exactly_once_after_replay(spark, small_dir):
         | ((F.col("failure_state_predicted") == "Critical") & ~F.col("rul_hours_predicted").between(0, 10))
     ).count()
     assert rules_hold == 0
+
+
+def test_streams_read_tables_of_several_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="stream-parts-")
+    table = read_table(spark, small_dir, "prediction_audit")
+    table.repartition(3).write.parquet(f"{folder}/prediction_audit.parquet")
+    edges = {"vibration_mm_s": [0.0, 2.0, 5.0, 15.0]}
+    found = []
+    for source in (small_dir, folder):
+        out = tempfile.mkdtemp(prefix="stream-out-")
+        jobs.run_stream_drift(spark, source, edges, out, os.path.join(out, "_ck"))
+        counts = jobs.latest_version(jobs.read_sink(spark, f"{out}/bin_counts"), ["window_start", "feature", "bin"])
+        found.append(sorted(map(tuple, counts.collect())))
+    assert found[0] == found[1] and found[0]
+
+
+def test_sink_without_rows_reads_as_an_empty_table(spark):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    jobs._write_batch(spark.createDataFrame([], "id long, name string"), f"{out}/sink", 0)
+    got = jobs.read_sink(spark, f"{out}/sink")
+    assert got.count() == 0 and got.columns == ["id", "name", "batch_id"]
