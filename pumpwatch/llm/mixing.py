@@ -22,7 +22,10 @@ from pumpwatch.llm.storage import content_key, pinned
 
 # The classifier learns from at most about this many labelled documents, chosen by hash.
 SAMPLE = 20_000
-FEATURES = 1 << 15
+FEATURES = 1 << 14
+
+# Tasks that train it: each sends a gradient as wide as the model to the driver at every step.
+TRAINING_TASKS = 4
 
 # The fit ends when every domain is this close to its target, relative to all tokens.
 CLOSE = 1e-3
@@ -58,7 +61,7 @@ def posteriors(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list[st
     """
     share = min(1.0, SAMPLE / max(labelled.count(), 1))
     sample = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
-    sample = pinned(sample.select(_words().alias("words"), "domain"))
+    sample = pinned(sample.select(_words().alias("words"), "domain")).coalesce(TRAINING_TASKS)
     index = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(sample)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40, standardization=False)
