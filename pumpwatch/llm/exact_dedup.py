@@ -134,7 +134,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     named = name_texts(docs)
     order = F.struct("n_chars", F.coalesce(-F.col("doc_id"), F.lit(-(2**63))).alias("back"), (-F.col("row")).alias("first"), "doc_id", "row")
-    groups = named.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.max(order).alias("stays"))
+    # written first, so that the join below is a plain one, whose crowded groups Spark splits over tasks
+    groups = pinned(named.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.max(order).alias("stays")))
     return named.join(groups, ["level", "name"]).select(
         "doc_id",
         F.col("stays.doc_id").alias("keep_id"),
