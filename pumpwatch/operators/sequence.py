@@ -4,9 +4,10 @@ Row-count windows (rolling over the last N readings, lags, position-based
 interpolation) need each pump's rows in (time, id) order. Partitioning a
 window by pump alone puts a hot pump in a single task. Instead:
 
-1. Per-pump counts and time span are aggregated (partial aggregation, no skew).
-   Pumps with more than ``chunk_rows`` rows are *hot*; their rows are split into
-   time chunks of about ``chunk_rows`` rows. The hot-pump table is bounded by
+1. Per-pump counts are aggregated (partial aggregation, no skew).
+   Pumps with more than ``chunk_rows`` rows are *hot*; their rows are split at time
+   quantiles into chunks of about ``chunk_rows`` rows, however unevenly readings come
+   in. The hot-pump table and its cuts are bounded by
    total_rows / chunk_rows rows (``chunk_rows`` is raised until at most
    ``max_hot_pumps`` qualify), so it is broadcast under a proven size bound.
 2. One window pass partitioned by (pump, chunk) drops re-sent copies and ranks
@@ -37,9 +38,7 @@ SINGLE_CHUNK = "single_chunk"
 def _chunk_ids(df: DataFrame, key: str, ts: str, chunk_rows: int, max_hot: int) -> tuple[DataFrame, bool]:
     """Attach ``_chunk`` (0 for ordinary pumps, time chunk for hot pumps); report whether any pump is hot."""
     ts_us = F.unix_micros(F.col(ts))
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(ts_us).alias("_t0"), F.max(ts_us).alias("_t1")
-    )
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
     # total rows decide how large a chunk must be so that few pumps are hot
     figures = stats.agg(F.sum("_cnt"), F.max("_cnt")).first()
     total, largest = int(figures[0] or 0), int(figures[1] or 0)
@@ -47,21 +46,17 @@ def _chunk_ids(df: DataFrame, key: str, ts: str, chunk_rows: int, max_hot: int)
     if largest <= chunk_rows:
         # no pump is split: recorded on the column so window passes can skip the halo branch
         return df.withColumn("_chunk", F.lit(0).cast("long").alias("_chunk", metadata={SINGLE_CHUNK: True})), False
-    hot = stats.where(F.col("_cnt") > chunk_rows).select(
-        key,
-        "_t0",
-        # time width giving about chunk_rows rows per chunk
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(chunk_rows)) / F.col("_cnt")).cast("long"),
-        ).alias("_width"),
+    hot = stats.where(F.col("_cnt") > chunk_rows)
+    # time quantiles fine enough for the largest pump; smaller ones use every few of them
+    parts = -(-largest // chunk_rows)
+    step = F.greatest(F.lit(1), F.floor(F.lit(parts) * F.lit(chunk_rows) / F.col("_cnt"))).cast("int")
+    shares = [i / parts for i in range(1, parts)]
+    cuts = df.join(F.broadcast(hot), key).groupBy(key, "_cnt").agg(F.percentile_approx(ts_us, shares, 20 * parts).alias("_all")).select(
+        key, F.array_distinct(F.filter("_all", lambda cut, at: (at + 1) % step == 0)).alias("_cuts")
     )
-    tagged = df.join(F.broadcast(hot), key, "left").withColumn(
-        "_chunk",
-        F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-            F.floor((ts_us - F.col("_t0")) / F.col("_width")).cast("long")
-        ),
-    ).drop("_t0", "_width")
+    tagged = df.join(F.broadcast(cuts), key, "left").withColumn(
+        "_chunk", F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut < ts_us))).cast("long")
+    ).drop("_cuts")
     return tagged, True
 
 

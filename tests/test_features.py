@@ -1,65 +1,89 @@
-"""Cleaning and window features against a pandas brute force, with and without hot-pump chunking."""
+"""Cleaning and window features against plain loops over each pump's positions, whole and in chunks."""
 
 from __future__ import annotations
 
+import math
 import os
+from collections import defaultdict
+from datetime import datetime, timedelta
+from statistics import fmean, median, stdev
 
-import numpy as np
-import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pumpwatch.operators.features import engineer_features
+from pumpwatch.operators.sequence import sequence_rows
+from pumpwatch.schemas import CHANNELS, INTERACTIONS
 from pumpwatch.sources.tables import read_table
 
-CH = ["vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h"]
 
+def value_at(known: dict[int, float], at: int) -> float | None:
+    """The value on the straight line between the known positions around ``at``; flat beyond them."""
+    left = max((i for i in known if i <= at), default=None)
+    right = min((i for i in known if i >= at), default=None)
+    if left is None or right is None:
+        return known.get(right if left is None else left)
+    return known[left] if left == right else known[left] + (known[right] - known[left]) * (at - left) / (right - left)
 
-def brute_force(raw: pd.DataFrame) -> pd.DataFrame:
-    df = raw[raw.asset_id.notna() & raw.reading_ts.notna()].drop_duplicates("reading_id").copy()
-    df = df.sort_values(["asset_id", "reading_ts", "reading_id"]).reset_index(drop=True)
-    for c in CH:
-        df[c] = df.groupby("asset_id")[c].transform(
-            lambda s: s.reset_index(drop=True).interpolate(method="linear", limit_direction="both").values
-        )
-        df[c] = df[c].fillna(df[c].median())
-    g = df.groupby("asset_id")
-    for c in CH:
-        for n in (4, 12, 24):
-            df[f"{c}_mean_{n}"] = g[c].transform(lambda s: s.rolling(n, min_periods=1).mean())
-            df[f"{c}_std_{n}"] = g[c].transform(lambda s: s.rolling(n, min_periods=1).std()).fillna(0.0)
-        for k in (1, 2, 3):
-            df[f"{c}_lag_{k}"] = g[c].shift(k)
-            df[f"{c}_lag_{k}"] = df.groupby("asset_id")[f"{c}_lag_{k}"].transform(lambda s: s.bfill())
-        df[f"{c}_rate"] = g[c].diff().fillna(0.0)
-        df[f"{c}_pct"] = g[c].pct_change(fill_method=None).replace([np.inf, -np.inf], 0.0).fillna(0.0)
-    df["temp_x_pressure"] = df.temperature_c * df.pressure_psi
-    df["vibration_x_temp"] = df.vibration_mm_s * df.temperature_c
-    df["vibration_x_pressure"] = df.vibration_mm_s * df.pressure_psi
-    df["flow_x_pressure"] = df.flow_rate_m3_h * df.pressure_psi
-    models = sorted(df.machine_model.dropna().unique())
-    df["machine_model_code"] = df.machine_model.map({m: i for i, m in enumerate(models)})
-    return df
 
-
-def compare(spark_pdf: pd.DataFrame, expected: pd.DataFrame) -> None:
-    a = spark_pdf.sort_values("reading_id").reset_index(drop=True)
-    b = expected.sort_values("reading_id").reset_index(drop=True)
-    assert len(a) == len(b)
-    assert (a.reading_id.values == b.reading_id.values).all()
-    for c in a.columns:
-        if a[c].dtype.kind == "f" or c == "machine_model_code":
-            x, y = a[c].astype(float).values, b[c].astype(float).values
-            assert (np.isnan(x) == np.isnan(y)).all(), c
-            assert np.nanmax(np.abs(x - y), initial=0.0) < 1e-6, c
+def expected_rows(readings: list[dict]) -> dict:
+    """reading_id -> feature name -> value, worked out one reading at a time."""
+    pumps = defaultdict(dict)
+    for r in readings:
+        if r["asset_id"] is not None and r["reading_ts"] is not None:
+            pumps[r["asset_id"]].setdefault(r["reading_id"], r)
+    histories = [sorted(p.values(), key=lambda r: (r["reading_ts"], r["reading_id"])) for p in pumps.values()]
+    series = {}
+    for c in CHANNELS:
+        for number, history in enumerate(histories):
+            known = {i: r[c] for i, r in enumerate(history) if r[c] is not None and not math.isnan(r[c])}
+            series[number, c] = [value_at(known, i) for i in range(len(history))]
+        fleet = median(v for number in range(len(histories)) for v in series[number, c] if v is not None)
+        for number in range(len(histories)):
+            series[number, c] = [fleet if v is None else v for v in series[number, c]]
+    models = sorted({r["machine_model"] for h in histories for r in h if r["machine_model"] is not None})
+    rows = {}
+    for number, history in enumerate(histories):
+        for i, reading in enumerate(history):
+            row = {"machine_model_code": models.index(reading["machine_model"]) if reading["machine_model"] is not None else None}
+            for c in CHANNELS:
+                v = series[number, c]
+                row[c] = v[i]
+                for n in (4, 12, 24):
+                    last = v[max(0, i + 1 - n) : i + 1]
+                    row[f"{c}_mean_{n}"], row[f"{c}_std_{n}"] = fmean(last), stdev(last) if len(last) > 1 else 0.0
+                for k in (1, 2, 3):
+                    row[f"{c}_lag_{k}"] = v[max(i - k, 0)] if len(v) > k else None
+                row[f"{c}_rate"] = v[i] - v[i - 1] if i else 0.0
+                row[f"{c}_pct"] = v[i] / v[i - 1] - 1 if i and v[i - 1] else 0.0
+            row |= {name: row[a] * row[b] for name, (a, b) in INTERACTIONS.items()}
+            rows[reading["reading_id"]] = row
+    return rows
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("chunk_rows", [2_000_000, 40])
-def test_features_match_brute_force(spark, request, which, chunk_rows):
+def test_features_match_plain_loops(spark, request, which, chunk_rows):
     folder = request.getfixturevalue(which)
-    got = engineer_features(read_table(spark, folder, "pump_readings"), chunk_rows=chunk_rows).toPandas()
-    raw = pd.read_parquet(os.path.join(folder, "pump_readings.parquet"))
-    compare(got, brute_force(raw))
+    got = engineer_features(read_table(spark, folder, "pump_readings"), chunk_rows=chunk_rows).collect()
+    expected = expected_rows(pq.read_table(os.path.join(folder, "pump_readings.parquet")).to_pylist())
+    assert len(got) == len(expected) and {r["reading_id"] for r in got} == set(expected)
+    for r in got:
+        for name, value in expected[r["reading_id"]].items():
+            assert (r[name] is None) == (value is None), name
+            assert value is None or math.isclose(r[name], value, rel_tol=1e-6, abs_tol=1e-6), name
+
+
+def test_burst_of_readings_is_split_by_rows(spark):
+    start = datetime(2024, 1, 1)
+    # made-up pump: one early reading, then 5000 within five seconds a year later
+    times = [start, *(start + timedelta(days=365, milliseconds=i) for i in range(5000))]
+    rows = spark.createDataFrame([(i, "hot", t, float(i)) for i, t in enumerate(times)], "reading_id long, asset_id string, reading_ts timestamp, v double")
+    seq = sequence_rows(rows, ["v"], chunk_rows=100)
+    sizes = [r["count"] for r in seq.groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 5001 and max(sizes) <= 200
+    assert seq.filter(F.col("_pos") != F.col("reading_id") + 1).isEmpty()
 
 
 def test_feature_pass_reuses_the_clean_partitioning(spark, small_dir):
