@@ -106,7 +106,8 @@ def train_survey_models(spark: SparkSession, folder: str) -> DataFrame:
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     rows = []
     for target, labels in [("health_status", cats["health_status"]), ("fault_type", cats["fault_type"])]:
-        model = RandomForestClassifier(numTrees=40, maxDepth=10, seed=42, labelCol=f"{target}_code").fit(train)
+        weighted = mm.balanced_weights(train, f"{target}_code")
+        model = RandomForestClassifier(numTrees=40, maxDepth=10, seed=42, labelCol=f"{target}_code", weightCol="weight").fit(weighted)
         pred = model.transform(test).select(
             F.element_at(F.array(*[F.lit(x) for x in labels]), F.col(f"{target}_code").cast("int") + 1).alias("truth"),
             F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("pred"),
@@ -124,10 +125,10 @@ def train_survey_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cv_f1(spark: SparkSession, folder: str) -> DataFrame:
-    """Stratified k-fold macro F1 of the forest classifier, k = min(5, smallest class)."""
+    """Stratified k-fold macro F1 of the forest classifier on the training rows, k = min(5, smallest class)."""
     _, feats, _ = _features(spark, folder)
     features = mm.model_features()
-    data = mm.filled_inputs(mm.labelled(feats), features)
+    data = mm.filled_inputs(mm.labelled(feats), features).where(F.col("split") == "train")
     smallest = data.groupBy("label").count().agg(F.min("count")).first()[0] or 0
     k = min(5, smallest)
     if k < 2:
@@ -145,10 +146,11 @@ def cv_f1(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cv_mae(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-fold (seeded hash) cross-validated MAE of the forest regressor."""
+    """Five-fold (seeded hash) cross-validated MAE of the forest regressor on the training rows."""
     _, feats, _ = _features(spark, folder)
     features = mm.model_features()
-    data = mm.hash_folds(mm.filled_inputs(mm.labelled(feats), features), 5, "reading_id").cache()
+    train = mm.filled_inputs(mm.labelled(feats), features).where(F.col("split") == "train")
+    data = mm.hash_folds(train, 5, "reading_id").cache()
     maes = []
     for fold in range(5):
         model = mm.fit_regressor(data.where(F.col("fold") != fold), features)
@@ -283,7 +285,9 @@ def score_latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     out.write.parquet(f"{run}/predictions")
     errors.write.parquet(f"{run}/errored_requests")
     scored = spark.read.parquet(f"{run}/predictions")
-    inputs = readings.join(scored.select("request_id", "asset_id", "reading_ts"), ["request_id", "asset_id", "reading_ts"], "left_semi")
+    # of readings with the same time the last one was scored
+    latest = Window.partitionBy("request_id", "asset_id").orderBy(F.desc("reading_ts"), F.desc("reading_no"))
+    inputs = readings.withColumn("_back", F.row_number().over(latest)).where(F.col("_back") == 1).drop("_back")
     audit_rows = inputs.join(scored, ["request_id", "asset_id", "reading_ts"]).select(
         "asset_id", "reading_ts", "machine_model", "location", "vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h",
         F.col("failure_state").alias("failure_state_predicted"), "confidence",

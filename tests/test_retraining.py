@@ -6,7 +6,8 @@ import tempfile
 
 import pytest
 
-from pumpwatch.ml.training import registry_table
+from pumpwatch.ml.training import promote, registry_table, rollback, scoring_model
+from pumpwatch.operators.registry import folded
 from pumpwatch.plans import models
 
 
@@ -17,7 +18,20 @@ def test_one_run_registers_one_version(spark, small_dir):
     new = set(after) - before
     assert len(new) == 1 and len(after) == len(set(after))
     metrics = {(r["model"], r["metric"]): r["value"] for r in rows}
-    assert (new.pop(), "classifier_test_accuracy") in metrics and ("current", "classifier_test_accuracy") in metrics
+    version = new.pop()
+    assert (version, "classifier_test_accuracy") in metrics and ("current", "classifier_test_accuracy") in metrics
+
+    # the new version can score and be promoted; versions without artifacts cannot
+    assert scoring_model(spark, small_dir, None, version).version == version
+    events = registry_table(spark, small_dir)
+    with pytest.raises(FileNotFoundError):
+        promote(spark, events, min(before))
+    with pytest.raises(ValueError, match="not registered"):
+        promote(spark, events, "never-registered")
+    promoted = events.unionByName(promote(spark, events, version))
+    assert folded(promoted).first()["stable"] == version
+    with pytest.raises(FileNotFoundError):
+        rollback(spark, promoted)
 
 
 def test_file_without_labels_is_refused(spark, small_dir):
