@@ -87,16 +87,18 @@ def _totals(soft: DataFrame, moves: list[np.ndarray]) -> tuple[np.ndarray, np.nd
     """Expected tokens per domain after ``moves``, and the tokens each two domains share."""
 
     def run(batches):
+        values = 0.0
         for batch in batches:
             if batch.num_rows:
                 posterior, tokens = _matrix(batch.column("posterior")), batch.column("tokens").to_numpy()
                 now = posterior.T @ (tokens * _rates(posterior, moves))
                 both = posterior.T @ (posterior * tokens[:, None])
-                values = np.concatenate([now, both.ravel()])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
+                values = values + np.concatenate([now, both.ravel()])
+        if np.ndim(values):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
 
     sums = soft.select("posterior", (F.col("n_words") * F.col("rows")).alias("tokens")).mapInArrow(run, "at long, value double")
-    values = np.array([row.value for row in sums.groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").collect()])
+    values = np.array([value for _, value in sorted(sums.groupBy("at").agg(F.sum("value")).collect())])
     domains = int((np.sqrt(1 + 4 * len(values)) - 1) / 2)
     return values[:domains], values[domains:].reshape(domains, domains)
 
