@@ -38,6 +38,18 @@ def classification_metrics(df: DataFrame, truth: str = "truth", pred: str = "pre
     return acc.crossJoin(macro).select("accuracy", "precision_macro", "recall_macro", "f1_macro", "n")
 
 
+def grouped_accuracy(df: DataFrame, keys: list[str], truth: str = "truth", pred: str = "pred") -> DataFrame:
+    """Accuracy and macro F1 per group, over the labels that the group's truths or predictions have."""
+    pairs = df.groupBy(*keys, F.col(truth).alias("t"), F.col(pred).alias("p")).agg(F.count("*").alias("c"))
+    hit = F.col("t") == F.col("p")
+    labels = F.explode(F.array_distinct(F.array("t", "p"))).alias("label")
+    per = pairs.select(*keys, labels, hit.alias("hit"), "c").groupBy(*keys, "label").agg(
+        F.sum(F.when(F.col("hit"), F.col("c")).otherwise(0)).alias("tp"), F.sum(F.when(~F.col("hit"), F.col("c")).otherwise(0)).alias("off"))
+    macro = per.groupBy(*keys).agg(F.avg(2 * F.col("tp") / (2 * F.col("tp") + F.col("off"))).alias("f1_macro"))
+    share = pairs.groupBy(*keys).agg((F.sum(F.when(hit, F.col("c")).otherwise(0)) / F.sum("c")).alias("accuracy"))
+    return share.join(macro, keys)
+
+
 def classification_report(df: DataFrame, truth: str = "truth", pred: str = "pred") -> DataFrame:
     per = _per_label(df, truth, pred)
     p, r, f1 = _prf(F.col("tp"), F.col("fp"), F.col("fn"))

@@ -163,7 +163,7 @@ def promote_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the monitoring jobs.
-_LOGGED_TS = ("CASE WHEN regexp_full_match(logged_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?([+]00:00)?') "
+LOGGED_TS_SQL = ("CASE WHEN regexp_full_match(logged_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?([+]00:00)?') "
               "THEN coalesce(try_strptime(regexp_replace(replace(logged_at, 'T', ' '), '[+]00:00$', ''), '%Y-%m-%d %H:%M:%S.%f'), "
               "try_strptime(regexp_replace(replace(logged_at, 'T', ' '), '[+]00:00$', ''), '%Y-%m-%d %H:%M:%S')) END")
 
@@ -188,7 +188,7 @@ FROM g
 """
 
 DAILY_LATENCY_P95_SQL = """
-WITH p AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit),
+WITH p AS (SELECT *, """ + LOGGED_TS_SQL + """ AS ts FROM prediction_audit),
 r AS (SELECT ts::DATE AS day, inference_latency_ms, row_number() OVER (PARTITION BY ts::DATE ORDER BY audit_id DESC) AS rk FROM p WHERE ts IS NOT NULL),
 g AS (SELECT day, count(*) AS n, list_sort(list(inference_latency_ms)) AS xs FROM r WHERE rk <= 500 GROUP BY day)
 SELECT day, n::BIGINT AS n, CASE WHEN n >= 20 THEN round(""" + _exclusive_p95("xs") + """, 2) END AS p95_latency_ms FROM g
@@ -212,7 +212,7 @@ SELECT *, (SELECT count(*) FROM prediction_audit)::BIGINT AS total FROM predicti
 """
 
 PREDICTION_MIX_DRIFT_SQL = """
-WITH p AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit),
+WITH p AS (SELECT *, """ + LOGGED_TS_SQL + """ AS ts FROM prediction_audit),
 r AS (SELECT *, ts >= TIMESTAMP '2026-05-31 00:00:00' AS live FROM p WHERE predicted_class IS NOT NULL AND ts IS NOT NULL),
 per AS (SELECT live, count(*) AS n, avg(confidence) AS conf, avg(rul_hours) AS rul FROM r GROUP BY live),
 mix AS (SELECT predicted_class, count(*) FILTER (WHERE live) AS lc, count(*) FILTER (WHERE NOT live) AS rc FROM r GROUP BY predicted_class),
@@ -319,7 +319,7 @@ ref AS (SELECT DISTINCT 'machine_model' AS column_name, machine_model AS value F
 """
 
 NEW_CATEGORIES_SQL = "WITH " + _REFERENCE_VALUES + """
-, live AS (SELECT """ + _LOGGED_TS + """ AS ts, """ + _logged_text("Machine_Model") + """ AS mm, """ + _logged_text("Location") + """ AS loc FROM prediction_audit),
+, live AS (SELECT """ + LOGGED_TS_SQL + """ AS ts, """ + _logged_text("Machine_Model") + """ AS mm, """ + _logged_text("Location") + """ AS loc FROM prediction_audit),
 l AS (SELECT 'machine_model' AS column_name, mm AS value, ts FROM live WHERE ts >= TIMESTAMP '2026-05-31 00:00:00' AND mm IS NOT NULL
       UNION ALL SELECT 'location', loc, ts FROM live WHERE ts >= TIMESTAMP '2026-05-31 00:00:00' AND loc IS NOT NULL)
 SELECT column_name, value, count(*)::BIGINT AS n_live, min(ts) AS first_seen FROM l
@@ -338,7 +338,7 @@ FROM a LEFT JOIN codes m ON m.column_name = 'machine_model' AND m.value = a.mm
 """
 
 AUDIT_EXPLORER_SQL = """
-WITH p AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit)
+WITH p AS (SELECT *, """ + LOGGED_TS_SQL + """ AS ts FROM prediction_audit)
 SELECT audit_id, logged_at, asset_id, input_features, predicted_class, predicted_state, confidence, rul_hours, model_version, inference_latency_ms,
   coalesce(""" + _logged_text("Machine_Model") + """, '') AS machine_model, coalesce(""" + _logged_text("Location") + """, '') AS location,
   CASE WHEN ts IS NULL THEN logged_at ELSE strftime(ts + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S') || ' IST' END AS logged_at_ist,
@@ -386,7 +386,7 @@ FROM cs GROUP BY feature
 """
 
 DRIFT_REPORT_SQL = _REF_CLEAN + """
-, live AS (SELECT *, """ + _LOGGED_TS + """ AS ts FROM prediction_audit),
+, live AS (SELECT *, """ + LOGGED_TS_SQL + """ AS ts FROM prediction_audit),
 lv AS (SELECT * FROM live WHERE ts >= TIMESTAMP '2026-05-31 00:00:00'),
 ll AS (SELECT * FROM (""" + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, " + _logged_channel(k) + " AS v FROM lv"
