@@ -48,6 +48,53 @@ def folded(events: DataFrame) -> DataFrame:
     )
 
 
+# What a stored version needs before it may score.
+ARTIFACTS = ["classifier", "regressor", "scaler", "encoders", "feature_list", "class_names", "feature_config"]
+
+
+def _switch(acc, e):
+    action, v = e["action"], e["model_version"]
+    known = F.coalesce(F.array_contains(acc["reg"], v), F.lit(False))
+    first = (action == "register") & v.isNotNull() & (F.size(acc["reg"]) == 0)
+    target = F.when(action == "promote", v).otherwise(F.try_element_at(acc["hist"], F.lit(-2)))
+    reason = (
+        F.when((action == "promote") & ~known, "unknown_version")
+        .when((action == "rollback") & target.isNull(), "no_previous_version")
+        .when(~F.array_contains("complete", target), "missing_artifacts")
+        .otherwise("")
+    )
+    hist = (
+        F.when(first, F.array(v))
+        .when((action == "promote") & (reason == ""), F.array_append(acc["hist"], v))
+        .when((action == "rollback") & (reason == ""), F.slice(acc["hist"], 1, F.size(acc["hist"]) - 1))
+        .otherwise(acc["hist"])
+    )
+    request = F.struct(
+        e["event_id"].alias("event_id"), action.alias("action"), target.alias("target_version"), reason.alias("reason"),
+        F.try_element_at(acc["hist"], F.lit(-1)).alias("stable_before"), F.try_element_at(hist, F.lit(-1)).alias("stable_after"),
+    )
+    return F.struct(
+        F.when((action == "register") & v.isNotNull(), F.array_append(acc["reg"], v)).otherwise(acc["reg"]).alias("reg"), hist.alias("hist"),
+        F.when(action.isin("promote", "rollback"), F.array_append(acc["requests"], request)).otherwise(acc["requests"]).alias("requests"),
+    )
+
+
+def stable_changes(events: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """One row per promote or rollback in ``events``: what it asked for, whether it holds, and the stable version around it.
+
+    ``artifacts`` (model_version, artifact) lists what is stored. A version that lacks any of
+    ``ARTIFACTS`` never becomes stable by request, and a refused request changes nothing.
+    """
+    whole = artifacts.where(F.col("artifact").isin(ARTIFACTS)).groupBy("model_version").agg(F.countDistinct("artifact").alias("n"))
+    complete = whole.where(F.col("n") == len(ARTIFACTS)).agg(F.collect_list("model_version").alias("complete"))
+    ordered = events.agg(F.array_sort(F.collect_list(F.struct("event_id", "action", "model_version"))).alias("ev"))
+    texts = F.array().cast("array<string>")
+    requests = "array<struct<event_id:bigint,action:string,target_version:string,reason:string,stable_before:string,stable_after:string>>"
+    zero = F.struct(texts.alias("reg"), texts.alias("hist"), F.array().cast(requests).alias("requests"))
+    rows = ordered.crossJoin(complete).select(F.inline(F.aggregate("ev", zero, _switch)["requests"]))
+    return rows.select("event_id", "action", "target_version", (F.col("reason") == "").alias("accepted"), "reason", "stable_before", "stable_after")
+
+
 def _registered(events: DataFrame) -> DataFrame:
     return events.where((F.col("action") == "register") & F.col("model_version").isNotNull())
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pumpwatch.functions.columns import utc_literal
+from pumpwatch.functions.columns import band_code, code_band, psi_band, utc_literal
 from pumpwatch.operators import audit as aud
 from pumpwatch.operators import drift
 from pumpwatch.operators import registry as reg
@@ -21,7 +21,7 @@ from pumpwatch.plans.common import (
     write_side_output,
 )
 from pumpwatch.plans.quality import ACCEPTED_REQUEST_READINGS_SQL
-from pumpwatch.schemas import CHANNELS
+from pumpwatch.schemas import CHANNEL_DISPLAY, CHANNELS
 from pumpwatch.sources import requests as req
 from pumpwatch.sources.tables import read_table
 
@@ -78,6 +78,52 @@ def _live(spark: SparkSession, folder: str, ref_end: str) -> DataFrame:
     return parsed.where(F.col("logged_ts") >= utc_literal(ref_end))
 
 
+def apply_version_requests(events: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Decide every promote and rollback in ``events`` by the stored ``artifacts``, and store the registry without the refused ones.
+
+    The stored table is what ``operators.registry.folded`` reads the stable version from.
+    """
+    spark = events.sparkSession
+    decided = reg.stable_changes(events, artifacts)
+    accepted = events.join(decided.where("NOT accepted"), "event_id", "left_anti")
+    write_side_output(spark, accepted, "registry", "accepted")
+    return decided
+
+
+def model_version_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of every model version's logged inputs from the reference stored with that version.
+
+    One row per version and feature with a reference and enough live values; a version
+    without any reference gives one row that says 'unavailable'.
+    """
+    log = audit_log(spark, folder)
+    logged = aud.with_inputs(log)
+    key = F.struct("model_version", "feature").alias("feature")
+    numbers = F.array(*[F.struct(F.lit(CHANNEL_DISPLAY[c]).alias("feature"), aud.audit_channel(c).alias("value")) for c in CHANNELS])
+    texts = F.array(*[F.struct(F.lit(n).alias("feature"), F.col("inp")[n].alias("v")) for n in ("Machine_Model", "Location")])
+    live = logged.select("model_version", F.inline(numbers)).where("value IS NOT NULL").select(key, "value")
+    live_texts = logged.select("model_version", F.inline(texts)).where("v IS NOT NULL").select(key, "v")
+
+    # a reference meets the log only where both have the feature: shares of nothing are undefined
+    stored = read_table(spark, folder, "drift_references").dropDuplicates(["model_version", "feature"])
+    categories = read_table(spark, folder, "category_references").dropDuplicates(["model_version", "feature", "category"])
+    numeric = stored.select(key, F.lit("numeric").alias("kind"), "bin_edges", "bin_freq", "mean", "sample").join(live.select("feature").distinct(), "feature", "left_semi")
+    categorical = categories.groupBy(key).agg(F.collect_list("category").alias("categories"), F.collect_list("share").alias("frequencies"))
+    sample = drift.value_counts_long(numeric.select("feature", F.explode("sample").alias("value")))
+    rows = drift.numeric_drift(numeric, live.join(numeric, "feature", "left_semi"), sample).unionByName(
+        drift.categorical_drift(categorical.withColumn("kind", F.lit("categorical")), live_texts.join(categorical, "feature", "left_semi"))
+    )
+    status = psi_band(F.col("psi"))
+    worst = code_band(F.max(band_code(status)).over(Window.partitionBy("feature.model_version")))
+    report = rows.select(
+        "feature.model_version", "feature.feature", "psi", status.alias("drift_status"), F.round("ks_statistic", 4).alias("ks_statistic"),
+        "reference_mean", "live_mean", "n_live_samples", "new_categories", worst.alias("overall_status"),
+    )
+    versions = stored.select("model_version").union(categories.select("model_version")).distinct()
+    without = log.join(versions, "model_version", "left_anti").groupBy("model_version").agg(F.count("*").alias("n_live_samples"))
+    return report.unionByName(without.withColumn("overall_status", F.lit("unavailable")), allowMissingColumns=True)
+
+
 def safe_encode(spark: SparkSession, folder: str, ref_end: str = REF_END) -> DataFrame:
     """Codes fitted on reference telemetry applied to logged inputs; unknown or missing -> 0."""
     ref = _reference(spark, folder, ref_end)
@@ -425,3 +471,42 @@ SELECT feature, kind, psi, drift_status, ks_statistic, reference_mean, live_mean
        WHEN 2 THEN 'significant' WHEN 1 THEN 'moderate' ELSE 'none' END AS overall_status
 FROM st
 """
+
+MODEL_VERSION_DRIFT_SQL = "WITH live AS (" + " UNION ALL ".join(
+    f"SELECT model_version, '{k}' AS feature, " + _logged_channel(k) + " AS v FROM prediction_audit" for k in CHANNEL_DISPLAY.values()
+) + """),
+texts AS (SELECT model_version, 'Machine_Model' AS feature, """ + _logged_text("Machine_Model") + """ AS v FROM prediction_audit
+          UNION ALL SELECT model_version, 'Location', """ + _logged_text("Location") + """ FROM prediction_audit),
+ref AS (SELECT DISTINCT ON (model_version, feature) * FROM drift_references),
+cref AS (SELECT DISTINCT model_version, feature, category AS v, share AS r FROM category_references),
+l AS (SELECT model_version, feature, v, count(*) OVER (PARTITION BY model_version, feature) AS n, avg(v) OVER (PARTITION BY model_version, feature) AS live_mean,
+             bin_edges AS e FROM live JOIN ref USING (model_version, feature) WHERE v IS NOT NULL),
+b AS (SELECT model_version, feature, n, live_mean, least(len(list_filter(e, lambda x: x <= greatest(v, e[1]))), len(e) - 1) AS b, count(*) AS c FROM l WHERE n >= 50 GROUP BY ALL),
+bins AS (SELECT model_version, feature, unnest(bin_freq) AS r, unnest(range(1, len(bin_freq) + 1)) AS b FROM ref),
+heads AS (SELECT DISTINCT model_version, feature, n, live_mean FROM b),
+shares AS (SELECT heads.*, greatest(r, 1e-6) AS r, greatest(coalesce(c, 0) / heads.n, 1e-6) AS s
+           FROM heads JOIN bins USING (model_version, feature) LEFT JOIN b USING (model_version, feature, b)),
+both_ AS (SELECT model_version, feature, v, 0 AS a, 1 AS l FROM l UNION ALL SELECT model_version, feature, unnest(sample), 1, 0 FROM ref),
+steps AS (SELECT model_version, feature, v, sum(a) AS a, sum(l) AS l FROM both_ GROUP BY ALL),
+cdf AS (SELECT model_version, feature, sum(a) OVER w / sum(a) OVER g - sum(l) OVER w / sum(l) OVER g AS gap
+        FROM steps WINDOW w AS (PARTITION BY model_version, feature ORDER BY v), g AS (PARTITION BY model_version, feature)),
+ks AS (SELECT model_version, feature, round(max(abs(gap)), 4) AS ks FROM cdf GROUP BY ALL),
+num AS (SELECT model_version, feature, round(sum((s - r) * ln(s / r)), 4) AS psi, any_value(ks) AS ks_statistic, round(any_value(mean), 3) AS reference_mean,
+               round(any_value(live_mean), 3) AS live_mean, any_value(n) AS n_live_samples, NULL::VARCHAR[] AS new_categories
+        FROM shares JOIN ks USING (model_version, feature) JOIN ref USING (model_version, feature) GROUP BY model_version, feature),
+tc AS (SELECT model_version, feature, v, count(*) AS c FROM texts WHERE v IS NOT NULL GROUP BY ALL),
+tn AS (SELECT model_version, feature, sum(c) AS n FROM tc SEMI JOIN cref USING (model_version, feature) GROUP BY ALL HAVING sum(c) >= 50),
+u AS (SELECT model_version, feature, v, r, greatest(coalesce(c, 0) / n, 1e-6) AS s, greatest(coalesce(r, 0), 1e-6) AS q, n
+      FROM (SELECT * FROM cref FULL JOIN tc USING (model_version, feature, v)) JOIN tn USING (model_version, feature)),
+cat AS (SELECT model_version, feature, round(sum((s - q) * ln(s / q)), 4) AS psi, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, any_value(n),
+               coalesce(list_sort(list(v) FILTER (WHERE r IS NULL)), []) FROM u GROUP BY model_version, feature),
+rows_ AS (SELECT *, CASE WHEN psi >= 0.25 THEN 'significant' WHEN psi >= 0.10 THEN 'moderate' ELSE 'none' END AS drift_status
+          FROM (SELECT * FROM num UNION ALL SELECT * FROM cat))
+SELECT model_version, feature, psi, drift_status, ks_statistic, reference_mean, live_mean, n_live_samples::BIGINT AS n_live_samples, new_categories,
+       CASE max(psi) OVER (PARTITION BY model_version) >= 0.25 WHEN true THEN 'significant'
+            ELSE CASE max(psi) OVER (PARTITION BY model_version) >= 0.10 WHEN true THEN 'moderate' ELSE 'none' END END AS overall_status
+FROM rows_
+UNION ALL
+SELECT model_version, NULL, NULL, NULL, NULL, NULL, NULL, count(*), NULL, 'unavailable' FROM prediction_audit
+WHERE model_version NOT IN (SELECT model_version FROM drift_references UNION SELECT model_version FROM category_references) GROUP BY model_version
+"""

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["pump_readings", "pump_assets", "reading_uploads", "reading_requests", "fault_survey",
-          "prediction_audit", "batch_predictions", "registry_events"]
+          "prediction_audit", "batch_predictions", "registry_events", "drift_references", "category_references"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
