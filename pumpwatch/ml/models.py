@@ -150,6 +150,8 @@ class Artifacts:
     baseline: dict[str, list[float]]
     medians: dict[str, float | None]
     metrics: dict[str, float] = field(default_factory=dict)
+    # mean of every feature over a seeded sample of training rows: what attributions compare with
+    background: dict[str, float] = field(default_factory=dict)
     classifier_name: str = "random_forest"
     regressor_name: str = "random_forest"
     classifier: PipelineModel | None = None

@@ -30,19 +30,27 @@ def with_inputs(audit: DataFrame) -> DataFrame:
     return audit.withColumn("inp", inp).withColumn("logged_ts", parse_audit_ts(F.col("logged_at")))
 
 
-def audit_rows(scored: DataFrame, *keep: str) -> DataFrame:
-    """Log rows of scored readings, as the audit reports read them, after the columns ``keep``."""
+def next_audit_id(log: DataFrame) -> int:
+    """A number above all audit_id in ``log``; one job at a time may append to a log."""
+    return (log.agg(F.max("audit_id")).first()[0] or 0) + 1
+
+
+def audit_rows(scored: DataFrame, *keep: str, first_id: int = 1, latency_ms: float | None = None) -> DataFrame:
+    """Log rows of scored readings, as the audit reports read them, after the columns ``keep``.
+
+    audit_id counts up from ``first_id`` with gaps; ``latency_ms`` is the run's time per row.
+    """
     names = [CHANNEL_DISPLAY[c] for c in CHANNELS]
     inputs = F.struct(
         *[F.col(c).alias(n) for c, n in zip(CHANNELS, names)], F.col("machine_model").alias("Machine_Model"), F.col("location").alias("Location")
     )
     classes = F.array(*[F.lit(n) for n in HEALTH_CLASSES])
     return scored.select(
-        *keep, render_in_zone(F.col("reading_ts"), "UTC", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("logged_at"), "asset_id",
+        *keep, (F.monotonically_increasing_id() + first_id).alias("audit_id"), render_in_zone(F.col("reading_ts"), "UTC", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("logged_at"), "asset_id",
         logged_inputs_json(inputs, names).alias("input_features"),
         (F.array_position(classes, F.col("failure_state_predicted")) - 1).cast("int").alias("predicted_class"),
         F.col("failure_state_predicted").alias("predicted_state"), "confidence", F.col("rul_hours_predicted").alias("rul_hours"),
-        "model_version",
+        "model_version", F.lit(latency_ms).cast("double").alias("inference_latency_ms"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -14,16 +16,18 @@ from pumpwatch.ml import scoring
 from pumpwatch.ml import training as tr
 from pumpwatch.operators import metrics as mx
 from pumpwatch.operators import profile
-from pumpwatch.operators.audit import audit_rows
+from pumpwatch.operators.audit import audit_rows, next_audit_id
 from pumpwatch.operators.drift import drift_reference
+from pumpwatch.operators.encode import code_of
+from pumpwatch.operators.registry import folded
+from pumpwatch.operators.rules import estimated_replacement, recommended_action, rul_severity
 from pumpwatch.operators.selection import correlation_prune
-from pumpwatch.plans.common import REF_END, raw_readings, reference_period
+from pumpwatch.plans.common import AS_OF, REF_END, raw_readings, reference_period
 from pumpwatch.plans.telemetry import candidate_features
-from pumpwatch.schemas import HEALTH_CLASSES
-from pumpwatch.session import fresh_path, shared_path
+from pumpwatch.schemas import AUDIT_SCHEMA, CHANNELS, HEALTH_CLASSES, READING_COLUMNS
+from pumpwatch.session import fresh_path, path_exists, shared_path
 from pumpwatch.sources import requests as req
 from pumpwatch.sources import uploads as upl
-from pumpwatch.schemas import READING_COLUMNS
 from pumpwatch.sources.tables import read_table, require_columns, require_rows
 
 TOP_K = 15
@@ -95,8 +99,6 @@ def train_survey_models(spark: SparkSession, folder: str) -> DataFrame:
     df = survey(spark, folder)
     split = stratified_assign(df, "health_status", "record_id", 42, 0.2)
     cats = {c: fitted_labels(df, c) for c in ["machine_model", "location", "health_status", "fault_type"]}
-    from pumpwatch.operators.encode import code_of
-
     enc = split.select(
         "*", *[code_of(F.col(c), labels).cast("double").alias(f"{c}_code") for c, labels in cats.items()]
     )
@@ -256,24 +258,66 @@ def _binned_information(data: DataFrame, cols: list[str], target: str) -> dict[s
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Score accepted uploads; write CSV with header, append audit rows, return predictions."""
-    from pumpwatch.plans.common import AS_OF
-
     art = _model(spark, folder)
     accepted, _rejected = upl.ingest_uploads(read_table(spark, folder, "reading_uploads"), AS_OF)
     preds, warnings = scoring.score_batch(accepted, art)
     run = fresh_path(spark, "scored_batches")
+    start = time.monotonic()
     preds.write.parquet(f"{run}/predictions")
+    seconds = time.monotonic() - start
     out = spark.read.parquet(f"{run}/predictions")
     out.write.option("header", True).csv(f"{run}/csv")
     warnings.write.parquet(f"{run}/warnings")
-    append_audit(spark, out, run_id=run.rsplit("/", 1)[-1])
+    append_audit(spark, out, run.rsplit("/", 1)[-1], seconds)
     return out
 
 
-def append_audit(spark: SparkSession, scored: DataFrame, run_id: str) -> None:
-    """One audit row per scored row, written as this run's partition (rerun-safe overwrite)."""
-    rows = audit_rows(scored.withColumn("run_id", F.lit(run_id)), "run_id")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(shared_path(spark, "audit"))
+def append_audit(spark: SparkSession, scored: DataFrame, run_id: str, seconds: float) -> None:
+    """One audit row per scored row, written as this run's partition (rerun-safe overwrite).
+
+    ``seconds`` is how long scoring took; each row logs its share of it.
+    """
+    log = shared_path(spark, "audit")
+    first_id = next_audit_id(spark.read.schema(AUDIT_SCHEMA).parquet(log)) if path_exists(spark, log) else 1
+    rows = audit_rows(scored.withColumn("run_id", F.lit(run_id)), "run_id", first_id=first_id, latency_ms=1000 * seconds / max(scored.count(), 1))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log)
+
+
+def _fleet(spark: SparkSession, folder: str, version: str | None) -> tuple[DataFrame, mm.Artifacts]:
+    """Every pump's latest reading with features from its whole history, and the version that scores it."""
+    if version is not None and version not in folded(tr.registry_table(spark, folder)).first()["reg"]:
+        raise ValueError(f"Model version {version} is not registered")
+    art = tr.scoring_model(spark, folder, raw_readings(spark, folder), version)
+    _, feats, _ = _features(spark, folder)
+    latest = Window.partitionBy("asset_id").orderBy(F.desc("reading_ts"), F.desc("reading_id"))
+    last = feats.withColumn("_back", F.row_number().over(latest)).where(F.col("_back") == 1).drop("_back")
+    return last.withColumn("machine_model_code", code_of(F.col("machine_model"), art.model_labels)), art
+
+
+def score_fleet(spark: SparkSession, folder: str, as_of: str = AS_OF, model_version: str | None = None) -> DataFrame:
+    """The maintenance plan: every pump's latest reading scored by the stable or the named version.
+
+    Stores the plan and appends one audit row per pump. A version that is not registered is refused.
+    """
+    last, art = _fleet(spark, folder, model_version)
+    rul = F.col("rul_rule")
+    plan = scoring.score_features(last, art).select(
+        "asset_id", "reading_id", "reading_ts", "machine_model", "location", F.col("pred_state").alias("failure_state_predicted"), "confidence",
+        rul.alias("rul_hours_predicted"), "diagnosed_fault", recommended_action(rul_severity(rul)).alias("recommended_action"),
+        estimated_replacement(as_of, rul).alias("estimated_replacement"), F.lit(art.version).alias("model_version"), *CHANNELS,
+    )
+    run = fresh_path(spark, "maintenance_plans")
+    start = time.monotonic()
+    plan.write.parquet(run)
+    seconds = time.monotonic() - start
+    written = spark.read.parquet(run)
+    append_audit(spark, written, run.rsplit("/", 1)[-1], seconds)
+    return written.drop(*CHANNELS)
+
+
+def remaining_life_reasons(spark: SparkSession, folder: str, model_version: str | None = None) -> DataFrame:
+    """For each pump of the maintenance plan, the eight features that move its predicted remaining life most."""
+    return scoring.remaining_life_reasons(*_fleet(spark, folder, model_version))
 
 
 def score_latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,18 +326,20 @@ def score_latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     readings, _rejected = req.ingest_requests(read_table(spark, folder, "reading_requests"))
     out, errors = scoring.score_latest(readings, art)
     run = fresh_path(spark, "scored_latest")
+    start = time.monotonic()
     out.write.parquet(f"{run}/predictions")
+    seconds = time.monotonic() - start
     errors.write.parquet(f"{run}/errored_requests")
     scored = spark.read.parquet(f"{run}/predictions")
     # of readings with the same time the last one was scored
     latest = Window.partitionBy("request_id", "asset_id").orderBy(F.desc("reading_ts"), F.desc("reading_no"))
     inputs = readings.withColumn("_back", F.row_number().over(latest)).where(F.col("_back") == 1).drop("_back")
-    audit_rows = inputs.join(scored, ["request_id", "asset_id", "reading_ts"]).select(
+    logged = inputs.join(scored, ["request_id", "asset_id", "reading_ts"]).select(
         "asset_id", "reading_ts", "machine_model", "location", "vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h",
         F.col("failure_state").alias("failure_state_predicted"), "confidence",
         F.col("remaining_useful_life").alias("rul_hours_predicted"), F.lit(art.version).alias("model_version"),
     )
-    append_audit(spark, audit_rows, run_id=run.rsplit("/", 1)[-1])
+    append_audit(spark, logged, run.rsplit("/", 1)[-1], seconds)
     return scored
 
 
@@ -328,15 +374,12 @@ def occlusion_attribution(spark: SparkSession, folder: str) -> DataFrame:
     art = _model(spark, folder)
     _, feats, _ = _features(spark, folder)
     data = mm.filled_inputs(feats, art.features)
-    means = _background_means(spark, folder, data, art.features)
+    means = _background_means(data, art.features)
     return occlusion(data, art, means)
 
 
-def _background_means(spark: SparkSession, folder: str, data: DataFrame, features: list[str]) -> dict[str, float]:
-    pop = data.where(F.col("reading_ts") < utc_literal(REF_END))
-    bg = pop.withColumn("_h", F.xxhash64("reading_id", F.lit(42))).orderBy("_h", "reading_id").limit(500)
-    row = bg.agg(*[F.avg(f).alias(f) for f in features]).first()
-    return {f: float(row[f]) if row[f] is not None else 0.0 for f in features}
+def _background_means(data: DataFrame, features: list[str]) -> dict[str, float]:
+    return tr.background_means(data.where(F.col("reading_ts") < utc_literal(REF_END)), features)
 
 
 def occlusion(data: DataFrame, art: mm.Artifacts, means: dict[str, float]) -> DataFrame:
@@ -381,7 +424,7 @@ def global_impact(spark: SparkSession, folder: str) -> DataFrame:
     art = _model(spark, folder)
     _, feats, _ = _features(spark, folder)
     data = mm.filled_inputs(feats, art.features)
-    means = _background_means(spark, folder, data, art.features)
+    means = _background_means(data, art.features)
     bg = data.where(F.col("reading_ts") < utc_literal(REF_END)).withColumn("_h", F.xxhash64("reading_id", F.lit(42))).orderBy("_h", "reading_id").limit(500).drop("_h")
     att = occlusion(bg, art, means)
     return att.groupBy("feature").agg(
