@@ -152,6 +152,8 @@ class Artifacts:
     metrics: dict[str, float] = field(default_factory=dict)
     # mean of every feature over a seeded sample of training rows: what attributions compare with
     background: dict[str, float] = field(default_factory=dict)
+    # channel -> mean and population std of the training rows
+    scaler: dict[str, list[float]] = field(default_factory=dict)
     classifier_name: str = "random_forest"
     regressor_name: str = "random_forest"
     classifier: PipelineModel | None = None

@@ -361,7 +361,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(same, 0).otherwise(1)).cast("long").alias("n_mismatched"),
     ).select(
         F.lit(art.version).alias("model_version"), "n_rows", "n_mismatched", (F.col("n_mismatched") == 0).alias("identical"),
-        F.lit(back.features == art.features and back.model_labels == art.model_labels and back.baseline == art.baseline).alias("metadata_identical"),
+        F.lit(all(getattr(back, name) == getattr(art, name) for name in ("features", "model_labels", "baseline", "background", "scaler"))).alias("metadata_identical"),
     )
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pumpwatch.ml.models import filled_inputs
+from pumpwatch.ml.models import Artifacts, filled_inputs
+from pumpwatch.ml.training import saved_version
 from pumpwatch.plans import models, quality, telemetry
-from pumpwatch.schemas import AUDIT_COLUMNS
+from pumpwatch.schemas import AUDIT_COLUMNS, CHANNELS
 from pumpwatch.session import shared_path
 
 
@@ -71,3 +72,10 @@ def test_reasons_are_the_changes_that_the_model_shows(spark, small_dir):
     without = one.withColumn(found[0].feature, F.lit(art.background[found[0].feature]))
     whole, rest = (art.regressor.transform(x).first()["rul_pred"] for x in (one, without))
     assert abs(whole - rest - found[0].contribution) < 1e-3
+
+
+def test_reloaded_version_predicts_the_same(spark, small_dir):
+    row = models.model_roundtrip(spark, small_dir).first()
+    assert row.n_rows > 0 and row.n_mismatched == 0 and row.identical and row.metadata_identical
+    saved = Artifacts.load(saved_version(spark, row.model_version))
+    assert sorted(saved.scaler) == sorted(CHANNELS) and all(std > 0 for _, std in saved.scaler.values())
