@@ -1,50 +1,98 @@
-"""Repeated passages of three or more lines, removed wherever they come again.
+"""Repeated passages of three or more lines or sentences, removed wherever they come again.
 
-Every three consecutive lines with text form a window, so windows overlap. A window that
-occurs more than once stays where it comes first, by doc_id and position; the lines of its
+Texts are cut at line feeds and sentence ends. Every three consecutive pieces with text form
+a window, so windows overlap; where sentences run over several lines, every three whole
+sentences form one too, so a passage is found however it is wrapped. A window that
+occurs more than once stays where it comes first, by doc_id and position; the pieces of its
 later occurrences are removed, overlapping ones together. Only hashes and positions of
 repeated windows are joined, and each document's text travels once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.llm.storage import content_key
 
 WINDOW = 3
 
+BLANKS = " \t\r\n"
+# What ends a sentence, with closing quotes and brackets.
+STOP = r"""[.!?…。！？]["'”’»)\]」』）]{0,2}"""
+# Between pieces; the line feed or blank after a piece belongs to it. Few places pass the first condition.
+CUT = rf"""(?<!\w)(?:(?<=\n)|(?<=[ \t])(?<={STOP}[ \t])(?=[ \t]*\S)|(?<=[。！？][”’」』）]?)(?=[^\s”’」』）]))"""
+
 
 def _hashes(*values) -> list:
     """Two independent 64-bit hashes: no chance meetings among trillions of windows."""
     return [F.xxhash64(*values), F.xxhash64(F.lit("second"), *values)]
 
 
+def _pieces(text: Column | str) -> Column:
+    return F.split(text, CUT, -1)
+
+
+def _runs(units: Column | str) -> Column:
+    """Every WINDOW consecutive ones of ``units`` (first, last, n, hash) as (first, last, n, hashes)."""
+    shifted = [F.slice(units, i + 1, F.greatest(F.size(units) - (WINDOW - 1), F.lit(0))).alias(f"u{i}") for i in range(WINDOW)]
+    return F.transform(F.arrays_zip(*shifted), lambda w: F.struct(
+        w["u0"]["first"].alias("first"), w[f"u{WINDOW - 1}"]["last"].alias("last"),
+        sum(w[f"u{i}"]["n"] for i in range(WINDOW)).alias("n"), F.array(*(w[f"u{i}"]["hash"] for i in range(WINDOW))).alias("hashes")))
+
+
 def _windows(docs: DataFrame) -> DataFrame:
-    """(doc, first, last, h1, h2): each window's document, line numbers and content."""
-    lines = F.filter(
-        F.transform(F.split("text", "\n", -1), lambda line, at: F.struct(at.alias("at"), F.trim(line).alias("line"))),
-        lambda line: line["line"] != "",
-    )
-    hashed = docs.select("doc", lines.alias("lines")).filter(F.size("lines") >= WINDOW).select(
-        "doc", F.transform("lines", lambda line: F.struct(line["at"].alias("at"), F.struct(*_hashes(line["line"])).alias("hash"))).alias("lines")
-    )
-    size = F.size("lines") - (WINDOW - 1)
-    shifted = [F.slice("lines", i + 1, size).alias(f"l{i}") for i in range(WINDOW)]
-    rows = hashed.select("doc", F.explode(F.arrays_zip(*shifted)).alias("w"))
-    h1, h2 = _hashes(*(F.col(f"w.l{i}.hash") for i in range(WINDOW)))
-    return rows.select("doc", F.col("w.l0.at").alias("first"), F.col(f"w.l{WINDOW - 1}.at").alias("last"), h1.alias("h1"), h2.alias("h2"))
+    """(doc, first, last, h1, h2): each window's document, piece numbers and content."""
+    def unit(first: Column, last: Column, n: Column, text: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), n.alias("n"), F.struct(*_hashes(text)).alias("hash"))
+
+    cut = docs.select("doc", F.transform(_pieces("text"), lambda piece: F.btrim(piece, F.lit(BLANKS))).alias("all"))
+    # a sentence also ends where a blank line or the text's end follows
+    numbered = F.transform("all", lambda piece, at: F.struct(
+        at.alias("at"), piece.alias("text"), (piece.rlike(STOP + "$") | (F.coalesce(F.get("all", at + 1), F.lit("")) == "")).alias("ends")))
+    pieces = cut.select("doc", F.filter(numbered, lambda piece: piece["text"] != "").alias("pieces"))
+    ends = F.filter(F.transform("pieces", lambda piece, i: F.when(piece["ends"], i + 1)), lambda end: end.isNotNull())
+    spans = pieces.select("doc", "pieces", F.concat(F.array(F.lit(0)), ends).alias("ends"))
+
+    def sentence(end: Column, i: Column) -> Column:
+        after = F.get("ends", i + 1)
+        own = F.slice("pieces", end + 1, after - end)
+        return unit(F.get("pieces", end)["at"], F.get("pieces", after - 1)["at"], after - end, F.array_join(F.transform(own, lambda piece: piece["text"]), " "))
+
+    single = F.transform("pieces", lambda piece: unit(piece["at"], piece["at"], F.lit(1), piece["text"]))
+    whole = F.transform(F.slice("ends", 1, F.size("ends") - 1), sentence)
+    units = spans.select("doc", single.alias("single"), F.when(F.size("ends") <= F.size("pieces"), whole).otherwise(F.array()).alias("whole"))
+    # three sentences of one piece each are among the single pieces' windows already
+    runs = F.concat(_runs("single"), F.filter(_runs("whole"), lambda w: w["n"] > WINDOW))
+    # a plain explode lets Spark filter by the array's size first, which cuts the text again for every piece
+    rows = units.select("doc", F.explode_outer(runs).alias("w")).filter("w IS NOT NULL")
+    h1, h2 = _hashes(F.col("w.hashes"))
+    return rows.select("doc", "w.first", "w.last", h1.alias("h1"), h2.alias("h2"))
+
+
+def _without(pieces: Column, covered: Column) -> Column:
+    """The text of ``pieces`` but for the numbers in ``covered``; lines of which something stays keep their line feed."""
+    def joined(kept: Column) -> Column:
+        def piece(at: Column, i: Column) -> Column:
+            text, after = F.get(pieces, at), F.coalesce(F.get(kept, i + 1), F.size(pieces))
+            broken = ~text.endswith("\n") & F.exists(F.slice(pieces, at + 2, after - at - 1), lambda gone: gone.endswith("\n"))
+            return F.when(broken, F.concat(F.rtrim(text), F.lit("\n"))).otherwise(text)
+
+        return F.array_join(F.transform(kept, piece), "")
+
+    last = F.size(pieces) - 1
+    text = F.transform(F.array(F.array_except(F.sequence(F.lit(0), last), covered)), joined)[0]
+    return F.when(F.array_contains(covered, last), F.regexp_replace(text, r"(?:\n|[ \t]+)\z", "")).otherwise(text)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without later occurrences of three-line windows.
+    """``docs`` (doc_id, text, ...) without later occurrences of windows of three lines or sentences.
 
-    Lines are compared without blanks at their ends; lines without text are skipped when
-    windows are formed and go with the lines around them. ``removed_lines`` counts what
-    went (a column of that name is replaced); all other columns stay as they are. NULL
-    stays NULL, texts of fewer than three lines with text stay whole, and wholly repeated
-    rows are treated as one document, so each keeps the same lines.
+    They are compared without blanks at their ends; lines without text are skipped when
+    windows are formed and go with the lines around them. ``removed_lines`` counts the lines,
+    and the sentences within lines, that went (a column of that name is replaced); all other
+    columns stay as they are. NULL stays NULL, texts of fewer than three lines or sentences
+    stay whole, and wholly repeated rows are treated as one document, so each keeps the same.
     """
     doc = content_key()
     keyed = docs.select(doc.alias("doc"), "text")
@@ -54,11 +102,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     covered = later.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("covered"))
 
     rest = [c for c in docs.columns if c not in ("text", "removed_lines")]
-    whole = docs.select(doc.alias("doc"), F.struct(*rest).alias("rest"), F.split("text", "\n", -1).alias("lines"))
+    whole = docs.select(doc.alias("doc"), F.struct(*rest).alias("rest"), "text")
     joined = whole.join(covered.withColumnRenamed("doc", "other"), F.col("doc").eqNullSafe(F.col("other")), "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
-    text = F.when(F.col("covered").isNull(), F.array_join("lines", "\n")).otherwise(
-        F.array_join(F.transform(kept, lambda at: F.col("lines")[at]), "\n")
-    )
+    shorter = F.transform(F.array(_pieces("text")), lambda pieces: _without(pieces, F.col("covered")))[0]
+    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(shorter)
     columns = [text.alias("text") if c == "text" else F.col(f"rest.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("covered"), F.lit(0)).alias("removed_lines"))

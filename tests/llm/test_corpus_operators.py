@@ -118,6 +118,14 @@ def test_repeated_lines_stay_where_they_come_first(spark):
     assert line_dedup.without_repeated_lines(docs_of(spark, [])).count() == 0
 
 
+def test_repeated_passages_go_from_mid_line_and_however_wrapped(spark):
+    a, b, c = "The river runs under the old bridge.", "People walk along it (in the evening.)", "Who would not?"
+    wrapped = f"{a} {b} {c}".replace("under the", "under\nthe").replace("along it", "along\nit")
+    texts = [f"One start. {a} {b} {c} Its own end.", f"Another start. {a} {b} {c}\nNext line.", f"Third start.\n{wrapped}\nand its end", f"Fourth.  {a} {b} Nothing else."]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs_of(spark, texts)).collect()}
+    assert [got[i] for i in range(1, 5)] == [texts[0], "Another start.\nNext line.", "Third start.\nand its end", texts[3]]
+
+
 def test_pseudonyms_keep_format_links_and_other_text(spark):
     # made-up personal data
     texts = ["mail jo.doe7@mail.example.com or 10.0.0.1, card 4111 1111 1111 1111", "4111111111111111 on 1980-02-29, +1 (212) 555-0100",
