@@ -1,7 +1,7 @@
 """Personal data replaced by keyed pseudonyms of the same format.
 
-E-mail addresses, phone numbers, payment cards, social security numbers, IPv4 addresses
-and dates are checked first (card check digit, octets, calendar) and then permuted within
+E-mail addresses, phone numbers, IBANs, payment cards, social security numbers, IPv4 addresses
+and dates are checked first (check digits, octets, calendar) and then permuted within
 their own format by Feistel rounds under a secret key. A permutation never maps two values
 to one, and equal values get equal pseudonyms in every document, so links survive.
 Everything is built from SQL functions.
@@ -22,9 +22,24 @@ IPV4 = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d|[01]\d/[0-3]\d/(?:19|20)\d\d)(?![\w/-])"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
+# With a country code in any grouping or none; else by area code, with a leading zero, or in Spanish groups.
+PHONE = (
+    r"(?:\+[1-9](?:(?: ?\(|\) ?|[ ./-])?\d){7,14}(?![\w-])"
+    r"|(?<![\w+])(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
+    r"|(?<![\w+.-])(?=\(?0(?:(?:\) ?|[ ./-])?\d){7,11}(?![\w-]))(?:\(0\d{1,4}\) ?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,8}){0,4}(?![\w-])"
+    r"|(?<![\w+.-])[6-9]\d{1,2}(?: \d{2,3}){3}(?![\w-]))"
+)
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Countries by the length of their IBANs.
+IBANS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+IBAN = r"(?=[A-Z]{2}\d\d)(?:" + "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBANS.items()) + r")(?!\w)"
 # The two shared conditions let a search pass over ordinary words quickly.
-ANY = rf"(?<!\w)(?:{EMAIL}|(?=[+(\d])(?:{'|'.join([IPV4, DATE, SSN, CARD, PHONE])}))"
+ANY = rf"(?<!\w)(?:{EMAIL}|{IBAN}|(?=[+(\d])(?:{'|'.join([IPV4, DATE, SSN, CARD, PHONE])}))"
 
 DATE_FORMATS = ["yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy"]
 FIRST_DAY = "1900-01-01"
@@ -87,12 +102,13 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _refilled(layout: Column, digits: Column) -> Column:
-    """``layout`` with its digits replaced, in order, by ``digits``."""
+def _refilled(layout: Column, digits: Column, kind: str = "0-9") -> Column:
+    """``layout`` with its digits (or characters of another ``kind``) replaced, in order, by ``digits``."""
     def fill(new: Column) -> Column:
         def place(at: Column) -> Column:
             char = F.substr(layout, at, F.lit(1))
-            return F.when(char.rlike("[0-9]"), F.substr(new, F.length(_digits(F.substr(layout, F.lit(1), at))), F.lit(1))).otherwise(char)
+            before = F.regexp_replace(F.substr(layout, F.lit(1), at), f"[^{kind}]", "")
+            return F.when(char.rlike(f"[{kind}]"), F.substr(new, F.length(before), F.lit(1))).otherwise(char)
 
         return F.array_join(F.transform(F.sequence(F.lit(1), F.length(layout)), place), "")
 
@@ -119,6 +135,25 @@ def _card(value: Column, key: str) -> Column:
     return _once(_digits(value), renumbered)
 
 
+def _modulo_97(text: Column) -> Column:
+    """The remainder of ``text`` read as a number in which A is 10 and Z is 35."""
+    def add(rest: Column, char: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), rest * 10 + F.ascii(char) - 48).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.filter(F.split(text, ""), lambda char: char != ""), F.lit(0), add)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Another valid IBAN of the same country; not an IBAN if its check digits are wrong."""
+    def renumbered(plain: Column) -> Column:
+        country, check, account = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(3), F.lit(2)), F.substr(plain, F.lit(5))
+        full = _once(_permuted_text(account, key, "iban"), lambda new: F.concat(
+            country, F.lpad((98 - _modulo_97(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0"), new))
+        return F.when(_modulo_97(F.concat(account, country, check)) == 1, _refilled(value, full, "0-9A-Z")).otherwise(value)
+
+    return _once(F.regexp_replace(value, " ", ""), renumbered)
+
+
 def _date(value: Column, key: str) -> Column:
     out = value
     for layout in DATE_FORMATS:
@@ -138,7 +173,7 @@ def _ipv4(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     """The country code stays."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     number = F.substr(value, F.length(country) + 1)
     return F.concat(country, _refilled(number, _permuted_text(_digits(number), key, "phone")))
 
@@ -151,6 +186,7 @@ def pseudonym(value: Column, key: str) -> Column:
     local = F.substring_index(value, "@", 1)
     return (
         F.when(value.contains("@"), F.concat(_permuted_text(local, key, "email"), F.substr(value, F.length(local) + 1)))
+        .when(value.rlike("^[A-Z]"), _iban(value, key))
         .when(whole(IPV4), _ipv4(value, key))
         .when(whole(DATE), _date(value, key))
         .when(whole(SSN), _refilled(value, _permuted_text(_digits(value), key, "ssn")))
@@ -163,7 +199,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; ``pseudonyms`` counts the values found.
 
     Everything else in the texts stays. NULL stays NULL; texts without personal data stay
-    the same. Numbers that fail their check (a card's check digit, a day that does not
+    the same. Numbers that fail their check (check digits of cards and IBANs, a day that does not
     exist) are left alone, though counted. A column named ``pseudonyms`` is replaced.
     """
     # most texts hold no digit and no @: they skip the search

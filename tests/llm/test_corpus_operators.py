@@ -139,6 +139,19 @@ def test_pseudonyms_keep_format_links_and_other_text(spark):
     assert re.search(r"on \d{4}-\d\d-\d\d, \+1 \(\d{3}\) \d{3}-\d{4}$", got[1])
 
 
+def test_phones_in_all_groupings_and_ibans_get_pseudonyms(spark):
+    # made-up numbers; the IBANs are the published examples of their format
+    phones = ["+15215556210", "+33 1 23 45 67 89", "+33123456789", "+49 30 1234567", "030 1234567", "+4915112345678", "01 23 45 67 89", "612 34 56 78"]
+    ibans = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "FR1420041010050500013M02606", "DE88370400440532013000"]
+    texts = [f"Call {v} OK" for v in phones + ibans]
+    got = [r.text[5:-3] for r in pseudonyms.pseudonymised(docs_of(spark, texts), "key").orderBy("doc_id").collect()]
+    layout = lambda v: re.sub("[A-Z]", "A", re.sub("[0-9]", "0", v))
+    assert [layout(v) for v in got] == [layout(v) for v in phones + ibans]
+    assert all(a != b for a, b in zip(got[:-1], phones + ibans)) and got[-1] == ibans[-1]
+    assert got[1].replace(" ", "") == got[2] and got[2][:3] == "+33" and got[8].replace(" ", "") == got[9]
+    assert all(int("".join(str(int(c, 36)) for c in v[4:] + v[:4])) % 97 == 1 for v in got[9:11])
+
+
 def test_permutation_maps_no_two_values_to_one(spark):
     moved = spark.range(35).select(pseudonyms._permuted(F.col("id"), 5, 7, "key", "t").alias("n")).collect()
     assert sorted(r.n for r in moved) == list(range(35))
