@@ -26,7 +26,14 @@ MARKS = set(
     "footer form menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup promo promotion related replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Marks of prose that isn't the page's own: its density proves nothing.
+NOTICES = set(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies disclaimer newsletter notice notices promo "
+    "promotion replies respond sponsor sponsored".split()
+)
 MAIN = {"article", "main"}
+# Tags that may stand in a head; any other one ends it.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub "
     "sup time tt u var wbr".split()
@@ -54,6 +61,7 @@ class Block:
     linked: int  # characters inside links
     furniture: bool
     region: int  # number of the enclosing article or main element, 0 outside
+    marks: frozenset[str]  # marked names of the elements around it
 
 
 class _Blocks(HTMLParser):
@@ -62,21 +70,28 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, silent, furniture, region
+        self.open: list[tuple[str, bool, bool, int, frozenset[str]]] = []  # tag, silent, furniture, region, marks
+        self.mains: list[frozenset[str]] = []  # marks around each article and main element
         self.parts: list[str] = []
         self.linked = self.links = self.regions = 0
 
-    def _state(self) -> tuple[bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, 0)
+    def _state(self) -> tuple[bool, bool, int, frozenset[str]]:
+        return self.open[-1][1:] if self.open else (False, False, 0, frozenset())
+
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, furniture, region = self._state()
-            self.blocks.append(Block(text, self.linked, furniture, region))
+            _, furniture, region, marks = self._state()
+            self.blocks.append(Block(text, self.linked, furniture, region, marks))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.end_block()
             self.links = 0
@@ -87,17 +102,19 @@ class _Blocks(HTMLParser):
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        silent, furniture, region = self._state()
+        silent, furniture, region, marks = self._state()
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        marked = tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z]+", named))
-        if tag in MAIN and not marked:
+        # numbers in a name tell apart elements of one kind
+        own = {re.sub("[0-9]+", "", n) for n in named.split() if tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z]+", n))}
+        if tag in MAIN and not own:
             # a form around the whole page doesn't make its article furniture
-            furniture = furniture and any(f and t != "form" for t, _, f, _ in self.open)
+            furniture = furniture and any(f and t != "form" for t, _, f, _, _ in self.open)
+            self.mains.append(marks)
             if not region:
                 self.regions += 1
                 region = self.regions
-        furniture = furniture or marked or tag in FURNITURE or tag == "header" and not region
-        self.open.append((tag, silent or tag in SILENT, furniture, region))
+        furniture = furniture or tag in FURNITURE or tag == "header" and not region
+        self.open.append((tag, silent or tag in SILENT, furniture, region, marks | own))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -112,6 +129,8 @@ class _Blocks(HTMLParser):
                 break  # a stray inline end tag closes nothing outside its block
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self._state()[0]:
             self.parts.append(data)
             if self.links:
@@ -131,6 +150,21 @@ def _first_pass(block: Block) -> bool | None:
     return None if block.region or density >= STOPS_LOW else False
 
 
+def _judge_marks(blocks: list[Block], mains: list[frozenset[str]]) -> None:
+    """Make furniture of blocks with a marked name around them, unless that name belongs to the page's layout.
+
+    It does if all articles stand inside elements of that name, or most of the text that
+    density decides; so a wrapper "with-sidebar" keeps its text and the "sidebar" goes.
+    """
+    dense = [(len(b.text), b.marks) for b in blocks if _first_pass(b) and not any(NOTICES & set(re.split(r"[^a-z]+", m)) for m in b.marks)]
+    layout = frozenset.intersection(*mains) if mains else frozenset()
+    for name in frozenset().union(*(marks for _, marks in dense)):
+        if 2 * sum(n for n, marks in dense if name in marks) > sum(n for n, _ in dense):
+            layout |= {name}
+    for block in blocks:
+        block.furniture = block.furniture or not block.marks <= layout
+
+
 def _second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks take the label of the nearest decided one of their region.
 
@@ -158,6 +192,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
+    _judge_marks(page.blocks, page.mains)
     labels = _second_pass(page.blocks, [_first_pass(b) for b in page.blocks])
     return "\n\n".join(b.text for b, text in zip(page.blocks, labels) if text)
 

@@ -170,6 +170,20 @@ def test_main_text_leaves_furniture_out(spark):
     assert [(r.text, r.n_chars) for r in html_text.extract_text(pages).collect()] == [("", 0)] * 3
 
 
+def test_marked_wrappers_and_open_heads_keep_the_text():
+    long = "The river runs under the bridge and the people of the town walk along it in the evening. " * 2
+    side = '<div class="sidebar"><p>All of the news</p></div>'
+    notice = f'<div class="cookie-notice">{long}</div>'
+    for page in (
+        f'<div class="layout with-sidebar"><article><p>{long}</p></article>{side}</div>{notice}',
+        f'<div class="layout with-sidebar"><p>{long}</p>{side}</div>{notice}',
+        f'<div class="elementor-widget" id="widget-1"><p>{long}</p></div>{side}{notice}',
+        f"<html><head><title>T</title><meta charset=utf-8><body><p>{long}</p>",
+        f"<head><title>T</title><p>{long}</p>",
+    ):
+        assert html_text.main_text(page) == long.strip(), page
+
+
 def test_licenses_are_told_apart(spark):
     for name, notice in license_scan.TEMPLATES.items():
         assert license_scan.identify(notice)[0] == name
