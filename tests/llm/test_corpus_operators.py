@@ -192,6 +192,18 @@ def test_licenses_are_told_apart(spark):
     assert [(r.doc_id, r.line, r.license) for r in got] == [(1, 2, "CC-BY-NC-4.0")]
 
 
+def test_ordinary_license_notices_and_texts_are_found():
+    texts = {name + " " * i: text for i, (name, text, _) in enumerate(license_scan.TEXTS, 1)} | {
+        "CC-BY-4.0": "Except where otherwise noted, this article is licensed under CC BY 4.0.",
+        "MIT": "This project is released under the MIT License; see the file LICENSE for details.",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    }
+    for name, text in texts.items():
+        for wrapped in (text, re.sub(r"(.{50}\S*) ", r"\1\n", text)):
+            assert [n[1] for n in license_scan.notices(f"A story.\n\n{wrapped}\n\nThe end.")] == [name.strip()], wrapped
+    assert license_scan.notices("Software mit License Server. The lake has a public license office.") == []
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(size=6).round(1).tolist()) for i in range(300)]
