@@ -8,6 +8,8 @@ documents yields one number per domain; only these go to the driver.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline
@@ -27,9 +29,12 @@ FEATURES = 1 << 14
 # Tasks that train it: each sends a gradient as wide as the model to the driver at every step.
 TRAINING_TASKS = 4
 
-# The fit ends when every domain is this close to its target, relative to all tokens.
+# The fit ends when every domain is this close to its target, relative to all tokens,
+# or when PATIENCE passes together made the largest gap less than 1 % smaller.
 CLOSE = 1e-3
-MAX_PASSES = 60
+PATIENCE = 10
+
+log = logging.getLogger(__name__)
 
 # Shares of all tokens in the mix. Documents of unlisted domains go; such a domain's target
 # is only the tokens that doubt about documents of other domains leaves it.
@@ -108,15 +113,26 @@ def fit_rates(soft: DataFrame, targets: np.ndarray) -> DataFrame:
 
     Starts from one copy each. Every step moves the rates along the gradient of the
     squared gaps, scaled by the domains' overlap, and cuts them off at zero. The steps are
-    a few numbers, from which each task works out its documents' rates anew.
+    a few numbers, from which each task works out its documents' rates anew. Where no rates
+    meet the targets, the closest ones found are used and the gaps left are logged.
     """
     moves: list[np.ndarray] = []
-    for _ in range(MAX_PASSES):
+    best, least, left, mark = 0, np.inf, np.zeros(len(targets)), (0, np.inf)
+    while True:
         now, overlap = _totals(soft, moves)
         gap = now - targets
-        if np.abs(gap).max() <= CLOSE * max(targets.sum(), 1.0):
+        largest = np.abs(gap).max()
+        if largest < least:
+            best, least, left = len(moves), largest, gap
+        if largest <= CLOSE * max(targets.sum(), 1.0):
+            break
+        if least < 0.99 * mark[1]:
+            mark = len(moves), least
+        elif len(moves) - mark[0] >= PATIENCE:
+            log.warning("targets not met; tokens per domain above (+) or below (-) them: %s", left.round().tolist())
             break
         moves.append(np.linalg.pinv(overlap) @ gap)
+    moves = moves[:best]
 
     def run(batches):
         for batch in batches:

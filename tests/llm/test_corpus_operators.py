@@ -251,6 +251,14 @@ def test_shards_of_the_model_add_up(spark, monkeypatch):
     assert whole.keys() == parts.keys() and all(abs(whole[d] - parts[d]) < 1e-6 for d in whole)
 
 
+def test_targets_out_of_reach_are_reported(spark, caplog):
+    soft = spark.createDataFrame([(10, 1, [0.5, 0.5])] * 4, "n_words int, rows int, posterior array<double>")
+    rates = [r.rate for r in mixing.fit_rates(soft, np.array([40.0, 0.0])).collect()]
+    assert np.allclose(rates, 1.0) and "[-20.0, 20.0]" in caplog.text
+    caplog.clear()
+    assert np.allclose([r.rate for r in mixing.fit_rates(soft, np.array([40.0, 40.0])).collect()], 2.0) and not caplog.text
+
+
 def test_mix_meets_its_targets_and_drops_toxic_text(spark):
     rng = random.Random(6)
     english = [words(rng, 40) for _ in range(120)]
