@@ -5,8 +5,9 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pumpwatch.llm import byte_bpe, exact_dedup, html_text, license_scan, line_dedup, mixing, near_dups, perplexity, pseudonyms, top_k
+from pumpwatch.llm import byte_bpe, exact_dedup, html_text, license_scan, line_dedup, mixing, near_dups, packing, perplexity, phrases, pseudonyms, top_k
 from pumpwatch.llm.storage import documents, labels
 
 
@@ -67,3 +68,14 @@ def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, with the license each one names."""
     return license_scan.license_notices(documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 4096, with a checksum of each piece."""
+    tokens = packing.with_token_ids(documents(spark, folder).select("doc_id", "text"), packing.read_tokenizer())
+    return packing.packed(tokens).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most telling phrases of two and three words in each language."""
+    return phrases.collocations(documents(spark, folder))

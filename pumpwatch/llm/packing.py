@@ -14,11 +14,13 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -34,38 +36,49 @@ SPARE = 16
 # Each token id takes four bytes, lowest first.
 ID_BYTES = 4
 
-# Remembered chunks of text: at most so many, none longer than this.
-MAX_KNOWN, MAX_CHUNK = 500_000, 60
+# Remembered chunks of text: about so many at most, none longer than this.
+MAX_KNOWN, MAX_CHUNK = 1_000_000, 60
+
+# Byte-level vocabularies write printable bytes as themselves and the others as U+0100 and up.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class Encoder:
-    """Token ids of texts under a tokenizer that drops white space, so that chunks between blanks can be encoded apart."""
+class Encoder(dict):
+    """Chunk of text -> token ids, four bytes each, under a byte-level tokenizer that lower-cases and drops white space.
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    White space is a mere boundary for such a tokenizer, so chunks between blanks are encoded
+    apart, and each only once.
+    """
 
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, chunks: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return {chunk: b"".join(i.to_bytes(ID_BYTES, "little") for i in own.ids) for chunk, own in zip(chunks, found)}
+        self.model = self.tokenizer.model
+
+    def _ids(self, chunk: str) -> list[int]:
+        # a lower-case word in composed form passes all steps before the merges unchanged
+        if chunk.isalpha() and chunk == chunk.lower() and is_normalized("NFC", chunk):
+            return [token.id for token in self.model.tokenize(chunk.encode().decode("latin-1").translate(BYTE_CHARS))]
+        return self.tokenizer.encode(chunk, add_special_tokens=False).ids
+
+    def __missing__(self, chunk: str) -> bytes:
+        word = chunk.rstrip(".,;:!?")
+        if word != chunk and word[-1:].isalpha():
+            ids = self[word] + self[chunk[len(word) :]]
+        else:
+            ids = b"".join(i.to_bytes(ID_BYTES, "little") for i in self._ids(chunk))
+        if len(chunk) <= MAX_CHUNK:
+            self[chunk] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        chunks = text.replace("\n", " ").split(" ")
-        new = self._encode([chunk for chunk in set(chunks) if chunk not in self.known])
-        self.known.update(new)
-        ids = b"".join(map(self.known.__getitem__, chunks))
-        for chunk in new:
-            if len(chunk) > MAX_CHUNK:
-                del self.known[chunk]
-        return ids
+        if len(self) > MAX_KNOWN:
+            self.clear()
+        # lower-casing A-Z here leaves fewer chunks to tell apart
+        return b"".join(map(self.__getitem__, text.encode().lower().decode().replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
