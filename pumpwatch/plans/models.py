@@ -283,7 +283,7 @@ def append_audit(spark: SparkSession, scored: DataFrame, run_id: str, seconds: f
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log)
 
 
-def _fleet(spark: SparkSession, folder: str, version: str | None) -> tuple[DataFrame, mm.Artifacts]:
+def fleet(spark: SparkSession, folder: str, version: str | None) -> tuple[DataFrame, mm.Artifacts]:
     """Every pump's latest reading with features from its whole history, and the version that scores it."""
     if version is not None and version not in folded(tr.registry_table(spark, folder)).first()["reg"]:
         raise ValueError(f"Model version {version} is not registered")
@@ -299,7 +299,7 @@ def score_fleet(spark: SparkSession, folder: str, as_of: str = AS_OF, model_vers
 
     Stores the plan and appends one audit row per pump. A version that is not registered is refused.
     """
-    last, art = _fleet(spark, folder, model_version)
+    last, art = fleet(spark, folder, model_version)
     rul = F.col("rul_rule")
     plan = scoring.score_features(last, art).select(
         "asset_id", "reading_id", "reading_ts", "machine_model", "location", F.col("pred_state").alias("failure_state_predicted"), "confidence",
@@ -317,7 +317,7 @@ def score_fleet(spark: SparkSession, folder: str, as_of: str = AS_OF, model_vers
 
 def remaining_life_reasons(spark: SparkSession, folder: str, model_version: str | None = None) -> DataFrame:
     """For each pump of the maintenance plan, the eight features that move its predicted remaining life most."""
-    return scoring.remaining_life_reasons(*_fleet(spark, folder, model_version))
+    return scoring.remaining_life_reasons(*fleet(spark, folder, model_version))
 
 
 def score_latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:

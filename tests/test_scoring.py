@@ -67,7 +67,7 @@ def test_reasons_are_the_changes_that_the_model_shows(spark, small_dir):
     sizes = [abs(r.contribution) for r in found]
     assert sizes == sorted(sizes, reverse=True)
     # the strongest feature of one pump by hand: predict with and without it
-    last, art = models._fleet(spark, small_dir, None)
+    last, art = models.fleet(spark, small_dir, None)
     one = filled_inputs(last.where(F.col("asset_id") == found[0].asset_id), art.features)
     without = one.withColumn(found[0].feature, F.lit(art.background[found[0].feature]))
     whole, rest = (art.regressor.transform(x).first()["rul_pred"] for x in (one, without))
