@@ -98,11 +98,8 @@ def window_exprs(channels: list[str], w) -> list:
         col = F.col(c)
         for n in ROLLING_ROWS:
             frame = w.rowsBetween(-(n - 1), 0)
-            count = F.count(col).over(frame)
             out.append(F.avg(col).over(frame).alias(f"{c}_mean_{n}"))
-            out.append(
-                F.when(count == 1, F.lit(0.0)).otherwise(F.stddev_samp(col).over(frame)).alias(f"{c}_std_{n}")
-            )
+            out.append(F.coalesce(F.stddev_samp(col).over(frame), F.lit(0.0)).alias(f"{c}_std_{n}"))
         first = F.first(col).over(first_value)
         for k in LAG_ROWS:
             out.append(

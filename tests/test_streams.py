@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import numpy as np
-import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from pumpwatch.operators.features import window_exprs
@@ -14,34 +14,45 @@ from pumpwatch.operators.readings import nan_as_null
 from pumpwatch.operators.sequence import sequence_rows, window_features
 from pumpwatch.schemas import CHANNELS
 from pumpwatch.sources.tables import read_table
-from pumpwatch.streaming import jobs
+from pumpwatch.streaming import jobs, pump_state, sinks
 
 
-def test_stream_features_equal_batch_with_late_rows(spark, small_dir):
+@pytest.mark.parametrize("lateness, restarted", [(96, True), (2, False)])
+def test_stream_features_equal_batch_with_late_rows(spark, small_dir, monkeypatch, lateness, restarted):
     raw = read_table(spark, small_dir, "pump_readings")
     # lay the same rows out as several files in arrival order, so the stream sees
     # several micro-batches and readings that arrive after later-stamped ones
     src = tempfile.mkdtemp(prefix="stream-src-")
     pdf = raw.toPandas().sort_values("ingested_at").reset_index(drop=True)
-    for i, part in enumerate(np.array_split(pdf, 4)):
-        part.to_parquet(os.path.join(src, f"pump_readings_{i}.parquet"), index=False, coerce_timestamps="us")
-        os.utime(os.path.join(src, f"pump_readings_{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
-    out = tempfile.mkdtemp(prefix="stream-out-")
-    jobs.run_stream_features(spark, src, out, os.path.join(out, "_ck"), files_per_batch=1)
-    got = jobs.stream_features_result(spark, out).toPandas().sort_values("reading_id").reset_index(drop=True)
+    parts = np.array_split(pdf, 4)
+
+    def deliver(numbers):
+        for i in numbers:
+            path = os.path.join(src, f"pump_readings_{i}.parquet")
+            parts[i].to_parquet(path, index=False, coerce_timestamps="us")
+            os.utime(path, (1_000_000 + i, 1_000_000 + i))
 
     clean = nan_as_null(raw.where(F.col("asset_id").isNotNull() & F.col("reading_ts").isNotNull())).dropDuplicates(["reading_id"])
     seq = sequence_rows(clean, [], dedup=False)
     want = window_features(seq, CHANNELS, lambda w: window_exprs(CHANNELS, w)).select(
-        "reading_id", *jobs.feature_names()
+        "reading_id", *pump_state.FEATURES
     ).toPandas().sort_values("reading_id").reset_index(drop=True)
+
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    deliver(range(3))
+    if restarted:
+        # the state outlives a stop, and no reading is late enough to need the stored table
+        monkeypatch.setattr(pump_state, "_placed", None)
+        pump_state.run_stream_features(spark, src, out, os.path.join(out, "_ck"), 1, lateness)
+    deliver([3])
+    pump_state.run_stream_features(spark, src, out, os.path.join(out, "_ck"), 1, lateness)
+    got = pump_state.stream_features_result(spark, out).toPandas().sort_values("reading_id").reset_index(drop=True)
     assert len(got) == len(want)
     assert (got.reading_id.values == want.reading_id.values).all()
-    for c in jobs.feature_names():
+    for c in pump_state.FEATURES:
         x, y = got[c].astype(float).values, want[c].astype(float).values
         assert (np.isnan(x) == np.isnan(y)).all(), c
         assert np.nanmax(np.abs(x - y), initial=0.0) < 1e-9, c
-    assert isinstance(got, pd.DataFrame)
 
 
 def test_stream_score_exactly_once_after_replay(spark, small_dir):
@@ -85,13 +96,13 @@ def test_streams_read_tables_of_several_files(spark, small_dir):
     for source in (small_dir, folder):
         out = tempfile.mkdtemp(prefix="stream-out-")
         jobs.run_stream_drift(spark, source, edges, out, os.path.join(out, "_ck"))
-        counts = jobs.latest_version(jobs.read_sink(spark, f"{out}/bin_counts"), ["window_start", "feature", "bin"])
+        counts = sinks.latest_version(sinks.read_sink(spark, f"{out}/bin_counts"), ["window_start", "feature", "bin"])
         found.append(sorted(map(tuple, counts.collect())))
     assert found[0] == found[1] and found[0]
 
 
 def test_sink_without_rows_reads_as_an_empty_table(spark):
     out = tempfile.mkdtemp(prefix="stream-out-")
-    jobs._write_batch(spark.createDataFrame([], "id long, name string"), f"{out}/sink", 0)
-    got = jobs.read_sink(spark, f"{out}/sink")
+    sinks.write_batch(spark.createDataFrame([], "id long, name string"), f"{out}/sink", 0)
+    got = sinks.read_sink(spark, f"{out}/sink")
     assert got.count() == 0 and got.columns == ["id", "name", "batch_id"]
