@@ -9,6 +9,7 @@ from pumpwatch.functions.columns import band_code, code_band, psi_band, utc_lite
 from pumpwatch.operators import audit as aud
 from pumpwatch.operators import drift
 from pumpwatch.operators import registry as reg
+from pumpwatch.operators.daily_summary import daily_summaries, rolling_references
 from pumpwatch.operators.encode import code_of, fitted_labels
 from pumpwatch.operators.features import materialize
 from pumpwatch.plans.common import (
@@ -163,6 +164,12 @@ def build_drift_reference(spark: SparkSession, folder: str, ref_end: str = REF_E
     return spark.read.parquet(write_side_output(spark, ref, "drift_reference", source_key(folder)))
 
 
+def rolling_drift_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day, the drift reference of the 30 days that end with it, from stored daily summaries alone."""
+    stored = write_side_output(spark, daily_summaries(clean_readings_base(spark, folder)), "daily_summaries", source_key(folder))
+    return rolling_references(spark.read.parquet(stored))
+
+
 def drift_report(spark: SparkSession, folder: str, ref_end: str = REF_END) -> DataFrame:
     from pumpwatch.operators.profile import long_channels
 

@@ -8,8 +8,12 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from pumpwatch.operators.daily_summary import daily_summaries, rolling_references
 from pumpwatch.plans import monitoring
+from pumpwatch.plans.common import clean_readings_base
+from pumpwatch.schemas import CHANNELS
 
 CH = ["vibration_mm_s", "temperature_c", "pressure_psi", "flow_rate_m3_h"]
 KEYS = {"vibration_mm_s": "Vibration_mm_s", "temperature_c": "Temperature_C", "pressure_psi": "Pressure_psi", "flow_rate_m3_h": "Flow_Rate_m3_h"}
@@ -79,3 +83,41 @@ def test_report_matches_numpy(spark, request, which):
     statuses = {r["drift_status"] for r in got.values()}
     order = ["none", "moderate", "significant"]
     assert {r["overall_status"] for r in got.values()} == {max(statuses, key=order.index)}
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_rolling_references_equal_the_readings_of_their_days(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    readings = clean_readings_base(spark, folder).select("reading_ts", *CHANNELS).toPandas()
+    day = readings.reading_ts.dt.floor("D")
+    got = {(pd.Timestamp(r.day), r.feature): r for r in monitoring.rolling_drift_reference(spark, folder).collect()}
+    expected = 0
+    for last in day.unique():
+        period = readings[(day <= last) & (day > last - pd.Timedelta(days=30))]
+        for c in CHANNELS:
+            values = np.sort(period[c].dropna().to_numpy())
+            if not len(values):
+                continue
+            expected += 1
+            r = got[last, c]
+            n, edges = len(values), np.array(r.bin_edges)
+            assert r.n == n and np.isclose(r["mean"], values.mean()) and np.isclose(r["std"], values.std(), atol=1e-9)
+            assert (np.diff(edges) > 0).all() and edges[0] == values[0] and edges[-1] == max(values[-1], values[0] + 1e-9)
+            for edge in edges[1:-1]:
+                # an edge may lie anywhere among equal values
+                low, high = np.searchsorted(values, edge, "left"), np.searchsorted(values, edge, "right")
+                assert any(low - 0.01 * n - 1 <= p * (n - 1) <= high + 0.01 * n + 1 for p in (0.2, 0.4, 0.6, 0.8))
+            share = np.histogram(values, edges)[0] / n
+            assert np.abs(share - r.bin_freq).max() < 0.02 and abs(sum(r.bin_freq) - 1) < 1e-9
+    assert len(got) == expected
+
+
+def test_late_readings_need_only_another_summary(spark):
+    rows = [(f"2026-03-0{1 + i % 3} 12:00:00", float(i)) for i in range(90)]
+    readings = spark.createDataFrame(rows, "t string, v double").select(F.to_timestamp("t").alias("reading_ts"), "v")
+    late = F.col("v") % 10 == 0
+    whole = daily_summaries(readings, ["v"])
+    split = daily_summaries(readings.where(~late), ["v"]).unionByName(daily_summaries(readings.where(late), ["v"]))
+    columns = ["day", "n", "bin_edges", F.round("mean", 9), F.round("std", 9)]
+    one, two = (sorted(rolling_references(s, 2).select(*columns).collect()) for s in (whole, split))
+    assert one == two and [r.n for r in one] == [30, 60, 60]
