@@ -57,17 +57,26 @@ def train_health_models(spark: SparkSession, folder: str) -> DataFrame:
     events = tr.registry_table(spark, folder)
     version = tr.next_version(events)
     art, _ = tr.train_version(spark, raw_readings(spark, folder), version, best_c, best_r, features, source_file=_readings_file(folder))
-    tr.register(spark, art, events, dataset_version=folder.rstrip("/").rsplit("/", 1)[-1])
-    ref = drift_reference(reference_period(seq, REF_END))
-    ref.write.parquet(fresh_path(spark, "models", version, "drift_reference"))
+    tr.register(spark, art, events, folder.rstrip("/").rsplit("/", 1)[-1], {"drift_reference": drift_reference(reference_period(seq, REF_END))})
     return comparison.withColumn("is_best", ((F.col("kind") == "classifier") & (F.col("model") == best_c)) | ((F.col("kind") == "regressor") & (F.col("model") == best_r))).withColumn(
         "registered_version", F.lit(version)
     )
 
 
+RETRAINING = (
+    "model_version string, current_version string, errors array<string>, n_training_rows long, n_test_rows long, "
+    "new_f1 double, current_f1 double, new_rmse double, current_rmse double, recommend boolean"
+)
+
+
 def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate, clean, engineer, time split, fit, evaluate new and current on the same
-    test rows, register the new version without promotion. One row per (model, metric)."""
+    """Train a new model version on the labelled telemetry, register it, and say whether to promote it.
+
+    Validation errors are reported; readings with unknown states take no part in training. The
+    stable version and the new one are tested on the same readings, the last of each pump.
+    The drift reference and background sample of the training readings are stored with the
+    version. Nothing is promoted.
+    """
     raw = raw_readings(spark, folder)
     # the file's own columns: the declared schema would supply a missing one as NULL
     require_columns(spark.read.parquet(_readings_file(folder)), READING_COLUMNS)
@@ -75,20 +84,28 @@ def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     report = profile.validation_report(raw)[0].first()
     current = _model(spark, folder)
     events = tr.registry_table(spark, folder)
-    version = tr.next_version(events)
-    new, scored_new = tr.train_version(spark, raw, version, source_file=_readings_file(folder))
-    test = scored_new.select("reading_id").distinct()
-    seq, feats, _ = _features(spark, folder)
-    rows = mm.filled_inputs(mm.labelled(feats), current.features).join(test, "reading_id", "left_semi")
-    cur_metrics = tr.evaluate(mm.predict(current.classifier, current.regressor, rows))
-    tr.register(spark, new, events, dataset_version=folder.rstrip("/").rsplit("/", 1)[-1])
-    out = [(version, k, v, None) for k, v in sorted(new.metrics.items())] + [("current", k, v, None) for k, v in sorted(cur_metrics.items())]
-    # validation findings travel with the result; rows with unknown states never enter training
-    out += [("validation", "n_missing", report["n_missing"], None), ("validation", "n_duplicates", report["n_duplicates"], None)]
-    out += [("validation", "error", None, e) for e in report["errors"]]
-    return spark.createDataFrame(
-        [(a, b, None if c is None else float(c), d) for a, b, c, d in out], "model string, metric string, value double, detail string"
-    )
+    new, scored = tr.train_version(spark, raw, tr.next_version(events), source_file=_readings_file(folder))
+    _, feats, _ = _features(spark, folder)
+    known = mm.labelled(feats)
+    rows = mm.filled_inputs(known.where(F.col("split") == "test"), current.features)
+    old = tr.evaluate(mm.predict(current.classifier, current.regressor, rows))
+    training = known.where(F.col("split") == "train")
+    tr.register(spark, new, events, folder.rstrip("/").rsplit("/", 1)[-1], {
+        "drift_reference": drift_reference(training),
+        "background_sample": tr.background_sample(mm.filled_inputs(training, new.features), new.features),
+    })
+    f1, rmse = "classifier_test_f1_macro", "regressor_test_rmse_hours"
+    return spark.createDataFrame([(
+        new.version, current.version, list(report["errors"]), new.metrics["n_training_rows"], scored.count(),
+        new.metrics[f1], old[f1], new.metrics[rmse], old[rmse], better(new.metrics[f1], old[f1], new.metrics[rmse], old[rmse]),
+    )], RETRAINING)
+
+
+def better(new_f1: float | None, old_f1: float | None, new_rmse: float | None, old_rmse: float | None) -> bool:
+    """Neither metric worse and one of them better; never without all four."""
+    if None in (new_f1, old_f1, new_rmse, old_rmse):
+        return False
+    return new_f1 >= old_f1 and new_rmse <= old_rmse and (new_f1, new_rmse) != (old_f1, old_rmse)
 
 
 def train_survey_models(spark: SparkSession, folder: str) -> DataFrame:

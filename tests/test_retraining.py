@@ -5,21 +5,38 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from pumpwatch.ml.training import promote, registry_table, rollback, scoring_model
+from pumpwatch.ml.training import next_version, promote, registry_table, rollback, saved_version, scoring_model
 from pumpwatch.operators.registry import folded
-from pumpwatch.plans import models
+from pumpwatch.plans import models, quality, telemetry
+from pumpwatch.schemas import CHANNELS, KNOWN_STATES
 
 
 def test_one_run_registers_one_version(spark, small_dir):
     before = {r["model_version"] for r in registry_table(spark, small_dir).where("action = 'register'").collect()}
-    rows = models.retrain_models(spark, small_dir).collect()
+    stable = folded(registry_table(spark, small_dir)).first()["stable"]
+    row = models.retrain_models(spark, small_dir).first()
     after = [r["model_version"] for r in registry_table(spark, small_dir).where("action = 'register'").collect()]
     new = set(after) - before
     assert len(new) == 1 and len(after) == len(set(after))
-    metrics = {(r["model"], r["metric"]): r["value"] for r in rows}
     version = new.pop()
-    assert (version, "classifier_test_accuracy") in metrics and ("current", "classifier_test_accuracy") in metrics
+    assert row.model_version == version and row.current_version == stable
+    assert folded(registry_table(spark, small_dir)).first()["stable"] == stable
+    assert row.errors == quality.validate_training_set(spark, small_dir).first()["errors"]
+    usable = (
+        telemetry.time_split(spark, small_dir).select("reading_id", "split")
+        .join(telemetry.clean_readings(spark, small_dir), "reading_id")
+        .where(F.col("rul_hours").isNotNull() & F.col("failure_state").isin(KNOWN_STATES))
+        .groupBy("split").count().collect()
+    )
+    assert {r["split"]: r["count"] for r in usable} == {"train": row.n_training_rows, "test": row.n_test_rows}
+    assert row.recommend == models.better(row.new_f1, row.current_f1, row.new_rmse, row.current_rmse)
+
+    # what later drift checks and explanations compare with lies beside the models
+    path = saved_version(spark, version)
+    assert {r.feature for r in spark.read.parquet(f"{path}/drift_reference").collect()} >= set(CHANNELS)
+    assert 0 < spark.read.parquet(f"{path}/background_sample").count() <= 500
 
     # the new version can score and be promoted; versions without artifacts cannot
     assert scoring_model(spark, small_dir, None, version).version == version
@@ -39,3 +56,16 @@ def test_file_without_labels_is_refused(spark, small_dir):
     spark.read.parquet(f"{small_dir}/pump_readings.parquet").drop("failure_state").write.parquet(f"{folder}/pump_readings.parquet")
     with pytest.raises(ValueError, match="failure_state"):
         models.retrain_models(spark, folder)
+
+
+def test_new_names_count_from_the_greatest_numbered_version(spark):
+    events = spark.createDataFrame([("register", "v9"), ("register", "v10-hotfix"), ("register", None), ("promote", "v12"), ("register", "release-77")], "action string, model_version string")
+    assert next_version(events) == "v10"
+    assert next_version(events.limit(0)) == "v1"
+
+
+@pytest.mark.parametrize("metrics, recommended", [
+    ((0.9, 0.9, 10.0, 10.0), False), ((0.9, 0.9, 9.0, 10.0), True), ((0.91, 0.9, 10.0, 10.0), True), ((0.91, 0.9, 10.1, 10.0), False), ((0.9, None, 9.0, 10.0), False),
+])
+def test_only_a_version_better_without_loss_is_recommended(metrics, recommended):
+    assert models.better(*metrics) is recommended
