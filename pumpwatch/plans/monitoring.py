@@ -12,6 +12,7 @@ from pumpwatch.operators import registry as reg
 from pumpwatch.operators.daily_summary import daily_summaries, rolling_references
 from pumpwatch.operators.encode import code_of, fitted_labels
 from pumpwatch.operators.features import materialize
+from pumpwatch.operators.logged_inputs import input_profile, with_variant
 from pumpwatch.plans.common import (
     AS_OF,
     CLEAN_READINGS_SQL,
@@ -91,40 +92,62 @@ def apply_version_requests(events: DataFrame, artifacts: DataFrame) -> DataFrame
     return decided
 
 
-def model_version_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Drift of every model version's logged inputs from the reference stored with that version.
+def version_references(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The numeric and the category references stored with the model versions."""
+    stored = read_table(spark, folder, "drift_references").dropDuplicates(["model_version", "feature"])
+    return stored, read_table(spark, folder, "category_references").dropDuplicates(["model_version", "feature", "category"])
 
-    One row per version and feature with a reference and enough live values; a version
-    without any reference gives one row that says 'unavailable'.
+
+def drift_by_version(live: DataFrame, live_texts: DataFrame, stored: DataFrame, categories: DataFrame) -> DataFrame:
+    """Drift of live values (model_version, feature, value) and texts (.., v) from their version's own reference.
+
+    ``ks_statistic`` isn't rounded, and ``n_reference`` counts the values it compares with.
     """
-    log = audit_log(spark, folder)
-    logged = aud.with_inputs(log)
     key = F.struct("model_version", "feature").alias("feature")
-    numbers = F.array(*[F.struct(F.lit(CHANNEL_DISPLAY[c]).alias("feature"), aud.audit_channel(c).alias("value")) for c in CHANNELS])
-    texts = F.array(*[F.struct(F.lit(n).alias("feature"), F.col("inp")[n].alias("v")) for n in ("Machine_Model", "Location")])
-    live = logged.select("model_version", F.inline(numbers)).where("value IS NOT NULL").select(key, "value")
-    live_texts = logged.select("model_version", F.inline(texts)).where("v IS NOT NULL").select(key, "v")
-
+    live, live_texts = live.select(key, "value"), live_texts.select(key, "v")
     # a reference meets the log only where both have the feature: shares of nothing are undefined
-    stored = read_table(spark, folder, "drift_references").dropDuplicates(["model_version", "feature"])
-    categories = read_table(spark, folder, "category_references").dropDuplicates(["model_version", "feature", "category"])
     numeric = stored.select(key, F.lit("numeric").alias("kind"), "bin_edges", "bin_freq", "mean", "sample").join(live.select("feature").distinct(), "feature", "left_semi")
     categorical = categories.groupBy(key).agg(F.collect_list("category").alias("categories"), F.collect_list("share").alias("frequencies"))
     sample = drift.value_counts_long(numeric.select("feature", F.explode("sample").alias("value")))
     rows = drift.numeric_drift(numeric, live.join(numeric, "feature", "left_semi"), sample).unionByName(
         drift.categorical_drift(categorical.withColumn("kind", F.lit("categorical")), live_texts.join(categorical, "feature", "left_semi"))
-    )
+    ).join(numeric.select("feature", F.size("sample").alias("n_reference")), "feature", "left")
     status = psi_band(F.col("psi"))
     worst = code_band(F.max(band_code(status)).over(Window.partitionBy("feature.model_version")))
-    report = rows.select(
-        "feature.model_version", "feature.feature", "psi", status.alias("drift_status"), F.round("ks_statistic", 4).alias("ks_statistic"),
-        "reference_mean", "live_mean", "n_live_samples", "new_categories", worst.alias("overall_status"),
+    return rows.select(
+        "feature.model_version", "feature.feature", "psi", status.alias("drift_status"), "ks_statistic",
+        "reference_mean", "live_mean", "n_live_samples", "new_categories", worst.alias("overall_status"), "n_reference",
     )
+
+
+def model_version_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of every model version's logged inputs from the reference stored with that version.
+
+    One row per version and feature with a reference and enough live values; a version
+    without any reference gives one row that says 'unavailable'.
+    """
+    log = audit_log(spark, folder)
+    logged = aud.with_inputs(log)
+    numbers = F.array(*[F.struct(F.lit(CHANNEL_DISPLAY[c]).alias("feature"), aud.audit_channel(c).alias("value")) for c in CHANNELS])
+    texts = F.array(*[F.struct(F.lit(n).alias("feature"), F.col("inp")[n].alias("v")) for n in ("Machine_Model", "Location")])
+    live = logged.select("model_version", F.inline(numbers)).where("value IS NOT NULL")
+    live_texts = logged.select("model_version", F.inline(texts)).where("v IS NOT NULL")
+    stored, categories = version_references(spark, folder)
+    report = drift_by_version(live, live_texts, stored, categories).drop("n_reference").withColumn("ks_statistic", F.round("ks_statistic", 4))
     versions = stored.select("model_version").union(categories.select("model_version")).distinct()
     without = log.join(versions, "model_version", "left_anti").groupBy("model_version").agg(F.count("*").alias("n_live_samples"))
     return report.unionByName(without.withColumn("overall_status", F.lit("unavailable")), allowMissingColumns=True)
 
 
+def logged_input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every input that the audit log holds, whatever features a model version has.
+
+    The log is stored once more with its inputs as a VARIANT column, for filters by any feature.
+    """
+    stored = write_side_output(spark, with_variant(audit_log(spark, folder)).drop("input_features"), "logged_inputs", source_key(folder))
+    return input_profile(spark.read.parquet(stored))
+
+
 def safe_encode(spark: SparkSession, folder: str, ref_end: str = REF_END) -> DataFrame:
     """Codes fitted on reference telemetry applied to logged inputs; unknown or missing -> 0."""
     ref = _reference(spark, folder, ref_end)
