@@ -54,10 +54,8 @@ def train_health_models(spark: SparkSession, folder: str) -> DataFrame:
     features = kept if "machine_model_code" in kept else kept + ["machine_model_code"]
     comparison = tr.compare_models(spark, feats, features)
     best_c, best_r = tr.pick_best(comparison)
-    events = tr.registry_table(spark, folder)
-    version = tr.next_version(events)
-    art, _ = tr.train_version(spark, raw_readings(spark, folder), version, best_c, best_r, features, source_file=_readings_file(folder))
-    tr.register(spark, art, events, folder.rstrip("/").rsplit("/", 1)[-1], {"drift_reference": drift_reference(reference_period(seq, REF_END))})
+    art, _ = tr.train_version(spark, raw_readings(spark, folder), "new", best_c, best_r, features, source_file=_readings_file(folder))
+    version = tr.register(spark, art, folder, {"drift_reference": drift_reference(reference_period(seq, REF_END))})
     return comparison.withColumn("is_best", ((F.col("kind") == "classifier") & (F.col("model") == best_c)) | ((F.col("kind") == "regressor") & (F.col("model") == best_r))).withColumn(
         "registered_version", F.lit(version)
     )
@@ -83,14 +81,13 @@ def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     require_rows(raw, "labelled telemetry")
     report = profile.validation_report(raw)[0].first()
     current = _model(spark, folder)
-    events = tr.registry_table(spark, folder)
-    new, scored = tr.train_version(spark, raw, tr.next_version(events), source_file=_readings_file(folder))
+    new, scored = tr.train_version(spark, raw, "new", source_file=_readings_file(folder))
     _, feats, _ = _features(spark, folder)
     known = mm.labelled(feats)
     rows = mm.filled_inputs(known.where(F.col("split") == "test"), current.features)
     old = tr.evaluate(mm.predict(current.classifier, current.regressor, rows))
     training = known.where(F.col("split") == "train")
-    tr.register(spark, new, events, folder.rstrip("/").rsplit("/", 1)[-1], {
+    tr.register(spark, new, folder, {
         "drift_reference": drift_reference(training),
         "background_sample": tr.background_sample(mm.filled_inputs(training, new.features), new.features),
     })

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ from pumpwatch.plans.common import (
 )
 from pumpwatch.plans.quality import ACCEPTED_REQUEST_READINGS_SQL
 from pumpwatch.schemas import CHANNEL_DISPLAY, CHANNELS
+from pumpwatch.session import fresh_path
 from pumpwatch.sources import requests as req
+from pumpwatch.sources.event_log import EventLog
 from pumpwatch.sources.tables import read_table
 
 
@@ -92,6 +96,32 @@ def apply_version_requests(events: DataFrame, artifacts: DataFrame) -> DataFrame
     return decided
 
 
+REGISTRATION = "event_id long, model_version string, dataset_version string, commit_hash string"
+
+
+def register_all(requests: DataFrame, writers: int = 32) -> DataFrame:
+    """Register a new version for every row of ``requests`` (event_id, dataset_version, commit_hash) in an empty registry.
+
+    Up to ``writers`` of them write at the same time. Returns what the registry then holds:
+    each request with the name it got, and which version is stable and which the latest.
+    """
+    spark = requests.sparkSession
+    log = EventLog(spark, fresh_path(spark, "registrations"))
+
+    def register(row) -> None:
+        log.append(lambda number: {**row.asDict(), "model_version": f"v{number}"})
+
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(register, requests.select("event_id", "dataset_version", "commit_hash").toLocalIterator()))
+    name = F.col("model_version")
+    return log.read(REGISTRATION).select("*", (name == "v1").alias("is_stable"), (name == f"v{log.last()}").alias("is_latest"))
+
+
+def register_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """All registrations on record, made anew by writers at the same time."""
+    return register_all(registry_events(spark, folder).where("action = 'register'"))
+
+
 def version_references(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The numeric and the category references stored with the model versions."""
     stored = read_table(spark, folder, "drift_references").dropDuplicates(["model_version", "feature"])

@@ -8,6 +8,7 @@ running session and never invented by the library.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -92,6 +93,39 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty when absent)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
+
+
+def publish_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` with ``text``, whole or not at all; False if it exists already.
+
+    Of several writers at the same time exactly one succeeds. The text is written under a
+    name that readers skip, and then gets its own name in one step that never replaces a file.
+    """
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_text_file(spark, draft, text)
+    fs, source = _fs(spark, draft)
+    if fs.getUri().getScheme() == "file":
+        # a local rename would replace the file, a link never does
+        try:
+            os.link(source.toUri().getPath(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath())
+            done = True
+        except FileExistsError:
+            done = False
+        fs.delete(source, False)
+        return done
+    done = bool(fs.rename(source, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)))
+    if not done:
+        fs.delete(source, False)
+    return done
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     fs, p = _fs(spark, path)
     return int(fs.getFileStatus(p).getModificationTime())

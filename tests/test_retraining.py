@@ -40,15 +40,16 @@ def test_one_run_registers_one_version(spark, small_dir):
 
     # the new version can score and be promoted; versions without artifacts cannot
     assert scoring_model(spark, small_dir, None, version).version == version
-    events = registry_table(spark, small_dir)
     with pytest.raises(FileNotFoundError):
-        promote(spark, events, min(before))
+        promote(spark, small_dir, min(before))
     with pytest.raises(ValueError, match="not registered"):
-        promote(spark, events, "never-registered")
-    promoted = events.unionByName(promote(spark, events, version))
-    assert folded(promoted).first()["stable"] == version
+        promote(spark, small_dir, "never-registered")
+    assert folded(registry_table(spark, small_dir)).first()["stable"] == stable
+    promote(spark, small_dir, version)
+    assert folded(registry_table(spark, small_dir)).first()["stable"] == version
+    assert scoring_model(spark, small_dir, None).version == version
     with pytest.raises(FileNotFoundError):
-        rollback(spark, promoted)
+        rollback(spark, small_dir)
 
 
 def test_file_without_labels_is_refused(spark, small_dir):
