@@ -178,7 +178,9 @@ def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     few trusted documents (NULL too) use the thresholds of all languages together;
     without any trusted document everything is kept.
     """
-    trusted = trusted.select("doc_id").distinct()
+    # the trusted ids grow with the corpus, so they are never broadcast; before a large shuffle
+    # Spark drops other documents by a Bloom filter of the ids
+    trusted = trusted.select("doc_id").distinct().hint("merge")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = train(docs.join(trusted, "doc_id", "left_semi").filter(~held_out))
     losses = log_losses(docs, model)

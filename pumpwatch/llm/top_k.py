@@ -27,7 +27,23 @@ FEW = 0.02
 QUERY_SET = 8192
 QUERY_ROWS = 256
 
-LONGEST = float(2**63 - 1024)
+LONGEST = 2**63 - 1
+
+# Whole numbers up to here are exact in floating point.
+EXACT = 2.0**53
+
+
+def _exact_scores(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+    """A query's k best rows where scores may pass EXACT: those within rounding of the best are scored in whole numbers."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = rows @ query
+        slack = np.abs(rows) @ np.abs(query) * (len(query) + 2) / EXACT
+        least, most = (np.clip(bound, -LONGEST, LONGEST) for bound in (scores - slack, scores + slack))
+        lowest = np.partition(least, -min(k, len(ids)))[-min(k, len(ids))]
+        rest = np.flatnonzero(most >= lowest) if np.isfinite(slack).all() else np.arange(len(ids))
+    whole = [int(x) for x in query]
+    scores = [max(-LONGEST, min(LONGEST, sum(a * int(b) for a, b in zip(whole, rows[i])))) for i in rest]
+    return [(own, int(ids[rest[i]]), scores[i]) for i in sorted(range(len(rest)), key=lambda i: (-scores[i], ids[rest[i]]))[:k]]
 
 
 def _resolved(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, k: int) -> list[tuple[int, int, float]]:
@@ -38,6 +54,13 @@ def _resolved(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, k:
 
 def block_top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, float]]:
     """(query id, vector id, score) of each query's k best rows of one block, its own id left out."""
+    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] > EXACT:
+        out = []
+        for query, query_id in zip(queries, query_ids):
+            others = ids != query_id
+            if others.any():
+                out += _exact_scores(query, int(query_id), ids[others], vectors[others], k)
+        return out
     lists = np.sort(vectors, axis=0)
     plus, minus = np.maximum(queries, 0), np.minimum(queries, 0)
     own = query_ids[:, None] == ids[None, :]
@@ -68,7 +91,8 @@ def block_top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
 
 
 def _grid(column: pa.Array) -> np.ndarray:
-    return np.floor(SCALE * np.array(column.to_pylist(), dtype=np.float64))
+    with np.errstate(over="ignore"):
+        return np.nan_to_num(np.floor(SCALE * np.array(column.to_pylist(), dtype=np.float64)))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -85,7 +109,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     Both frames have vec_id and embedding. Columns: query_id, rank (from 1), vec_id,
     score; ties go to the smaller vec_id, a query's own id is no candidate, and fewer
     than k candidates are all returned. Vectors that are NULL, empty or hold NULL or
-    non-finite components take no part; only vectors of equal length are compared. A
+    non-finite components take no part; scores are exact, and those beyond 64 bits count as
+    the largest (or smallest) that fit; only vectors of equal length are compared. A
     repeated query row asks once; repeated candidates are candidates each.
     """
     asked, found = usable(queries).distinct(), usable(vectors)
@@ -111,8 +136,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
                         part = slice(at, at + QUERY_ROWS)
                         hits = block_top_k(asked_rows[part], query_ids[part], block, ids, k)
                         q, v, s = zip(*hits) if hits else ((), (), ())
-                        scores = np.clip(np.array(s, dtype=np.float64), -LONGEST, LONGEST).astype(np.int64)
-                        yield pa.RecordBatch.from_arrays([pa.array(q, pa.int64()), pa.array(v, pa.int64()), pa.array(scores)], ["query_id", "vec_id", "score"])
+                        yield pa.RecordBatch.from_arrays([pa.array(q, pa.int64()), pa.array(v, pa.int64()), pa.array(map(int, s), pa.int64())], ["query_id", "vec_id", "score"])
 
         hits = found.mapInArrow(run, "query_id long, vec_id long, score long")
         best = hits if best is None else best.unionByName(hits)

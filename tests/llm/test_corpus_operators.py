@@ -273,3 +273,15 @@ def test_mix_meets_its_targets_and_drops_toxic_text(spark):
     out = mixing.mixed(docs, labels, {"en": 0.5, "de": 0.5})
     assert out.columns == docs.columns and out.count() == mix.copies.sum()
     assert mixing.mixed(docs, labels.limit(0)).count() == docs.count()
+
+
+def test_large_scores_are_exact(spark):
+    rng = random.Random(12)
+    rows = [(i, [float(rng.randrange(2**19, 2**20)) for _ in range(6)]) for i in range(60)]
+    rows += [(60, [1e300] * 6), (61, [-1e307] * 6), (62, rows[5][1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = top_k.top_k(vectors.filter("vec_id < 3"), vectors, 5).orderBy("query_id", "rank").collect()
+    whole = {i: [int(np.nan_to_num(256 * x)) for x in own] for i, own in rows}
+    for q in range(3):
+        scores = sorted((-min(sum(a * b for a, b in zip(whole[q], own)), 2**63 - 1), i) for i, own in whole.items() if i != q)[:5]
+        assert [(r.vec_id, r.score) for r in got if r.query_id == q] == [(i, -s) for s, i in scores]
