@@ -114,10 +114,43 @@ def test_repeated_lines_stay_where_they_come_first(spark):
     texts = [f"top\n{passage}\nend", f"{passage}", f"other\n{passage}\nlast", "first line\nsecond line", None, "", "x\n" * 5]
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs_of(spark, texts)).collect()}
     assert [got[i].text for i in range(1, 7)] == [texts[0], "", "other\nlast", texts[3], None, ""]
-    assert got[3].removed_lines == 5 and got[7].text == "x\n" and got[1].rate == 4
+    assert got[3].removed_lines == 5 and got[7].text == texts[6] and got[1].rate == 4
     assert line_dedup.without_repeated_lines(docs_of(spark, [])).count() == 0
 
 
+def test_lines_without_a_passage_stay(spark):
+    code = "int main() {\n  if (x) {\n    while (y) {\n      go(%d);\n    }\n  }\n}\n"
+    column = "Readings\n" + "0\n" * 5
+    again = "the same long line comes again\n" * 5
+    texts = [code % 1 + "}\n}\n}\n", code.replace("int main", "long other") % 2 + "}\n}\n}", column, column.lower(), again + "end"]
+    got = [r.text for r in line_dedup.without_repeated_lines(docs_of(spark, texts)).orderBy("doc_id").collect()]
+    # of a text that repeats itself, one whole window stays
+    assert got == [*texts[:4], "the same long line comes again\n" * 3 + "end"]
+
+
+def test_line_dedup_equals_plain_loops(spark):
+    rng = random.Random(8)
+    lines = [f"line number {i} of the common stock" for i in range(12)]
+    texts = ["\n".join(rng.choice([rng.choice(lines), f"own line {rng.random()}", "", "}"]) for _ in range(rng.randrange(30))) for _ in range(60)]
+    texts += ["\n".join(lines)] * 3 + ["\n".join(lines[2:9]), None, ""]
+    cut = [(t or "").split("\n") for t in texts]
+    found = []  # (window, document, places) in order
+    for doc, own in enumerate(cut):
+        full = [at for at, line in enumerate(own) if line]
+        for at in zip(full, full[1:], full[2:]):
+            if sum(len(own[i]) for i in at if own[i] != "}") >= line_dedup.LEAST_CHARS:
+                found.append((tuple(own[i] for i in at), doc, at))
+    first, gone = {}, [set() for _ in cut]
+    for window, doc, at in found:
+        home, last = first.setdefault(window, (doc, at[-1]))
+        if (home, last) != (doc, at[-1]):
+            gone[doc] |= set(range(max(at[0], last + 1) if home == doc else at[0], at[-1] + 1))
+    got = line_dedup.without_repeated_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in got] == [len(g) for g in gone] and sum(map(bool, gone)) > 10
+    kept = [[line for at, line in enumerate(own) if at not in g] for own, g in zip(cut, gone)]
+    assert [(r.text or "").rstrip("\n") for r in got] == ["\n".join(k).rstrip("\n") for k in kept]
+
+
 def test_repeated_passages_go_from_mid_line_and_however_wrapped(spark):
     a, b, c = "The river runs under the old bridge.", "People walk along it (in the evening.)", "Who would not?"
     wrapped = f"{a} {b} {c}".replace("under the", "under\nthe").replace("along it", "along\nit")
