@@ -68,7 +68,8 @@ def _windows(docs: DataFrame) -> DataFrame:
     def sentence(end: Column, i: Column) -> Column:
         after = F.get("ends", i + 1)
         own = F.slice("pieces", end + 1, after - end)
-        return unit(F.get("pieces", end)["at"], F.get("pieces", after - 1)["at"], after - end, F.array_join(F.transform(own, lambda piece: piece["text"]), " "))
+        joined = F.array(F.array_join(F.transform(own, lambda piece: piece["text"]), " "))
+        return F.transform(joined, lambda text: unit(F.get("pieces", end)["at"], F.get("pieces", after - 1)["at"], after - end, text))[0]
 
     single = F.transform("pieces", lambda piece: unit(piece["at"], piece["at"], F.lit(1), piece["text"]))
     whole = F.transform(F.slice("ends", 1, F.size("ends") - 1), sentence)
@@ -80,7 +81,8 @@ def _windows(docs: DataFrame) -> DataFrame:
         h1, h2 = _hashes(run["hashes"])
         return F.struct(run["first"].alias("first"), run["last"].alias("last"), h1.alias("h1"), h2.alias("h2"))
 
-    return units.select("doc", F.transform(F.filter(runs, lambda w: w["chars"] >= LEAST_CHARS), window).alias("windows")).filter("size(windows) > 0")
+    # documents without windows stay in: a filter on the result would be moved below and cut the text again for every piece
+    return units.select("doc", F.transform(F.filter(runs, lambda w: w["chars"] >= LEAST_CHARS), window).alias("windows"))
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
