@@ -147,7 +147,14 @@ def _first_pass(block: Block) -> bool | None:
     density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
     if density >= STOPS_HIGH or block.region and density >= STOPS_LOW:
         return True
-    return None if block.region or density >= STOPS_LOW else False
+    return None
+
+
+def _any_language(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """Where no block has the stop words of text, as in other languages, long blocks outside links and furniture are the text."""
+    if True in labels:
+        return labels
+    return [True if label is None and len(block.text) >= SHORT_CHARS else label for block, label in zip(blocks, labels)]
 
 
 def _judge_marks(blocks: list[Block], mains: list[frozenset[str]]) -> None:
@@ -193,7 +200,7 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_block()
     _judge_marks(page.blocks, page.mains)
-    labels = _second_pass(page.blocks, [_first_pass(b) for b in page.blocks])
+    labels = _second_pass(page.blocks, _any_language(page.blocks, [_first_pass(b) for b in page.blocks]))
     return "\n\n".join(b.text for b, text in zip(page.blocks, labels) if text)
 
 
