@@ -23,11 +23,12 @@ DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 # With a country code in any grouping or none; else by area code, with a leading zero, or in Spanish groups.
+# Numbers in groups of three, as quantities are written, and rows of years are none.
 PHONE = (
     r"(?:\+[1-9](?:(?: ?\(|\) ?|[ ./-])?\d){7,14}(?![\w-])"
-    r"|(?<![\w+])(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
-    r"|(?<![\w+.-])(?=\(?0(?:(?:\) ?|[ ./-])?\d){7,11}(?![\w-]))(?:\(0\d{1,4}\) ?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,8}){0,4}(?![\w-])"
-    r"|(?<![\w+.-])[6-9]\d{1,2}(?: \d{2,3}){3}(?![\w-]))"
+    r"|(?<![\w+.-])(?:\(\d{2,4}\) ?\d{3,4}|\d{3}[ .-]\d{3})[ .-]\d{4}(?![\w-])"
+    r"|(?<![\w+.-])(?!(?<=\d )\d{3}(?: \d{3})+(?![\w-]))(?=\(?0(?:(?:\) ?|[ ./-])?\d){7,11}(?![\w-]))(?:\(0\d{1,4}\) ?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,8}){0,4}(?![\w-])"
+    r"|(?<![\w+.-])(?!\d+(?: \d{3}){3})[6-9]\d{1,2}(?: \d{2,3}){3}(?![\w-]))"
 )
 # Country codes of one and two digits; all others have three.
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
