@@ -33,10 +33,11 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
     "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
 }
 # Words any notice may have; all other words of a template distinguish it.
-COMMON = set("a and are by dedicated domain is license licensed of public released subject terms the this to under v version work".split())
+COMMON = set("a and are dedicated domain is license licensed of public released subject terms the this to under v version work".split())
 
 _GNU = (
     "This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} General Public License as published "
@@ -62,10 +63,19 @@ TEXTS = [
     ("BSD-3-Clause", _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
      "derived from this software without specific prior written permission.", "redistribution source binary retain reproduce neither endorse"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004", "apache 2.0"),
-    *((f"CC-{kind}-4.0", text, f"{words} 4.0")
-      for kind, name in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"), ("BY-NC-SA", "-NonCommercial-ShareAlike"))
-      for text, words in ((f"License: CC {kind} 4.0", f"cc {kind.lower()}"),
-                          (f"Creative Commons Attribution{name} 4.0 International License", f"creative commons attribution{name.lower()}"))),
+    *((f"CC-{kind}-{version}", text, f"{words} {version}")
+      for kind, name in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"),
+                         ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives"))
+      for version, region in (("4.0", "International"), ("3.0", "Unported"))
+      for text, words in ((f"License: CC {kind} {version}", f"cc {kind.lower()}"), (f"Lizenziert unter CC {kind} {version}.", f"cc {kind.lower()}"),
+                          (f"Creative Commons Attribution{name} {version} {region} License", f"creative commons attribution{name.lower()}"))),
+    ("ISC", "ISC License", "isc"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3", "gnu free documentation 1.3"),
+    ("GPL-3.0", "Licensed under GPLv3.", "gplv3"),
+    ("GPL-2.0", "Licensed under GPLv2.", "gplv2"),
+    *((name, f"SPDX-License-Identifier: {name}", f"spdx-license-identifier {name.lower()}")
+      for name in ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Unlicense")),
     ("MPL-2.0", "Mozilla Public License Version 2.0", "mozilla 2.0"),
     *((f"{short}GPL-{version}.0".replace("2.1.0", "2.1"), text.format(what=what, name=name, version=version).replace("  ", " "), f"gnu {name.lower()} general {version}")
       for short, what, name, version in (("", "program", "", "2"), ("", "program", "", "3"), ("L", "library", "Lesser", "2.1"), ("L", "library", "Lesser", "3"), ("A", "program", "Affero", "3"))
@@ -75,7 +85,7 @@ TEXTS = [
 VARIANTS = {"lesser", "affero"}
 
 # Every template holds one of these, so a block without them is no candidate.
-ANCHOR = r"(?i)licen[sc]e|public domain|redistribution\s+and\s+use|CC[ -](?:BY|0)"
+ANCHOR = r"(?i)licen[sc]e|public domain|\bgplv[23]\b|redistribution\s+and\s+use|CC[ -](?:BY|0)"
 
 # Bytes saved, as a share of the template compressed alone, that make a template a winner.
 SAVING = 0.3

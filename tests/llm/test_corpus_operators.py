@@ -185,6 +185,12 @@ def test_phones_in_all_groupings_and_ibans_get_pseudonyms(spark):
     assert all(int("".join(str(int(c, 36)) for c in v[4:] + v[:4])) % 97 == 1 for v in got[9:11])
 
 
+def test_ordinary_numbers_are_no_phones(spark):
+    texts = ["12.345.678 Einwohner", "10 000 000 euros", "Jahre 1990 2000 2010", "60 000 000 000 stars", "1 234 567 890"]
+    got = [r.text for r in pseudonyms.pseudonymised(docs_of(spark, texts), "key").orderBy("doc_id").collect()]
+    assert got == texts
+
+
 def test_permutation_maps_no_two_values_to_one(spark):
     moved = spark.range(35).select(pseudonyms._permuted(F.col("id"), 5, 7, "key", "t").alias("n")).collect()
     assert sorted(r.n for r in moved) == list(range(35))
@@ -217,6 +223,25 @@ def test_marked_wrappers_and_open_heads_keep_the_text():
         assert html_text.main_text(page) == long.strip(), page
 
 
+def test_pages_in_any_language_and_lists_of_names_keep_their_text():
+    for line in ("La barca lascia il porto prima che il sole tocchi i tetti delle case vicine, carica di reti nuove.",
+                 "Лодка выходит из порта раньше, чем солнце коснётся крыш соседних домов, полная новых сетей.",
+                 "太陽が隣の家の屋根に届く前に、新しい網をたくさん積んだ船が港を出ていきます。" * 2):
+        page = f"<body><nav><a href='/'>Start</a></nav><h1>A. B.</h1><p>{line}</p><p>{line}</p><footer>{line}</footer></body>"
+        assert html_text.main_text(page) == f"A. B.\n\n{line}\n\n{line}"
+    prose = "The boat leaves the port before the sun is on the roofs of the houses, and it is full of new nets."
+    names = "Anna Berg, Carl Dahl, Eva Falk, Gustav Holm, Ida Jansson, Karl Lind, Maria Nord, Oskar Palm"
+    assert html_text.main_text(f"<body><p>{prose}</p><p>{names}</p><p>{prose}</p></body>") == f"{prose}\n\n{names}\n\n{prose}"
+
+
+def test_restrictions_and_short_forms_of_licenses_are_kept():
+    for notice, name in {
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0", "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0", "Lizenziert unter CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under GPLv3.": "GPL-3.0", "SPDX-License-Identifier: MIT": "MIT", "Released under the ISC License.": "ISC",
+    }.items():
+        assert [n[1] for n in license_scan.notices(f"A story.\n\n{notice}\n\nThe end.")] == [name], notice
+
+
 def test_licenses_are_told_apart(spark):
     for name, notice in license_scan.TEMPLATES.items():
         assert license_scan.identify(notice)[0] == name
