@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from pumpwatch.operators.prefix import grouped_running_sum
 from pumpwatch.operators.quantiles import grouped_quantiles
 from pumpwatch.operators.registry import registry_state
 from pumpwatch.schemas import REGISTRY_EVENTS_SCHEMA
@@ -95,3 +97,18 @@ def test_chi_square_tail_matches_closed_forms():
         assert abs(chi2_sf(x, 4) - math.exp(-x / 2) * (1 + x / 2)) < 1e-12
         assert abs(chi2_sf(x, 6) - math.exp(-x / 2) * (1 + x / 2 + x * x / 8)) < 1e-12
     assert chi2_sf(0.0, 3) == 1.0
+
+
+def test_running_sums_of_rows_that_arrive_in_another_order_each_time(spark):
+    def mixed(batches):
+        rows = pa.Table.from_batches(batches)
+        yield from rows.take(pa.array(np.random.default_rng().permutation(rows.num_rows))).to_batches()
+
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("'a' AS g", "double(id) AS v", "1L AS c").mapInArrow(mixed, "g string, v double, c long")
+    # every part of the plan reads the rows anew
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = grouped_running_sum(rows, ["g"], "v", ["c"])
+        assert found.where("cum_c = v + 1 AND tot_c = 200000").count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
