@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.operators.features import engineer_features
 from pumpwatch.operators.sequence import sequence_rows
-from pumpwatch.schemas import CHANNELS, INTERACTIONS
+from pumpwatch.schemas import CHANNELS, INTERACTIONS, READINGS_SCHEMA
 from pumpwatch.sources.tables import read_table
 
 
@@ -95,3 +95,22 @@ def test_feature_pass_reuses_the_clean_partitioning(spark, small_dir):
     # which keeps the (pump, chunk) partitioning: no second shuffle of the readings
     assert plan.count("Window [") == 1
     assert "Exchange" not in plan
+
+
+def test_ordinary_pumps_are_stored_once(spark, monkeypatch):
+    from pumpwatch.operators import features
+
+    def refused(_):
+        raise AssertionError("the readings were stored before their features")
+
+    monkeypatch.setattr(features, "materialize", refused)
+    start = datetime(2024, 1, 1)
+    # made-up pumps: b never reports a temperature
+    rows = [
+        dict.fromkeys(CHANNELS, 2.0) | {"reading_id": i, "asset_id": "ab"[i % 2], "reading_ts": start + timedelta(hours=i), "temperature_c": None if i % 2 else 5.0 + i}
+        for i in range(8)
+    ]
+    readings = spark.createDataFrame(rows, READINGS_SCHEMA)
+    found = {r["reading_id"]: r for r in features.engineer_features(readings).collect()}
+    assert len(found) == 8
+    assert (found[7]["temperature_c"], found[7]["temperature_c_mean_4"], found[7]["temperature_c_lag_3"], found[7]["temperature_c_std_4"]) == (8.0, 8.0, 8.0, 0.0)
