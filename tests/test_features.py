@@ -114,3 +114,17 @@ def test_ordinary_pumps_are_stored_once(spark, monkeypatch):
     found = {r["reading_id"]: r for r in features.engineer_features(readings).collect()}
     assert len(found) == 8
     assert (found[7]["temperature_c"], found[7]["temperature_c_mean_4"], found[7]["temperature_c_lag_3"], found[7]["temperature_c_std_4"]) == (8.0, 8.0, 8.0, 0.0)
+
+
+def test_training_tables_are_stored_once(spark, monkeypatch):
+    from pumpwatch.ml.training import prepared
+    from pumpwatch.operators import features
+
+    def refused(_):
+        raise AssertionError("the readings were stored before their features")
+
+    monkeypatch.setattr(features, "materialize", refused)
+    rows = [dict.fromkeys(CHANNELS, 2.0) | {"reading_id": i, "asset_id": "a", "reading_ts": datetime(2024, 1, 1 + i), "machine_model": "m"} for i in range(10)]
+    _, feats, labels = prepared(spark.createDataFrame(rows, READINGS_SCHEMA))
+    assert labels == ["m"]
+    assert {r["reading_id"] for r in feats.where("split = 'test'").collect()} == {8, 9}
