@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,28 @@ def test_stream_features_equal_batch_with_late_rows(spark, small_dir, monkeypatc
         assert np.nanmax(np.abs(x - y), initial=0.0) < 1e-9, c
 
 
+def test_a_large_pump_gives_its_features_in_parts():
+    class Kept:
+        def exists(self):
+            return False
+
+        def update(self, state):
+            self.state = state
+
+    rng, n = np.random.default_rng(1), 2 * pump_state.OUTPUT_ROWS + 2
+    rows = pd.DataFrame(rng.normal(50, 5, (n, len(CHANNELS))), columns=CHANNELS).assign(
+        reading_id=np.arange(n), reading_ts=pd.Timestamp("2026-03-02") + pd.to_timedelta(np.arange(n), "min"))
+    pump = pump_state.PumpFeatures(96)
+    pump.recent = Kept()
+    order = rng.permutation(n)
+    parts = list(pump.handleInputRows(("PU-1",), iter([rows.iloc[order[:100]], rows.iloc[order[50:]]]), None))
+    assert [len(p) for p in parts] == [pump_state.OUTPUT_ROWS, pump_state.OUTPUT_ROWS, 2]
+    got = pd.concat(parts)
+    assert (got.reading_id.to_numpy() == np.arange(n)).all()
+    want = pump_state.window_values(rows[CHANNELS].to_numpy(), np.arange(n), True)
+    assert np.array_equal(got[pump_state.FEATURES].to_numpy(), want, equal_nan=True)
+
+
 def test_stream_score_exactly_once_after_replay(spark, small_dir):
     from pumpwatch.ml.training import scoring_model
     from pumpwatch.sources.requests import ingest_requests
