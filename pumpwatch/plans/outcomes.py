@@ -14,6 +14,7 @@ from pumpwatch.operators.timeline import HOUR_SECONDS, carried, hour_number, hou
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, clean_readings_base, source_key, write_side_output
 from pumpwatch.plans.monitoring import LOGGED_TS_SQL, audit_log
 from pumpwatch.schemas import CHANNELS, KNOWN_STATES, TERMINAL_STATES
+from pumpwatch.session import shared_dir
 
 # How far before a failure a prediction still counts as a warning of it.
 HORIZON_HOURS = 360.0
@@ -73,6 +74,9 @@ def _failures(clean: DataFrame) -> DataFrame:
     chain = F.concat(F.array("before"), "readings")
     starts = F.filter("readings", lambda reading, at: fails(reading) & ~fails(chain[at]))
     rows = moments.select("asset_id", "reading_ts", F.explode(starts).alias("failure"))
+    # few rows that later steps read many times
+    shared_dir(clean.sparkSession)
+    rows = rows.checkpoint()
     return carried(rows, F.col("reading_ts"), "previous_ts", apart=1).select("asset_id", "failure", "previous_ts")
 
 

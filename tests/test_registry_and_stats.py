@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pumpwatch.operators.prefix import grouped_running_sum
 from pumpwatch.operators.quantiles import grouped_quantiles
 from pumpwatch.operators.registry import registry_state
+from pumpwatch.plans import outcomes
 from pumpwatch.schemas import REGISTRY_EVENTS_SCHEMA
 
 
@@ -112,3 +113,9 @@ def test_running_sums_of_rows_that_arrive_in_another_order_each_time(spark):
         assert found.where("cum_c = v + 1 AND tot_c = 200000").count() == 200_000
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_failures_are_found_in_one_go_over_the_readings(spark, small_dir):
+    found = outcomes.failure_lead_times(spark, small_dir)
+    assert any("prediction_audit" in path for path in found.inputFiles())
+    assert not any("pump_readings" in path for path in found.inputFiles())
