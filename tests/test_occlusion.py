@@ -43,3 +43,12 @@ def test_tree_models_score_no_row_once_per_feature(rows):
     art = artifacts(rows, "random_forest", "random_forest")
     plan = models.occluded_readings(rows, art, dict.fromkeys(NAMES, 0.0))._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "UDF" not in plan
+
+
+def test_largest_moves_need_no_shuffle_and_order_ties_by_name(spark):
+    found = spark.sql("""SELECT 7L reading_id, 0 predicted_class, transform(sequence(1, 10), i -> named_struct(
+        'feature', concat('f', 10 - i), 'value', double(i), 'class_attribution', if(i < 3, -0.5D, 0.1D), 'rul_attribution', 0D)) moves""")
+    top = models.largest_moves(found)
+    assert "Exchange" not in top._jdf.queryExecution().executedPlan().toString()
+    assert [(r["rank"], r["feature"]) for r in top.orderBy("rank").collect()] == list(zip(range(1, 9), ["f8", "f9", "f0", "f1", "f2", "f3", "f4", "f5"]))
+    assert {r["direction"] for r in top.where("rank < 3").collect()} == {"pushes_toward_failure"}
