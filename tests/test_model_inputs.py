@@ -31,3 +31,12 @@ def test_models_fitted_on_vectors_equal_those_fitted_on_columns(spark):
             found.append(sorted(map(tuple, mm.predict(clf, reg, test).select("label", "pred_class", "rul_hours", "rul_pred").collect())))
     assert all(f == found[0] for f in found)
     assert all(label == pred and life == guess for label, pred, life, guess in found[0])
+
+
+def test_rows_of_one_file_are_spread_over_all_cores_in_a_fixed_order(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = _rows(spark, 1000, 1).withColumn("id", F.monotonically_increasing_id())
+    points = [mm.spread_points(data, ["a", "b"], ["label", "id"], "id").withColumn("part", F.spark_partition_id()) for data in (rows, rows.orderBy(F.desc("id")))]
+    sizes = [r["count"] for r in points[0].groupBy("part").count().collect()]
+    assert len(sizes) == cores and sum(sizes) == 1000 and max(sizes) < 2 * min(sizes)
+    assert points[0].collect() == points[1].collect()
