@@ -40,3 +40,8 @@ def test_rows_of_one_file_are_spread_over_all_cores_in_a_fixed_order(spark):
     sizes = [r["count"] for r in points[0].groupBy("part").count().collect()]
     assert len(sizes) == cores and sum(sizes) == 1000 and max(sizes) < 2 * min(sizes)
     assert points[0].collect() == points[1].collect()
+
+
+def test_boosted_classifier_fits_its_classes_at_the_same_time(spark):
+    for light in (True, False):
+        assert mm.classifiers(light)["boosted_trees"].getParallelism() == 3
